@@ -20,18 +20,19 @@ def band(c, edges, labels, closed: str = "left") -> Column:
     """Label of the band holding the value; NULL outside every band.
 
     ``closed='left'`` uses ``[lo, hi)`` bands, ``closed='right'`` uses ``(lo, hi]``.
+    The band index is the number of edges at or below (left) or below (right)
+    the value, so the value is referenced once; that keeps a costly input
+    expression from being copied into every comparison.
     """
     if len(labels) != len(edges) - 1:
         raise ValueError("one label per band is required")
     value = _col(c)
-    expr = None
-    for lo, hi, label in zip(edges[:-1], edges[1:], labels):
-        if closed == "left":
-            cond = (value >= lo) & (value < hi)
-        else:
-            cond = (value > lo) & (value <= hi)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr
+    passed = F.filter(
+        F.array(*[F.lit(e) for e in edges]),
+        (lambda e: e <= value) if closed == "left" else (lambda e: e < value),
+    )
+    slots = F.array(F.lit(None).cast("string"), *[F.lit(x) for x in labels], F.lit(None).cast("string"))
+    return F.element_at(slots, F.size(passed) + 1)
 
 
 def gap_band(c) -> Column:

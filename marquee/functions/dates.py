@@ -8,51 +8,23 @@ impossible calendar date or any other form is NULL.
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marquee.functions.text import _col, strip_ws
 
-# English month names, January to December.
-MONTH_NAMES = [
-    "january",
-    "february",
-    "march",
-    "april",
-    "may",
-    "june",
-    "july",
-    "august",
-    "september",
-    "october",
-    "november",
-    "december",
-]
-
 _LISTING_DATE = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"
 
 
-def _month_lookup() -> Column:
-    pairs = {}
-    for number, name in enumerate(MONTH_NAMES, start=1):
-        pairs[name] = number
-        pairs[name[:3]] = number
-    return F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in pairs.items()))
-
-
 def parse_listing_date(c) -> Column:
-    """Safe parse of a listing date: the trimmed text as a DATE, or NULL."""
+    """Safe parse of a listing date: the trimmed text as a DATE, or NULL.
+
+    The shape is checked with one regular expression; Spark's strict date
+    parser (case-insensitive month names) then rejects impossible dates.
+    """
     text = strip_ws(c)
-    month_name = F.lower(F.regexp_extract(text, _LISTING_DATE, 1))
-    day = F.regexp_extract(text, _LISTING_DATE, 2)
-    year = F.regexp_extract(text, _LISTING_DATE, 3)
-    month = F.try_element_at(_month_lookup(), month_name)
-    iso = F.concat_ws("-", year, month.cast("string"), day)
-    return F.when(
-        text.rlike(_LISTING_DATE) & month.isNotNull(), F.try_to_date(iso, "yyyy-M-d")
-    )
+    parsed = F.coalesce(F.try_to_date(text, "MMMM d, yyyy"), F.try_to_date(text, "MMM d, yyyy"))
+    return F.when(text.rlike(_LISTING_DATE), parsed)
 
 
 def year_of(c) -> Column:

@@ -12,9 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest axis a zero-filled grid may enumerate; axes are top-N sets, years or bands.
-MAX_GRID_AXIS = 10_000
-
 
 def top_n(counts: DataFrame, key: str, value: str, n: int) -> DataFrame:
     """The ``n`` rows with the largest ``value``; ties break by ``key`` ascending."""
@@ -38,35 +35,24 @@ def share(counts: DataFrame, value: str, by: Sequence[str] = (), alias: str = "p
     return counts.withColumn(alias, F.try_divide(F.col(value) * F.lit(100.0), total))
 
 
-def axis_values(df: DataFrame, column: str) -> list:
-    """Distinct values of a bounded axis (top-N set, years, bands), collected sorted."""
-    values = [r[0] for r in df.select(column).distinct().orderBy(column).limit(MAX_GRID_AXIS + 1).collect()]
-    if len(values) > MAX_GRID_AXIS:
-        raise ValueError(f"grid axis {column!r} has more than {MAX_GRID_AXIS} values")
-    return values
-
-
 def zero_fill(
     cells: DataFrame,
     row_keys: DataFrame,
     row: str,
     col: str,
-    col_values: list,
+    col_keys: DataFrame | None = None,
     value: str = "n",
 ) -> DataFrame:
-    """Every row key paired with every column value; cells without counts are 0.
+    """Every row key paired with every column key; cells without counts are 0.
 
-    The column axis is a short, bounded list, so it is attached to each row key
-    with a literal array and ``explode`` rather than a join, and the counts are
-    brought in with an equi-join on both keys.
+    The column axis (a top-N set, years or bands, so short and bounded) is
+    gathered into one sorted array by a scalar subquery and exploded beside
+    each row key; the counts then come in through an equi-join on both keys.
+    The plan stays lazy and needs neither a cross join nor a driver round trip.
     """
-    if len(col_values) > MAX_GRID_AXIS:
-        raise ValueError(f"grid axis {col!r} has more than {MAX_GRID_AXIS} values")
-    col_type = cells.schema[col].dataType
-    axis = F.array(*[F.lit(v).cast(col_type) for v in col_values]) if col_values else F.array().cast(
-        f"array<{col_type.simpleString()}>"
-    )
-    grid = row_keys.select(row).distinct().withColumn(col, F.explode(axis))
+    source = cells if col_keys is None else col_keys
+    axis = source.agg(F.array_sort(F.collect_set(col))).scalar()
+    grid = row_keys.select(row).distinct().select(row, F.explode(axis).alias(col))
     return grid.join(cells.select(row, col, value), [row, col], "left").select(
         row, col, F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.filters import filter_fact, keep_titles_in, with_year_added
 from marquee.operators.star import StarSchema, build_star, wide_view
-from marquee.sources.tables import read_input, read_table, write_table
+from marquee.sources.tables import read_input, read_table, write_table, write_tables
 from marquee.schema import STAR_TABLES
 
 
@@ -48,8 +48,7 @@ class Catalog:
     def persist_models(self, root: str) -> "Catalog":
         """Write the six models and the wide view once; later reads come from storage."""
         spark = self.star.fact.sparkSession
-        for name, df in self.star.tables().items():
-            write_table(df, root, name)
+        write_tables(self.star.tables(), root)
         star = StarSchema(*[read_table(spark, root, name) for name in STAR_TABLES])
         write_table(wide_view(star), root, "wide")
         persisted = Catalog(raw=self.raw, star=star)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import split_exact
 from marquee.operators.filters import fact_multiplicity, ranged
-from marquee.operators.grids import axis_values, share, top_n, zero_fill
+from marquee.operators.grids import share, top_n, zero_fill
 
 
 def _director_weights(titles: DataFrame, fact_f: DataFrame, *keys: str) -> DataFrame:
@@ -34,8 +34,7 @@ def director_year_grid(titles: DataFrame, fact_f: DataFrame, n: int = 10) -> Dat
     totals = cells.groupBy("director").agg(F.sum("n").alias("total"))
     top = top_n(totals, "director", "total", n).select("director")
     dated_cells = cells.filter(F.col("year_added").isNotNull()).join(F.broadcast(top), "director", "left_semi")
-    years = axis_values(dated_cells, "year_added")
-    return zero_fill(dated_cells, dated_cells, "director", "year_added", years)
+    return zero_fill(dated_cells, dated_cells, "director", "year_added", dated_cells)
 
 
 def director_repeat_rate(titles: DataFrame, fact_f: DataFrame) -> DataFrame:

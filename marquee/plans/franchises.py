@@ -10,7 +10,7 @@ from marquee.functions.patterns import franchise_base as franchise_base_expr
 from marquee.functions.patterns import is_sequel
 from marquee.functions.text import first_number
 from marquee.operators.filters import fact_multiplicity, ranged
-from marquee.operators.grids import axis_values, share, top_n, zero_fill
+from marquee.operators.grids import share, top_n, zero_fill
 from marquee.schema import TV_SHOW
 
 
@@ -42,8 +42,7 @@ def season_group_trend(tv: DataFrame, titles: DataFrame) -> DataFrame:
         .withColumn("w", F.coalesce(F.col("tc"), F.lit(1)))
     )
     cells = rows.groupBy("year_added", "season_group").agg(F.sum("w").cast("bigint").alias("n"))
-    groups = axis_values(cells, "season_group")
-    return zero_fill(cells, cells, "year_added", "season_group", groups)
+    return zero_fill(cells, cells, "year_added", "season_group", cells)
 
 
 def season_genre_grid(tv: DataFrame, genres: DataFrame, n: int = 10, cap: int = 8) -> DataFrame:
@@ -57,8 +56,7 @@ def season_genre_grid(tv: DataFrame, genres: DataFrame, n: int = 10, cap: int =
     )
     top = top_n(cells.groupBy("genre").agg(F.sum("n").alias("t")), "genre", "t", n).select("genre")
     top_cells = cells.join(F.broadcast(top), "genre", "left_semi")
-    seasons = axis_values(top_cells, "seasons")
-    grid = zero_fill(top_cells, top, "genre", "seasons", seasons)
+    grid = zero_fill(top_cells, top, "genre", "seasons", top_cells)
     return grid.filter(F.col("seasons") <= cap)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.bins import gap_band
-from marquee.operators.grids import axis_values, zero_fill
+from marquee.operators.grids import zero_fill
 from marquee.schema import MOVIE, TV_SHOW
 
 
@@ -42,8 +42,7 @@ def gap_year_grid(gaps: DataFrame) -> DataFrame:
     """Lag band against year added, zero-filled over every band and year seen."""
     binned = gaps.filter(F.col("gap_bin").isNotNull())
     cells = binned.groupBy("gap_bin", "year_added").agg(F.count(F.lit(1)).alias("n"))
-    years = axis_values(cells, "year_added")
-    return zero_fill(cells, cells, "gap_bin", "year_added", years)
+    return zero_fill(cells, cells, "gap_bin", "year_added", cells)
 
 
 def gap_summary(gaps: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.filters import fact_multiplicity
-from marquee.operators.grids import axis_values, share, top_n, zero_fill
+from marquee.operators.grids import share, top_n, zero_fill
 
 
 def top_genres(genres_k: DataFrame, n: int = 15) -> DataFrame:
@@ -43,8 +43,7 @@ def genre_rating_grid(genres_k: DataFrame, ratings_k: DataFrame, n_genres: int =
     top_g = top_n(cells.groupBy("genre").agg(F.sum("n").alias("t")), "genre", "t", n_genres).select("genre")
     top_r = top_n(cells.groupBy("rating").agg(F.sum("n").alias("t")), "rating", "t", n_ratings).select("rating")
     kept = cells.join(F.broadcast(top_g), "genre", "left_semi").join(F.broadcast(top_r), "rating", "left_semi")
-    ratings = axis_values(top_r, "rating")
-    return zero_fill(kept, kept, "genre", "rating", ratings)
+    return zero_fill(kept, kept, "genre", "rating", top_r)
 
 
 def genre_trend(genres_k: DataFrame, fact_f: DataFrame, n: int = 5) -> DataFrame:
@@ -57,5 +56,4 @@ def genre_trend(genres_k: DataFrame, fact_f: DataFrame, n: int = 5) -> DataFrame
     )
     top = top_n(cells.groupBy("genre").agg(F.sum("n").alias("t")), "genre", "t", n).select("genre")
     top_cells = cells.join(F.broadcast(top), "genre", "left_semi")
-    years = axis_values(top_cells, "year_added")
-    return zero_fill(top_cells, top, "genre", "year_added", years).select("year_added", "genre", "n")
+    return zero_fill(top_cells, top, "genre", "year_added", top_cells).select("year_added", "genre", "n")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import split_exact, split_trimmed
 from marquee.operators.filters import dated, fact_multiplicity, ranged
-from marquee.operators.grids import axis_values, share, top_n, top_n_per_group, zero_fill
+from marquee.operators.grids import share, top_n, top_n_per_group, zero_fill
 from marquee.schema import MOVIE, TV_SHOW
 
 
@@ -45,8 +45,7 @@ def country_year_grid(countries: DataFrame, fact_f: DataFrame, n: int = 12) -> D
     totals = cells.groupBy("country").agg(F.sum("n").alias("total"))
     top = top_n(totals, "country", "total", n).select("country")
     top_cells = cells.join(F.broadcast(top), "country", "left_semi")
-    years = axis_values(top_cells, "year_added")
-    return zero_fill(top_cells, top, "country", "year_added", years)
+    return zero_fill(top_cells, top, "country", "year_added", top_cells)
 
 
 def _country_pieces(r: DataFrame, trimmed: bool) -> DataFrame:
@@ -113,7 +112,6 @@ def country_genre_share(wide: DataFrame, n_countries: int = 10, n_genres: int =
     kept = cells.join(F.broadcast(top_c.select("country")), "country", "left_semi").join(
         F.broadcast(top_g.select("genre")), "genre", "left_semi"
     )
-    genres = axis_values(kept, "genre")
-    grid = zero_fill(kept, kept, "country", "genre", genres)
+    grid = zero_fill(kept, kept, "country", "genre", kept)
     out = share(grid, "n", by=["country"])
     return out.select("country", "genre", "pct")

@@ -22,7 +22,7 @@ from marquee.plans import directors, franchises, freshness, geography, genres, m
 from marquee.plans.catalog import Catalog
 from marquee.schema import STAR_TABLES
 from marquee.sources import landing as landing_src
-from marquee.sources.tables import read_table, table_exists, write_table
+from marquee.sources.tables import read_table, table_exists, write_table, write_tables
 
 STEPS = ["load", "models", "tests"]
 
@@ -63,11 +63,8 @@ def load_raw(landing: DataFrame, root: str, fail_when_empty: bool = True) -> tup
 def write_star(raw: DataFrame, root: str) -> dict[str, int]:
     """Write the six star models under ``root``; returns their row counts."""
     spark = raw.sparkSession
-    counts = {}
-    for name, df in build_star(raw).tables().items():
-        write_table(df, root, name)
-        counts[name] = read_table(spark, root, name).count()
-    return counts
+    write_tables(build_star(raw).tables(), root)
+    return {name: read_table(spark, root, name).count() for name in STAR_TABLES}
 
 
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -206,8 +203,7 @@ def portfolio_report(raw: DataFrame, root: str) -> DataFrame:
     """
     spark = raw.sparkSession
     cat = Catalog(raw).persist_models(root)
-    counts = []
-    for name, df in portfolio_tables(cat).items():
-        write_table(df, root, name)
-        counts.append((name, read_table(spark, root, name).count()))
+    tables = portfolio_tables(cat)
+    write_tables(tables, root)
+    counts = [(name, read_table(spark, root, name).count()) for name in tables]
     return spark.createDataFrame(counts, "report string, row_count bigint")

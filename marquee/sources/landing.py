@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.schema import RAW_COLUMNS
+from marquee.sources.tables import ensure_checkpoint_dir
 
 # One CSV field: a quoted field with doubled quotes inside, or an unquoted run
 # free of commas, quotes and line breaks.  Possessive quantifiers keep the
@@ -73,6 +74,20 @@ def _fields(record: Column) -> Column:
     )
 
 
+def spread_files(landing: DataFrame) -> DataFrame:
+    """Spread files over the cluster's cores when they arrive in a few partitions.
+
+    Parsing is CPU-bound per file; a landing table stored in a handful of
+    Parquet row groups would otherwise be parsed by a handful of tasks.  A
+    folder read with ``binaryFile`` already has many partitions and is left
+    as it is.
+    """
+    parallelism = landing.sparkSession.sparkContext.defaultParallelism
+    if landing.isStreaming or landing.rdd.getNumPartitions() >= parallelism:
+        return landing
+    return landing.repartition(parallelism, "path")
+
+
 def parse_files(landing: DataFrame) -> DataFrame:
     """Per file: text, records (each an array of field values) and parse checks.
 
@@ -80,6 +95,7 @@ def parse_files(landing: DataFrame) -> DataFrame:
     (every character belongs to a record, so no quote is left open),
     ``header`` (field values of the first record).
     """
+    landing = spread_files(landing)
     text = _text(F.col("content"))
     matches = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
     covered = F.aggregate(matches, F.lit(0).cast("bigint"), lambda acc, m: acc + F.length(m))
@@ -174,7 +190,13 @@ def records_of_accepted(classified: DataFrame, expected=RAW_COLUMNS, with_path:
 
 
 def load_landing_csv(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(raw rows of all accepted files, rejected files with their reason)."""
-    classified = classify_files(landing)
+    """(raw rows of all accepted files, rejected files with their reason).
+
+    The files are parsed once and checkpointed: both outputs read the parsed
+    files, and the cut lineage keeps the acceptance filter from being pushed
+    down into the scan, where it would re-parse each file in the reading task.
+    """
+    ensure_checkpoint_dir(landing.sparkSession)
+    classified = classify_files(landing).checkpoint()
     rejected = classified.filter(F.col("reason").isNotNull()).select("path", "reason")
     return records_of_accepted(classified), rejected

@@ -79,6 +79,18 @@ def write_table(df: DataFrame, root: str, name: str, partition_by=None) -> str:
     return target
 
 
+def write_tables(tables: dict, root: str, max_parallel: int = 4) -> dict[str, str]:
+    """Write several independent tables at once, as concurrent Spark jobs.
+
+    Each table is still published on its own pointer only when complete.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
+        futures = {name: pool.submit(write_table, df, root, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     return _read_text(spark, f"{root.rstrip('/')}/{name}/{POINTER_FILE}")
 

@@ -71,7 +71,7 @@ def cast_components(credits: DataFrame, max_rounds: int = 100) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    labels = edges.select("cast_name").distinct().withColumn("label", F.col("cast_name")).checkpoint()
+    labels = credits.select("cast_name").distinct().withColumn("label", F.col("cast_name")).checkpoint()
     for _ in range(max_rounds):
         show_label = edges.join(labels, "cast_name").groupBy("show_id").agg(F.min("label").alias("show_label"))
         proposed = edges.join(show_label, "show_id").groupBy("cast_name").agg(F.min("show_label").alias("proposed"))

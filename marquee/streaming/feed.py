@@ -28,8 +28,8 @@ from marquee.sources.tables import read_table, table_exists, write_table
 def read_change_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The change feed as a stream of Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(UPDATES_SCHEMA)
+    """The change feed as a stream of Parquet files arriving in ``folder`` (or below it)."""
+    reader = spark.readStream.schema(UPDATES_SCHEMA).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

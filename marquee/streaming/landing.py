@@ -42,7 +42,12 @@ def read_landing_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 
 def read_landing_table_stream(spark: SparkSession, folder: str, file_glob: str) -> DataFrame:
     """A landing table stored as Parquet, read as a stream of its files."""
-    return spark.readStream.schema(LANDING_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
+    return (
+        spark.readStream.schema(LANDING_SCHEMA)
+        .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", "true")
+        .parquet(folder)
+    )
 
 
 def _seen_paths(spark: SparkSession, root: str, before_batch: int) -> DataFrame | None:

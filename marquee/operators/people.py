@@ -55,14 +55,17 @@ def top_cast(credits: DataFrame, k: int = 20) -> DataFrame:
     return top_n(counts, "cast_name", "credits", k)
 
 
-def cast_components(credits: DataFrame, max_rounds: int = 100) -> DataFrame:
+def cast_components(credits: DataFrame, max_rounds: int = 100, stats: dict | None = None) -> DataFrame:
     """Connected communities of cast members linked by a shared show_id.
 
     Works on the bipartite graph of (show_id, name) edges, so no pairs of
-    names are ever generated: each round, a title takes the smallest label of
-    its names and a name the smallest label of its titles.  Labels start as
-    the names themselves, so at convergence each component is labelled by its
-    smallest name.  Every round is checkpointed to cut the lineage.
+    names are ever generated.  Each round, a title takes the smallest label of
+    its names and a name the smallest label of its titles; then every name
+    jumps to the label of its label, which halves the remaining distance, so
+    the rounds grow with the logarithm of the graph's diameter.  Labels start
+    as the names themselves, so at convergence each component is labelled by
+    its smallest name.  Names seen only without a show_id are components of
+    their own.  Each round is checkpointed to cut the lineage.
     """
     ensure_checkpoint_dir(credits.sparkSession)
     edges = (
@@ -72,12 +75,17 @@ def cast_components(credits: DataFrame, max_rounds: int = 100) -> DataFrame:
         .checkpoint()
     )
     labels = credits.select("cast_name").distinct().withColumn("label", F.col("cast_name")).checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    for rounds in range(1, max_rounds + 1):
         show_label = edges.join(labels, "cast_name").groupBy("show_id").agg(F.min("label").alias("show_label"))
         proposed = edges.join(show_label, "show_id").groupBy("cast_name").agg(F.min("show_label").alias("proposed"))
+        stepped = labels.join(proposed, "cast_name", "left").select(
+            "cast_name", F.col("label").alias("old"), F.least("label", F.coalesce("proposed", "label")).alias("label")
+        )
+        pointers = stepped.select(F.col("cast_name").alias("label"), F.col("label").alias("jump"))
         updated = (
-            labels.join(proposed, "cast_name", "left")
-            .select("cast_name", F.least("label", F.coalesce("proposed", "label")).alias("label"), F.col("label").alias("old"))
+            stepped.join(pointers, "label", "left")
+            .select("cast_name", "old", F.least("label", F.coalesce("jump", "label")).alias("label"))
             .checkpoint()
         )
         changed = updated.filter(F.col("label") != F.col("old")).limit(1).count()
@@ -86,6 +94,8 @@ def cast_components(credits: DataFrame, max_rounds: int = 100) -> DataFrame:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    if stats is not None:
+        stats["rounds"] = rounds
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "cast_name", F.col("label").alias("component"), "component_size"

@@ -2,8 +2,8 @@
 description, used to fill blank ratings.
 
 Built with Spark ML: genre tokens are counted with ``CountVectorizer``, the
-description is tokenised and hashed with ``HashingTF`` and weighted with
-``IDF``, the type is one-hot encoded, and a multinomial ``NaiveBayes`` model
+description is tokenised and hashed into term counts with ``HashingTF``, the
+type is one-hot encoded, and a multinomial ``NaiveBayes`` model
 is fitted in one distributed pass over the labelled rows.
 """
 
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
-    IDF,
     CountVectorizer,
     HashingTF,
     IndexToString,
@@ -45,15 +44,14 @@ def rating_features(raw: DataFrame) -> DataFrame:
     )
 
 
-def rating_pipeline(num_hash_features: int = 1 << 16, smoothing: float = 1.0) -> Pipeline:
+def rating_pipeline(num_hash_features: int = 1 << 14, smoothing: float = 1.0) -> Pipeline:
     """Feature stages and the classifier; the label column is indexed beforehand."""
     stages = [
         StringIndexer(inputCol="type_text", outputCol="type_index", handleInvalid="keep"),
         OneHotEncoder(inputCols=["type_index"], outputCols=["type_vec"], handleInvalid="keep"),
         CountVectorizer(inputCol="genre_tokens", outputCol="genre_vec", minDF=1.0),
         RegexTokenizer(inputCol="description_text", outputCol="words", pattern=r"\W+", minTokenLength=2),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=num_hash_features),
-        IDF(inputCol="tf", outputCol="desc_vec"),
+        HashingTF(inputCol="words", outputCol="desc_vec", numFeatures=num_hash_features),
         VectorAssembler(inputCols=["type_vec", "genre_vec", "desc_vec"], outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
     ]

@@ -150,6 +150,24 @@ def check_landing_headers(landing: DataFrame, expected=RAW_COLUMNS) -> DataFrame
     )
 
 
+class LandingCheckFailure(RuntimeError):
+    """A landing .csv file is unreadable or its header lacks an expected column."""
+
+
+def gate_landing_files(landing: DataFrame, expected=RAW_COLUMNS) -> None:
+    """Fail when any ``.csv`` file is not ok or its header lacks an expected name.
+
+    The audit and header reports stay available to the caller; only their
+    small failing subsets are collected here.
+    """
+    audit = audit_landing_files(landing).filter(F.col("file").endswith(".csv") & ~F.col("ok"))
+    headers = check_landing_headers(landing, expected).filter(F.col("path").endswith(".csv") & ~F.col("present"))
+    bad_files = [r.file for r in audit.select("file").limit(100).collect()]
+    missing = [(r.path, r.column_name) for r in headers.limit(100).collect()]
+    if bad_files or missing:
+        raise LandingCheckFailure(f"unreadable .csv files: {bad_files}; missing header names: {missing}")
+
+
 def _valid_year(v: Column) -> Column:
     return v.isNull() | (v.rlike(r"^[+-]?[0-9]+$") & v.try_cast("bigint").isNotNull())
 

@@ -79,7 +79,7 @@ def write_table(df: DataFrame, root: str, name: str, partition_by=None) -> str:
     return target
 
 
-def write_tables(tables: dict, root: str, max_parallel: int = 4) -> dict[str, str]:
+def write_tables(tables: dict, root: str, max_parallel: int = 8) -> dict[str, str]:
     """Write several independent tables at once, as concurrent Spark jobs.
 
     Each table is still published on its own pointer only when complete.

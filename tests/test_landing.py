@@ -126,3 +126,10 @@ def test_long_quoted_fields_do_not_overflow(spark, n_fields):
     assert rejected.count() == 0
     assert rows.count() == n_fields
     assert rows.first().description == long_text
+
+
+def test_gate_fails_on_bad_csv_files(spark):
+    files = [("landing/ok.csv", _good_file()), ("landing/cut.csv.partial", b"")]
+    landing.gate_landing_files(_files(spark, files))
+    with pytest.raises(landing.LandingCheckFailure):
+        landing.gate_landing_files(_files(spark, files + [("landing/empty.csv", b"")]))

@@ -456,3 +456,43 @@ HOURLY_CHANGE_COUNTS_SQL = """
 SELECT date_trunc('hour', changed_at) AS window_start, op, count(DISTINCT change_id) AS changes,
        count(DISTINCT show_id) AS titles
 FROM title_updates GROUP BY ALL"""
+
+BUILD_STAR_SCHEMA_SQL = STAR_CTES + """
+, t AS (
+  SELECT 'unique' AS test_name, 'fact' AS table_name, 'show_id' AS column_name,
+         (SELECT count(*) FROM (SELECT show_id FROM fact WHERE show_id IS NOT NULL GROUP BY show_id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'not_null', 'fact', 'show_id', count(*) FILTER (WHERE show_id IS NULL) FROM fact
+  UNION ALL SELECT 'not_null', 'titles', 'title', count(*) FILTER (WHERE title IS NULL) FROM titles
+  UNION ALL SELECT 'not_null', 'titles', 'director', count(*) FILTER (WHERE director IS NULL) FROM titles
+  UNION ALL SELECT 'not_null', 'genres', 'genre', count(*) FILTER (WHERE genre IS NULL) FROM genres
+  UNION ALL SELECT 'not_null', 'countries', 'country', count(*) FILTER (WHERE country IS NULL) FROM countries
+  UNION ALL SELECT 'not_null', 'ratings', 'rating', count(*) FILTER (WHERE rating IS NULL) FROM ratings
+  UNION ALL SELECT 'not_null', 'credits', 'cast_name', count(*) FILTER (WHERE cast_name IS NULL) FROM credits
+  UNION ALL SELECT 'equal_row_count', 'fact', NULL,
+         CASE WHEN (SELECT count(*) FROM fact) = (SELECT count(*) FROM titles) THEN 0 ELSE 1 END)
+SELECT test_name, table_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM t"""
+
+QUARANTINE_RAW_ROWS_SQL = STAR_CTES + f"""
+, k AS (SELECT show_id, count(*) AS n FROM raw_titles WHERE show_id IS NOT NULL GROUP BY show_id),
+flagged AS (
+  SELECT r.*, list_filter([
+      CASE WHEN NOT {_blank('r.date_added')} AND {_parse_date('r.date_added')} IS NULL THEN 'bad_date' END,
+      CASE WHEN r.type IS NULL OR r.type NOT IN ('Movie', 'TV Show') THEN 'bad_type' END,
+      CASE WHEN k.n > 1 THEN 'duplicate_show_id' END,
+      CASE WHEN r.show_id IS NULL THEN 'null_show_id' END], lambda x: x IS NOT NULL) AS reasons
+  FROM raw_titles r LEFT JOIN k ON r.show_id = k.show_id)
+SELECT * FROM flagged WHERE len(reasons) > 0"""
+
+REFRESH_STAR_FROM_UPDATES_SQL = (
+    "WITH raw_titles AS (SELECT * EXCLUDE (last_change_id) FROM ("
+    + MERGE_UPDATES_INTO_RAW_SQL.strip()
+    + "))"
+    + STAR_CTES.replace("\nWITH\n", ",\n", 1)
+    + """
+SELECT 'fact' AS table_name, count(*) AS row_count FROM fact
+UNION ALL SELECT 'titles', count(*) FROM titles
+UNION ALL SELECT 'ratings', count(*) FROM ratings
+UNION ALL SELECT 'countries', count(*) FROM countries
+UNION ALL SELECT 'genres', count(*) FROM genres
+UNION ALL SELECT 'credits', count(*) FROM credits"""
+)

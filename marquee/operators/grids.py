@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Largest column axis a zero-filled grid may enumerate (axes are years, bands or top-N sets).
+MAX_GRID_AXIS = 10_000
+
 
 def top_n(counts: DataFrame, key: str, value: str, n: int) -> DataFrame:
     """The ``n`` rows with the largest ``value``; ties break by ``key`` ascending."""
@@ -51,7 +54,11 @@ def zero_fill(
     The plan stays lazy and needs neither a cross join nor a driver round trip.
     """
     source = cells if col_keys is None else col_keys
-    axis = source.agg(F.array_sort(F.collect_set(col))).scalar()
+    values = F.array_sort(F.collect_set(col))
+    checked = F.when(F.size(values) <= MAX_GRID_AXIS, values).otherwise(
+        F.raise_error(F.lit(f"grid axis {col} has more than {MAX_GRID_AXIS} values"))
+    )
+    axis = source.agg(checked.alias("axis")).scalar()
     grid = row_keys.select(row).distinct().select(row, F.explode(axis).alias(col))
     return grid.join(cells.select(row, col, value), [row, col], "left").select(
         row, col, F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value)

@@ -44,14 +44,26 @@ def approx_distinct_people(credits: DataFrame, directors: DataFrame, fact: DataF
     )
 
 
-def top_cast(credits: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most credited cast names with their credit counts.
+def top_cast(credits: DataFrame, k: int = 20, support: float = 0.001) -> DataFrame:
+    """The ``k`` most credited cast names with their credit counts, in bounded memory.
 
-    Counts are combined map-side per partition, so each task holds only the
-    names of its own partition (spilling if needed) and the shuffle carries one
-    row per name and partition; the names are then ranked by a bounded top-k.
+    Pass one finds every name credited on more than ``support`` of all credits
+    with Spark's frequent-items sketch (at most ``1/support`` counters per
+    partition, merged; false positives possible, false negatives not).  Pass
+    two counts the candidates exactly, with the candidate list broadcast (its
+    size is bounded by ``1/support``).  Any name credited more than the k-th
+    count plus ``support`` of all credits is a candidate, so it is found, and
+    every reported count is exact.
     """
-    counts = credits.groupBy("cast_name").agg(F.count(F.lit(1)).cast("double").alias("credits"))
+    spark = credits.sparkSession
+    names = credits.select("cast_name").filter(F.col("cast_name").isNotNull())
+    found = names.stat.freqItems(["cast_name"], support).first()[0] or []
+    candidates = spark.createDataFrame([(n,) for n in found], "cast_name string")
+    counts = (
+        names.join(F.broadcast(candidates), "cast_name", "left_semi")
+        .groupBy("cast_name")
+        .agg(F.count(F.lit(1)).cast("double").alias("credits"))
+    )
     return top_n(counts, "cast_name", "credits", k)
 
 

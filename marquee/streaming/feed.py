@@ -3,7 +3,9 @@
 * ``start_snapshot_stream`` keeps a keyed snapshot table of the current
   catalogue.  Each micro-batch's winning changes are merged with the stored
   winners by (changed_at, change_id), deletes kept as tombstones, so late or
-  repeated changes apply correctly and a replayed batch changes nothing.
+  repeated changes apply correctly and a replayed batch changes nothing.  The
+  state is hash-bucketed by show_id, so a batch rewrites only the buckets it
+  touches.
 * ``start_hourly_counts_stream`` counts distinct changes and distinct titles
   per hour of change time and operation.  No watermark is set because a late
   change must still count in its own hour; de-duplication state therefore
@@ -18,11 +20,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.changes import UPSERT
 from marquee.schema import RAW_COLUMNS, UPDATES_SCHEMA, VALUE_COLUMNS
-from marquee.sources.tables import read_table, table_exists, write_table
+from marquee.sources.tables import new_version_name, read_table, table_exists, write_table
 
 
 def read_change_stream(
@@ -37,6 +40,17 @@ def read_change_stream(
     return reader.parquet(folder)
 
 
+_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("show_id", T.StringType()),
+        T.StructField("updated_at", T.TimestampType()),
+        T.StructField("last_change_id", T.LongType()),
+        T.StructField("op", T.StringType()),
+    ]
+    + [f for f in UPDATES_SCHEMA.fields if f.name in VALUE_COLUMNS]
+)
+
+
 def _winners(changes: DataFrame) -> DataFrame:
     """Per show_id the winning change, deletes included, as snapshot-state rows."""
     best = F.max(
@@ -64,29 +78,70 @@ def _merge_state(state: DataFrame, batch_winners: DataFrame) -> DataFrame:
     return _winners(_as_changes(state).unionByName(_as_changes(batch_winners)))
 
 
-STATE_TABLE = "snapshot_state"
+STATE_MANIFEST = "snapshot_manifest"
+STATE_BUCKETS = 64
+
+
+def _bucket(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _manifest(spark: SparkSession, root: str) -> dict[int, str]:
+    if not table_exists(spark, root, STATE_MANIFEST):
+        return {}
+    return {r.bucket: r.path for r in read_table(spark, root, STATE_MANIFEST).collect()}
 
 
 def start_snapshot_stream(
-    changes: DataFrame, root: str, checkpoint: str, available_now: bool = True
+    changes: DataFrame, root: str, checkpoint: str, available_now: bool = True, buckets: int = STATE_BUCKETS
 ) -> StreamingQuery:
-    """Upsert the stream of changes into the keyed snapshot table under ``root``."""
+    """Upsert the stream of changes into the keyed snapshot table under ``root``.
+
+    The snapshot state (winning change per title, deletes kept as tombstones)
+    is stored in ``buckets`` hash buckets of show_id.  A micro-batch reads and
+    rewrites only the buckets its changes touch, into a fresh folder, then
+    publishes a new manifest (bucket -> folder) in one small write; a batch
+    replayed after a failure merges the same changes again, which changes
+    nothing.
+    """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        winners = _winners(batch)
-        if table_exists(spark, root, STATE_TABLE):
-            winners = _merge_state(read_table(spark, root, STATE_TABLE), winners)
-        write_table(winners, root, STATE_TABLE)
+        winners = _winners(batch).withColumn("bucket", _bucket("show_id", buckets)).persist()
+        try:
+            touched = [r.bucket for r in winners.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            manifest = _manifest(spark, root)
+            old_paths = [manifest[b] for b in touched if b in manifest]
+            merged = winners.drop("bucket")
+            if old_paths:
+                merged = _merge_state(spark.read.parquet(*old_paths), merged)
+            out = f"{root.rstrip('/')}/snapshot_data/batch-{batch_id}-{new_version_name()}"
+            merged.withColumn("bucket", _bucket("show_id", buckets)).write.partitionBy("bucket").parquet(out)
+            manifest.update({b: f"{out}/bucket={b}" for b in touched})
+            entries = spark.createDataFrame(sorted(manifest.items()), "bucket int, path string")
+            write_table(entries.coalesce(1), root, STATE_MANIFEST)
+        finally:
+            winners.unpersist()
 
     writer = changes.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def read_snapshot_state(spark: SparkSession, root: str) -> DataFrame:
+    """Winning change per title, deletes included, from the buckets the manifest names."""
+    paths = list(_manifest(spark, root).values())
+    if not paths:
+        empty = spark.createDataFrame([], _STATE_SCHEMA)
+        return empty
+    return spark.read.schema(_STATE_SCHEMA).parquet(*paths)
+
+
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The current catalogue: titles whose winning change is an upsert."""
-    state = read_table(spark, root, STATE_TABLE)
+    state = read_snapshot_state(spark, root)
     return state.filter(F.col("op") == UPSERT).select(*RAW_COLUMNS, "last_change_id", "updated_at")
 
 

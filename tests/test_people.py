@@ -103,11 +103,21 @@ def test_approx_distinct_within_five_percent(spark, data_dir):
             assert abs(estimate - exact) <= 0.05 * exact
 
 
-def test_top_cast_is_exact(spark, data_dir):
-    credits = bridge_cast(read_input(spark, f"{data_dir}/sf0.01", "raw_titles"))
-    counts = sorted(((r["count"], r.cast_name) for r in credits.groupBy("cast_name").count().collect()), key=lambda t: (-t[0], t[1]))
-    got = [(r.credits, r.cast_name) for r in people.top_cast(credits).collect()]
-    assert got == [(float(c), n) for c, n in counts[:20]]
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_top_cast_within_bounds(spark, data_dir, sf):
+    credits = bridge_cast(read_input(spark, f"{data_dir}/{sf}", "raw_titles"))
+    exact = {r.cast_name: r["count"] for r in credits.groupBy("cast_name").count().collect()}
+    n = sum(exact.values())
+    c20 = sorted(exact.values(), reverse=True)[19]
+    got = {r.cast_name: r.credits for r in people.top_cast(credits).collect()}
+    assert len(got) <= 20
+    for name, c in exact.items():
+        if c > c20 + 0.001 * n:
+            assert name in got
+        if c < c20 - 0.001 * n:
+            assert name not in got
+    for name, estimate in got.items():
+        assert abs(estimate - exact[name]) <= 0.001 * n
 
 
 def test_approx_quantiles_rank_error(spark, data_dir):

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import year_of
+from marquee.functions.text import split_trimmed
 
 
 def _member(c: Column, values: Sequence[str] | None) -> Column:
@@ -91,7 +92,7 @@ def genre_match(genres: Column, choices: Sequence[str] | None, exact: bool = Fal
     if len(choices) == 0:
         return F.lit(True)
     if exact:
-        tokens = F.transform(F.split(genres, ","), lambda x: F.trim(x))
+        tokens = split_trimmed(genres)
         return F.coalesce(
             F.exists(tokens, lambda t: t.isin(list(choices))), F.lit(False)
         )

@@ -11,7 +11,7 @@ from marquee.operators.grids import share, top_n, top_n_per_group, zero_fill
 from marquee.schema import MOVIE, TV_SHOW
 
 
-def _country_pairs(countries: DataFrame, weights: DataFrame, *keys: str) -> DataFrame:
+def _country_pairs(countries: DataFrame, weights: DataFrame) -> DataFrame:
     """Bridge rows joined to per-title fact weights (pairs with every fact row)."""
     return countries.join(weights, "show_id", "inner")
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.schema import RAW_COLUMNS
 from marquee.sources.tables import ensure_checkpoint_dir
@@ -218,3 +219,86 @@ def load_landing_csv(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
     classified = classify_files(landing).checkpoint()
     rejected = classified.filter(F.col("reason").isNotNull()).select("path", "reason")
     return records_of_accepted(classified), rejected
+
+
+def _header_fields(line: Column) -> Column:
+    text = F.regexp_replace(F.regexp_replace(line, "^" + BOM, ""), "\r$", "")
+    return _fields(text)
+
+
+def load_landing_folder(spark: SparkSession, folder: str, expected=RAW_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """Load a landing folder with Spark's own multi-line CSV reader.
+
+    The same acceptance rules as ``load_landing_csv``, for folders whose files
+    are too large to hold as one row each: file sizes come from a
+    ``binaryFile`` listing (content not read), each header from the first line
+    of the file's first block, and records stream through the CSV reader, which
+    marks records of the wrong width as corrupt.  Records are checkpointed once
+    so the acceptance checks and the loaded rows share one parse; the verdict
+    per file is applied with a semi-join, so no file list passes through the
+    driver.  Returns
+    (raw rows of accepted files, rejected files with their reason).
+    """
+    ensure_checkpoint_dir(spark)
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "length")
+    )
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(folder)
+        .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"))
+        .filter(F.col("block") == 0)
+        .withColumn("_order", F.monotonically_increasing_id())
+    )
+    headers = lines.groupBy("path").agg(F.min_by("value", "_order").alias("header_line"))
+    files = listing.join(headers, "path", "left").withColumn("header", _header_fields(F.col("header_line")))
+    expected_header = F.array(*[F.lit(c) for c in expected])
+    pre_checks = [
+        ("not_csv_path", ~F.col("path").endswith(".csv")),
+        ("empty_file", F.coalesce(F.col("length"), F.lit(0)) <= 0),
+        ("bad_header", ~F.coalesce(F.col("header") == expected_header, F.lit(False))),
+    ]
+    reason = None
+    for name, cond in pre_checks:
+        reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
+    files = files.withColumn("reason", reason).select("path", "reason")
+    record_schema = T.StructType(
+        [T.StructField(c, T.StringType()) for c in expected] + [T.StructField("_corrupt", T.StringType())]
+    )
+    records = (
+        spark.read.schema(record_schema)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv")
+        .csv(folder)
+        .withColumn("path", F.col("_metadata.file_path"))
+        .checkpoint()
+    )
+    year = F.nullif(F.col("release_year"), F.lit(""))
+    per_file = records.groupBy("path").agg(
+        F.count_if(F.col("_corrupt").isNotNull()).alias("bad_width"),
+        F.count_if(~_valid_year(year)).alias("bad_year"),
+    )
+    late = (
+        per_file.select(
+            "path",
+            F.when(F.col("bad_width") > 0, F.lit("bad_field_count"))
+            .when(F.col("bad_year") > 0, F.lit("bad_release_year"))
+            .alias("late_reason"),
+        )
+    )
+    verdict = files.join(late, "path", "left").select("path", F.coalesce("reason", "late_reason").alias("reason"))
+    accepted = verdict.filter(F.col("reason").isNull()).select("path")
+    cols = []
+    for name in expected:
+        v = F.nullif(F.col(name), F.lit(""))
+        cols.append((v.cast("bigint") if name == "release_year" else v).alias(name))
+    rows = records.join(accepted, "path", "left_semi").select(*cols)
+    return rows, verdict.filter(F.col("reason").isNotNull())

@@ -133,3 +133,31 @@ def test_gate_fails_on_bad_csv_files(spark):
     landing.gate_landing_files(_files(spark, files))
     with pytest.raises(landing.LandingCheckFailure):
         landing.gate_landing_files(_files(spark, files + [("landing/empty.csv", b"")]))
+
+
+def test_folder_loader_matches_row_parser(spark, work_root):
+    import os
+
+    files = [
+        ("ok.csv", _good_file()),
+        ("sub/crlf.csv", ("\ufeff" + HEADER + "\r\n" + _record(GOOD_ROWS[3]).replace("\n", "\r\n")).encode()),
+        ("empty.csv", b""),
+        ("header_only.csv", (HEADER + "\n").encode()),
+        ("missing.csv", (",".join(c for c in RAW_COLUMNS if c != "rating") + "\n" + _record(GOOD_ROWS[0][:8] + GOOD_ROWS[0][9:])).encode()),
+        ("bad_year.csv", (HEADER + "\n" + _record(GOOD_ROWS[0][:7] + ["abc"] + GOOD_ROWS[0][8:])).encode()),
+        ("short.csv", (HEADER + "\n" + _record(GOOD_ROWS[0][:11])).encode()),
+        ("cut.csv.partial", _good_file()[:200]),
+    ]
+    folder = work_root.replace("file:", "") + "/landing"
+    for name, data in files:
+        os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
+        with open(f"{folder}/{name}", "wb") as fh:
+            fh.write(data)
+    rows_a, rej_a = landing.load_landing_folder(spark, folder)
+    rows_b, rej_b = landing.load_landing_csv(landing.read_landing_folder(spark, folder))
+    assert sorted(map(tuple, rows_a.collect()), key=str) == sorted(map(tuple, rows_b.collect()), key=str)
+    def reasons(df):
+        return {os.path.basename(r.path): r.reason for r in df.collect()}
+
+    assert reasons(rej_a) == reasons(rej_b)
+    assert reasons(rej_a)["short.csv"] == "bad_field_count"

@@ -8,28 +8,40 @@ from pyspark.sql import functions as F
 from marquee.functions.text import split_exact
 from marquee.operators.filters import fact_multiplicity, ranged
 from marquee.operators.grids import share, top_n, zero_fill
+from marquee.schema import UNKNOWN
 
 
-def _director_weights(titles: DataFrame, fact_f: DataFrame, *keys: str) -> DataFrame:
-    """Title rows paired with every filtered fact row of their show_id, as weights."""
-    return titles.select("show_id", "director").join(fact_multiplicity(fact_f, *keys), "show_id")
+def _director_weights(titles: DataFrame, fact_f: DataFrame, *keys: str, exclude_unknown: bool = False) -> DataFrame:
+    """Title rows paired with every filtered fact row of their show_id, as weights.
+
+    The title dimension fills a missing director with ``Unknown``, which then
+    ranks like a person; ``exclude_unknown=True`` leaves it out.
+    """
+    t = titles.select("show_id", "director")
+    if exclude_unknown:
+        t = t.filter(F.col("director") != UNKNOWN)
+    return t.join(fact_multiplicity(fact_f, *keys), "show_id")
 
 
-def top_directors(titles: DataFrame, fact_f: DataFrame, n: int = 20) -> DataFrame:
+def top_directors(titles: DataFrame, fact_f: DataFrame, n: int = 20, exclude_unknown: bool = False) -> DataFrame:
     """The ``n`` director strings on most filtered titles, the top three marked."""
-    counts = _director_weights(titles, fact_f).groupBy("director").agg(F.sum("w").cast("bigint").alias("n"))
+    counts = (
+        _director_weights(titles, fact_f, exclude_unknown=exclude_unknown)
+        .groupBy("director")
+        .agg(F.sum("w").cast("bigint").alias("n"))
+    )
     top = top_n(counts, "director", "n", n)
     w = Window.orderBy(F.col("n").desc(), F.col("director").asc())
     return top.withColumn("is_top3", F.row_number().over(w) <= 3)
 
 
-def director_year_grid(titles: DataFrame, fact_f: DataFrame, n: int = 10) -> DataFrame:
+def director_year_grid(titles: DataFrame, fact_f: DataFrame, n: int = 10, exclude_unknown: bool = False) -> DataFrame:
     """Titles added per year for the ``n`` most credited director strings, zero-filled.
 
     The leaders are ranked over all pairs, dated or not; only dated pairs fill
     the grid, so a leader without any dated title has no rows.
     """
-    pairs = _director_weights(titles, fact_f, "year_added")
+    pairs = _director_weights(titles, fact_f, "year_added", exclude_unknown=exclude_unknown)
     cells = pairs.groupBy("director", "year_added").agg(F.sum("w").cast("bigint").alias("n"))
     totals = cells.groupBy("director").agg(F.sum("n").alias("total"))
     top = top_n(totals, "director", "total", n).select("director")
@@ -37,9 +49,9 @@ def director_year_grid(titles: DataFrame, fact_f: DataFrame, n: int = 10) -> Dat
     return zero_fill(dated_cells, dated_cells, "director", "year_added", dated_cells)
 
 
-def director_repeat_rate(titles: DataFrame, fact_f: DataFrame) -> DataFrame:
+def director_repeat_rate(titles: DataFrame, fact_f: DataFrame, exclude_unknown: bool = False) -> DataFrame:
     """Percentage of director strings credited on more than one filtered title."""
-    counts = _director_weights(titles, fact_f).groupBy("director").agg(F.sum("w").alias("n"))
+    counts = _director_weights(titles, fact_f, exclude_unknown=exclude_unknown).groupBy("director").agg(F.sum("w").alias("n"))
     return counts.agg((F.avg(F.when(F.col("n") > 1, 1.0).otherwise(0.0)) * 100.0).alias("pct"))
 
 

@@ -117,3 +117,10 @@ def test_sequel_distribution(cat):
 def test_seasons(cat):
     assert as_dict(franchises.season_distribution(franchises.tv_seasons(cat.fact_f())), "seasons", "n") == {1: 2, 9: 1}
     assert as_dict(franchises.first_season_counts(cat.wide), "seasons", "tv_show_count") == {1: 1, 9: 1}
+
+
+def test_unknown_director_can_be_left_out(cat):
+    with_unknown = {r.director for r in directors.top_directors(cat.star.titles, cat.fact_f()).collect()}
+    without = {r.director for r in directors.top_directors(cat.star.titles, cat.fact_f(), exclude_unknown=True).collect()}
+    assert "Unknown" in with_unknown and "Unknown" not in without
+    assert directors.director_repeat_rate(cat.star.titles, cat.fact_f(), exclude_unknown=True).first().pct == pytest.approx(100 / 3)

@@ -3,7 +3,7 @@ communities of cast members who share titles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import year_of
@@ -19,12 +19,14 @@ def director_credits(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_people(credits: DataFrame, directors: DataFrame, fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_people(credits: DataFrame, directors: DataFrame, fact: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct cast members and directors credited per year added.
 
-    HyperLogLog++ sketches are built per partition and merged, so the estimate
-    needs no shuffle of names; with ``rsd=0.01`` the relative error stays well
-    inside a few percent.
+    HyperLogLog sketches (Apache DataSketches, ``2**lg_k`` registers; lg_k=14
+    gives a relative standard error near 0.8%) are built per partition and
+    merged, so no names are shuffled for de-duplication; the sketches stay
+    compact while a year has few names and are mergeable across partitions
+    and runs.
     """
     years = (
         fact.filter(F.col("date_added").isNotNull())
@@ -34,13 +36,15 @@ def approx_distinct_people(credits: DataFrame, directors: DataFrame, fact: DataF
     people = credits.select("show_id", F.lit("cast").alias("kind"), F.col("cast_name").alias("name")).unionByName(
         directors.select("show_id", F.lit("director").alias("kind"), "name")
     )
+
+    def estimate(kind: str) -> Column:
+        sketch = F.hll_sketch_agg(F.when(F.col("kind") == kind, F.col("name")), lg_k)
+        return F.hll_sketch_estimate(sketch).cast("double")
+
     return (
         people.join(years, "show_id")
         .groupBy("year_added")
-        .agg(
-            F.approx_count_distinct(F.when(F.col("kind") == "cast", F.col("name")), rsd).cast("double").alias("distinct_cast"),
-            F.approx_count_distinct(F.when(F.col("kind") == "director", F.col("name")), rsd).cast("double").alias("distinct_directors"),
-        )
+        .agg(estimate("cast").alias("distinct_cast"), estimate("director").alias("distinct_directors"))
     )
 
 

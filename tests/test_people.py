@@ -90,8 +90,9 @@ def test_duplicate_candidates_brute_force(spark):
     assert ("café noir", "b", 2) in got and ("strasse", "d", 2) in got
 
 
-def test_approx_distinct_within_five_percent(spark, data_dir):
-    raw = read_input(spark, f"{data_dir}/sf0.01", "raw_titles")
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, data_dir, sf):
+    raw = read_input(spark, f"{data_dir}/{sf}", "raw_titles")
     star = build_star(raw)
     est = {r.year_added: r for r in people.approx_distinct_people(star.credits, people.director_credits(raw), star.fact).collect()}
     years = star.fact.filter(F.col("date_added").isNotNull()).select("show_id", F.year("date_added").alias("y")).distinct()

@@ -39,20 +39,24 @@ def run_audit_landing_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_check_landing_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landing file and expected column, whether the header names it."""
     return landing_src.check_landing_headers(_landing(spark, base_dir))
 
 
 def run_load_landing_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every accepted landing file into the raw table and return it."""
     root = shared_work_root(spark, "load")
     refresh.load_raw(_landing(spark, base_dir), root)
     return read_table(spark, root, "raw")
 
 
 def run_catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole refresh (load, models, tests) and return one row per step."""
     return refresh.catalog_refresh(_landing(spark, base_dir), shared_work_root(spark, "refresh"))
 
 
 def run_restart_catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stop a refresh after the models, rerun it, and return the table counts."""
     return refresh.restart_catalog_refresh(_landing(spark, base_dir), shared_work_root(spark, "restart"))
 
 
@@ -64,10 +68,12 @@ def run_build_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_portfolio_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every report table from one star build and return their row counts."""
     return refresh.portfolio_report(_raw(spark, base_dir), shared_work_root(spark, "portfolio"))
 
 
 def run_quarantine_raw_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Split raw rows by the row rules and return the quarantined rows with reasons."""
     root = shared_work_root(spark, "quarantine")
     passing, failing = clean.quarantine_raw_rows(_raw(spark, base_dir))
     write_table(passing, root, "clean")
@@ -78,6 +84,7 @@ def run_quarantine_raw_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 # Change feed.
 
 def run_merge_updates_into_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert the change feed into a copy of the raw table and return the merged table."""
     root = shared_work_root(spark, "merge")
     write_table(_raw(spark, base_dir), root, "raw")
     merged = changes.merge_updates_into_raw(read_table(spark, root, "raw"), _updates(spark, base_dir))
@@ -86,6 +93,7 @@ def run_merge_updates_into_raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_refresh_star_from_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the star schema from the merged raw table and return its row counts."""
     root = shared_work_root(spark, "star-updates")
     merged = changes.merge_updates_into_raw(_raw(spark, base_dir), _updates(spark, base_dir))
     write_table(merged.drop("last_change_id"), root, "raw")
@@ -95,18 +103,21 @@ def run_refresh_star_from_updates(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def run_title_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return every version of each title with its validity interval."""
     root = shared_work_root(spark, "history")
     write_table(changes.title_history(_updates(spark, base_dir)), root, "title_history")
     return read_table(spark, root, "title_history")
 
 
 def run_update_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late changes reach the feed, per day of arrival."""
     return changes.update_lateness(_updates(spark, base_dir))
 
 
 # Streaming.
 
 def run_snapshot_from_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the snapshot stream over the change feed and return the current catalogue."""
     root = shared_work_root(spark, "snapshot")
     stream = feed.read_change_stream(spark, base_dir, file_glob="title_updates.parquet")
     feed.run_until_done(feed.start_snapshot_stream(stream, root, f"{root}/_checkpoint"))
@@ -114,6 +125,7 @@ def run_snapshot_from_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_hourly_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the hourly counting stream over the change feed and return its counts."""
     root = shared_work_root(spark, "hourly")
     stream = feed.read_change_stream(spark, base_dir, file_glob="title_updates.parquet")
     feed.run_until_done(feed.start_hourly_counts_stream(stream, root, f"{root}/_checkpoint"))
@@ -121,6 +133,7 @@ def run_hourly_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_ingest_landing_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the landing ingest stream and return the appended raw rows."""
     root = shared_work_root(spark, "ingest")
     stream = landing_stream.read_landing_table_stream(spark, base_dir, "landing_files.parquet")
     feed.run_until_done(landing_stream.start_landing_ingest(stream, root, f"{root}/_checkpoint"))
@@ -131,22 +144,27 @@ def run_ingest_landing_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # People, duplicates and the rating model.
 
 def run_approx_distinct_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct cast members and directors per year added."""
     raw = _raw(spark, base_dir)
     star = build_star(raw)
     return people.approx_distinct_people(star.credits, people.director_credits(raw), star.fact)
 
 
 def run_approx_top_cast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty most credited cast names, found in bounded memory."""
     return people.top_cast(bridge_cast(_raw(spark, base_dir)))
 
 
 def run_cast_collaboration_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Communities of cast members linked by shared titles."""
     return people.cast_components(bridge_cast(_raw(spark, base_dir)))
 
 
 def run_duplicate_title_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Different show ids sharing a normalised title, type and release year."""
     return duplicates.duplicate_title_candidates(_raw(spark, base_dir))
 
 
 def run_rating_imputation_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train the rating model on every labelled title and fill blank ratings."""
     return rating_model.rating_imputation(_raw(spark, base_dir))

@@ -1,10 +1,11 @@
 """Reading input tables and writing result tables.
 
 Result tables are written as versions: each write goes to a fresh version
-folder, and a small pointer file names the version readers should use.  The
-pointer is written only after Spark has committed every file of the version, so
-a job stopped part way leaves the previous version visible and no partial
-table, and a rerun simply writes a new version.
+folder whose name starts with its UTC write time, and readers take the newest
+version that Spark has committed (its ``_SUCCESS`` marker is written only after
+every file of the version).  A job stopped part way leaves the previous version
+visible and no partial table, a rerun simply writes a newer version, and no
+existing file is ever overwritten or removed.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER_FILE = "_CURRENT"
+COMMIT_MARKER = "_SUCCESS"
 
 
 def read_input(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -28,30 +29,6 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        line = reader.readLine()
-        return None if line is None else str(line).strip()
-    finally:
-        stream.close()
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
@@ -75,14 +52,15 @@ def write_table(df: DataFrame, root: str, name: str, partition_by=None) -> str:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    _write_text(spark, f"{table_dir}/{POINTER_FILE}", version)
+    if not path_exists(spark, f"{target}/{COMMIT_MARKER}"):
+        raise RuntimeError(f"version {target} was written without a commit marker")
     return target
 
 
 def write_tables(tables: dict, root: str, max_parallel: int = 4) -> dict[str, str]:
     """Write several independent tables at once, as concurrent Spark jobs.
 
-    Each table is still published on its own pointer only when complete.
+    Each table still becomes visible only once its own version is committed.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -92,7 +70,19 @@ def write_tables(tables: dict, root: str, max_parallel: int = 4) -> dict[str, st
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    return _read_text(spark, f"{root.rstrip('/')}/{name}/{POINTER_FILE}")
+    """Name of the newest committed version of table ``root/name``, if any."""
+    fs, hpath = _fs(spark, f"{root.rstrip('/')}/{name}")
+    if not fs.exists(hpath):
+        return None
+    versions = sorted(
+        (str(st.getPath().getName()) for st in fs.listStatus(hpath) if st.isDirectory()),
+        reverse=True,
+    )
+    jvm = spark.sparkContext._jvm
+    for version in versions:
+        if version.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, f"{version}/{COMMIT_MARKER}")):
+            return version
+    return None
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

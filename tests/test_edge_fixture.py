@@ -124,3 +124,29 @@ def test_unknown_director_can_be_left_out(cat):
     without = {r.director for r in directors.top_directors(cat.star.titles, cat.fact_f(), exclude_unknown=True).collect()}
     assert "Unknown" in with_unknown and "Unknown" not in without
     assert directors.director_repeat_rate(cat.star.titles, cat.fact_f(), exclude_unknown=True).first().pct == pytest.approx(100 / 3)
+
+
+def test_sequel_split(cat):
+    f = cat.fact_f()
+    rows = {r.type: (r.standalone, r.sequel) for r in franchises.sequel_split(franchises.flag_sequels(cat.kept(cat.star.titles, f)), f).collect()}
+    assert rows == {"Movie": (2, 2), "TV Show": (1, 1)}
+
+
+def test_franchise_sizes(cat):
+    sizes = {r.franchise_base: (r.total_movies, r.sequel_count) for r in franchises.franchise_sizes(cat.wide).collect()}
+    assert sizes == {"Harbor": (3, 2)}
+
+
+def test_preview_orders_show_ids_as_text(spark):
+    rows = [dict(show_id=s, title=s, date_added="March 3, 2020", release_year=2020) for s in ["s2", "s10", "s1", None, "s3"]]
+    rows.append(dict(show_id="s1", title="second", date_added=None, release_year=2019))
+    preview = clean.preview_staging(clean.clean_staging(raw_rows(spark, rows)), n=4).collect()
+    assert [r.show_id for r in preview] == [None, "s1", "s1", "s10"]
+    assert [r.date_added for r in preview[:3]] == ["03-03-2020", "03-03-2020", "01-01-2019"]
+
+
+def test_strict_staging_stops_on_a_bad_date(spark):
+    bad = raw_rows(spark, [dict(show_id="x", date_added="2024-02-30", release_year=2024)])
+    with pytest.raises(Exception, match="unparseable date_added"):
+        clean.clean_staging(bad).collect()
+    assert clean.staging_for_profiles(bad).first().date_added is None

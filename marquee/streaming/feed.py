@@ -118,7 +118,9 @@ def start_snapshot_stream(
             if old_paths:
                 merged = _merge_state(spark.read.parquet(*old_paths), merged)
             out = f"{root.rstrip('/')}/snapshot_data/batch-{batch_id}-{new_version_name()}"
-            merged.withColumn("bucket", _bucket("show_id", buckets)).write.partitionBy("bucket").parquet(out)
+            merged.withColumn("bucket", _bucket("show_id", buckets)).repartition(len(touched), "bucket").write.partitionBy(
+                "bucket"
+            ).parquet(out)
             manifest.update({b: f"{out}/bucket={b}" for b in touched})
             entries = spark.createDataFrame(sorted(manifest.items()), "bucket int, path string")
             write_table(entries.coalesce(1), root, STATE_MANIFEST)

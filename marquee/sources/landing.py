@@ -234,7 +234,7 @@ def load_landing_folder(spark: SparkSession, folder: str, expected=RAW_COLUMNS)
     ``binaryFile`` listing (content not read), each header from the first line
     of the file's first block, and records stream through the CSV reader, which
     marks records of the wrong width as corrupt.  Records are checkpointed once
-    so the acceptance checks and the loaded rows share one parse; the verdict
+    so the acceptance checks and the loaded rows share one parse; the decision
     per file is applied with a semi-join, so no file list passes through the
     driver.  Returns
     (raw rows of accepted files, rejected files with their reason).
@@ -294,11 +294,11 @@ def load_landing_folder(spark: SparkSession, folder: str, expected=RAW_COLUMNS)
             .alias("late_reason"),
         )
     )
-    verdict = files.join(late, "path", "left").select("path", F.coalesce("reason", "late_reason").alias("reason"))
-    accepted = verdict.filter(F.col("reason").isNull()).select("path")
+    decision = files.join(late, "path", "left").select("path", F.coalesce("reason", "late_reason").alias("reason"))
+    accepted = decision.filter(F.col("reason").isNull()).select("path")
     cols = []
     for name in expected:
         v = F.nullif(F.col(name), F.lit(""))
         cols.append((v.cast("bigint") if name == "release_year" else v).alias(name))
     rows = records.join(accepted, "path", "left_semi").select(*cols)
-    return rows, verdict.filter(F.col("reason").isNotNull())
+    return rows, decision.filter(F.col("reason").isNotNull())

@@ -44,16 +44,22 @@ class LoadFailure(RuntimeError):
     """The landing load produced no rows."""
 
 
-def load_raw(landing: DataFrame, root: str, fail_when_empty: bool = True) -> tuple[int, DataFrame]:
+def load_raw(landing: DataFrame | str, root: str, fail_when_empty: bool = True) -> tuple[int, DataFrame]:
     """Load every accepted landing file into ``root/raw``; returns (rows, rejected files).
 
+    ``landing`` is a landing table (one row per file with its bytes) or the
+    path of a landing folder, which is read with Spark's multi-line CSV reader.
     Headers are checked before any column is bound by position, and the
     rejected files are written to ``root/rejected_files`` with their reason.
     """
-    rows, rejected = landing_src.load_landing_csv(landing)
+    if isinstance(landing, str):
+        spark = SparkSession.active()
+        rows, rejected = landing_src.load_landing_folder(spark, landing)
+    else:
+        spark = landing.sparkSession
+        rows, rejected = landing_src.load_landing_csv(landing)
     write_table(rejected, root, "rejected_files")
     write_table(rows, root, "raw")
-    spark = landing.sparkSession
     n = read_table(spark, root, "raw").count()
     if fail_when_empty and n == 0:
         raise LoadFailure("no row was loaded from the landing files")
@@ -91,14 +97,14 @@ def _log(spark: SparkSession, root: str, entries: list[dict]) -> None:
     spark.createDataFrame(entries, STEP_LOG_SCHEMA).write.mode("append").parquet(f"{root.rstrip('/')}/step_log")
 
 
-def catalog_refresh(landing: DataFrame, root: str, steps=STEPS, raise_on_failure: bool = False) -> DataFrame:
+def catalog_refresh(landing: DataFrame | str, root: str, steps=STEPS, raise_on_failure: bool = False) -> DataFrame:
     """Landing CSV to raw, the six models, then the nine data tests, in order.
 
     Stops at the first failed step.  Each step is logged to ``root/step_log``
     with start, end, duration and status.  Returns one row per step that ran:
     step, status and rows (rows written; for tests, the number of failures).
     """
-    spark = landing.sparkSession
+    spark = SparkSession.active() if isinstance(landing, str) else landing.sparkSession
     run_id = uuid.uuid4().hex
     entries, summary = [], []
     for step in [s for s in STEPS if s in steps]:
@@ -144,7 +150,7 @@ def refreshed_table_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def restart_catalog_refresh(landing: DataFrame, root: str, stopped_after: str = "models") -> DataFrame:
+def restart_catalog_refresh(landing: DataFrame | str, root: str, stopped_after: str = "models") -> DataFrame:
     """Run the refresh up to ``stopped_after``, run it again in full, and count the tables.
 
     Because every table is replaced by a complete new version, the second run
@@ -153,7 +159,8 @@ def restart_catalog_refresh(landing: DataFrame, root: str, stopped_after: str =
     first = STEPS[: STEPS.index(stopped_after) + 1]
     catalog_refresh(landing, root, steps=first)
     catalog_refresh(landing, root)
-    return refreshed_table_counts(landing.sparkSession, root)
+    spark = SparkSession.active() if isinstance(landing, str) else landing.sparkSession
+    return refreshed_table_counts(spark, root)
 
 
 def portfolio_tables(cat: Catalog) -> dict[str, DataFrame]:

@@ -69,3 +69,21 @@ def test_portfolio_report_counts(spark, data_dir, work_root):
     assert report["catalog_kpis"] == 1 and report["gap_summary"] == 1
     assert report["top_genres"] <= 15
     assert read_table(spark, work_root, "top_countries").count() == report["top_countries"]
+
+
+def test_refresh_from_a_landing_folder(spark, data_dir, work_root):
+    import os
+
+    import duckdb
+
+    folder = f"{work_root}/landing"
+    con = duckdb.connect()
+    for path, content in con.execute(f"SELECT path, content FROM '{data_dir}/sf0.001/landing_files.parquet'").fetchall():
+        os.makedirs(os.path.dirname(f"{folder}/{path}"), exist_ok=True)
+        with open(f"{folder}/{path}", "wb") as fh:
+            fh.write(content)
+    from_folder = {r.step: (r.status, r.rows) for r in refresh.catalog_refresh(folder, f"{work_root}/a").collect()}
+    from_table = {r.step: (r.status, r.rows) for r in refresh.catalog_refresh(
+        read_input(spark, f"{data_dir}/sf0.001", "landing_files"), f"{work_root}/b").collect()}
+    assert from_folder == from_table
+    assert collect(read_table(spark, f"{work_root}/a", "raw")) == collect(read_table(spark, f"{work_root}/b", "raw"))

@@ -28,6 +28,8 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The change feed; its times are UTC wall-clock values, so the session works in UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return read_input(spark, base_dir, "title_updates")
 
 
@@ -118,6 +120,7 @@ def run_update_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_snapshot_from_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the snapshot stream over the change feed and return the current catalogue."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     root = shared_work_root(spark, "snapshot")
     stream = feed.read_change_stream(spark, base_dir, file_glob="title_updates.parquet")
     feed.run_until_done(feed.start_snapshot_stream(stream, root, f"{root}/_checkpoint"))
@@ -126,6 +129,7 @@ def run_snapshot_from_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_hourly_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the hourly counting stream over the change feed and return its counts."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     root = shared_work_root(spark, "hourly")
     stream = feed.read_change_stream(spark, base_dir, file_glob="title_updates.parquet")
     feed.run_until_done(feed.start_hourly_counts_stream(stream, root, f"{root}/_checkpoint"))

@@ -40,7 +40,7 @@ def share(counts: DataFrame, value: str, by: Sequence[str] = (), alias: str = "p
 
 def zero_fill(
     cells: DataFrame,
-    row_keys: DataFrame,
+    row_keys: DataFrame | None,
     row: str,
     col: str,
     col_keys: DataFrame | None = None,
@@ -49,9 +49,11 @@ def zero_fill(
     """Every row key paired with every column key; cells without counts are 0.
 
     The column axis (a top-N set, years or bands, so short and bounded) is
-    gathered into one sorted array by a scalar subquery and exploded beside
-    each row key; the counts then come in through an equi-join on both keys.
-    The plan stays lazy and needs neither a cross join nor a driver round trip.
+    gathered into one sorted array by a scalar subquery.  The cells of each
+    row key are folded into one map, and every axis value is looked up in it,
+    so the grid needs one aggregation by row key and neither a join back to
+    the cells, a cross join nor a driver round trip.  Row keys are the rows of
+    ``cells``, narrowed to ``row_keys`` when given.
     """
     source = cells if col_keys is None else col_keys
     values = F.array_sort(F.collect_set(col))
@@ -59,7 +61,10 @@ def zero_fill(
         F.raise_error(F.lit(f"grid axis {col} has more than {MAX_GRID_AXIS} values"))
     )
     axis = source.agg(checked.alias("axis")).scalar()
-    grid = row_keys.select(row).distinct().select(row, F.explode(axis).alias(col))
-    return grid.join(cells.select(row, col, value), [row, col], "left").select(
-        row, col, F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value)
+    rows = cells
+    if row_keys is not None and row_keys is not cells:
+        rows = rows.join(row_keys.select(row), row, "left_semi")
+    by_row = rows.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(col, value))).alias("_cells"))
+    return by_row.select(row, F.explode(axis).alias(col), "_cells").select(
+        row, col, F.coalesce(F.try_element_at("_cells", F.col(col)), F.lit(0)).cast("bigint").alias(value)
     )

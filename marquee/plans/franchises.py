@@ -56,7 +56,7 @@ def season_genre_grid(tv: DataFrame, genres: DataFrame, n: int = 10, cap: int =
     )
     top = top_n(cells.groupBy("genre").agg(F.sum("n").alias("t")), "genre", "t", n).select("genre")
     top_cells = cells.join(F.broadcast(top), "genre", "left_semi")
-    grid = zero_fill(top_cells, top, "genre", "seasons", top_cells)
+    grid = zero_fill(top_cells, None, "genre", "seasons")
     return grid.filter(F.col("seasons") <= cap)
 
 

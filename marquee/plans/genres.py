@@ -56,4 +56,4 @@ def genre_trend(genres_k: DataFrame, fact_f: DataFrame, n: int = 5) -> DataFrame
     )
     top = top_n(cells.groupBy("genre").agg(F.sum("n").alias("t")), "genre", "t", n).select("genre")
     top_cells = cells.join(F.broadcast(top), "genre", "left_semi")
-    return zero_fill(top_cells, top, "genre", "year_added", top_cells).select("year_added", "genre", "n")
+    return zero_fill(top_cells, None, "genre", "year_added").select("year_added", "genre", "n")

@@ -45,7 +45,7 @@ def country_year_grid(countries: DataFrame, fact_f: DataFrame, n: int = 12) -> D
     totals = cells.groupBy("country").agg(F.sum("n").alias("total"))
     top = top_n(totals, "country", "total", n).select("country")
     top_cells = cells.join(F.broadcast(top), "country", "left_semi")
-    return zero_fill(top_cells, top, "country", "year_added", top_cells)
+    return zero_fill(top_cells, None, "country", "year_added")
 
 
 def _country_pieces(r: DataFrame, trimmed: bool) -> DataFrame:

@@ -16,6 +16,11 @@ from marquee.functions.dates import year_of
 from marquee.functions.text import split_trimmed
 
 
+def rows_of(df: DataFrame) -> Column:
+    """Row count as an aggregate: the sum of weights ``w`` when the frame carries them."""
+    return F.sum("w").cast("bigint") if "w" in df.columns else F.count(F.lit(1))
+
+
 def _member(c: Column, values: Sequence[str] | None) -> Column:
     """Membership test; ``None`` means every non-NULL value, an empty list nothing."""
     if values is None:

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.filters import filter_fact, keep_titles_in, with_year_added
-from marquee.operators.star import StarSchema, build_star, wide_view
+from marquee.operators.star import StarSchema, build_star, weighted_wide, wide_view
 from marquee.sources.tables import read_input, read_table, write_table, write_tables
 from marquee.schema import STAR_TABLES
 
@@ -37,6 +37,10 @@ class Catalog:
     def wide(self) -> DataFrame:
         return wide_view(self.star)
 
+    def weighted(self, with_titles: bool = False, with_rating: bool = False) -> DataFrame:
+        """The wide view at fact grain with row weights, for counting reports."""
+        return weighted_wide(self.star, with_titles=with_titles, with_rating=with_rating)
+
     def fact_f(self, types=None, lo=None, hi=None) -> DataFrame:
         """The star report's filtered fact with its year added."""
         return with_year_added(filter_fact(self.star.fact, types, lo, hi))

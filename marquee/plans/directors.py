@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import split_exact
-from marquee.operators.filters import fact_multiplicity, ranged
+from marquee.operators.filters import fact_multiplicity, ranged, rows_of
 from marquee.operators.grids import share, top_n, zero_fill
 from marquee.schema import UNKNOWN
 
@@ -76,12 +76,9 @@ def director_new_vs_returning(wide: DataFrame, lo=None, hi=None) -> DataFrame:
     (name, year) before the debut is found, so a name on thousands of titles
     is one row per year in the window.
     """
-    credits = (
-        ranged(wide, lo, hi)
-        .filter(F.col("director").isNotNull())
-        .select("year_added", F.explode(split_exact("director")).alias("name"))
-    )
-    per_year = credits.groupBy("name", "year_added").agg(F.count(F.lit(1)).alias("c"))
+    r = ranged(wide, lo, hi).filter(F.col("director").isNotNull())
+    credits = r.select("year_added", F.explode(split_exact("director")).alias("name"), *(["w"] if "w" in r.columns else []))
+    per_year = credits.groupBy("name", "year_added").agg(rows_of(credits).alias("c"))
     debut = per_year.groupBy("name").agg(F.min("year_added").alias("debut"))
     status = per_year.join(debut, "name").withColumn(
         "talent_status",

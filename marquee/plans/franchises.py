@@ -9,7 +9,7 @@ from marquee.functions.bins import season_band
 from marquee.functions.patterns import franchise_base as franchise_base_expr
 from marquee.functions.patterns import is_sequel
 from marquee.functions.text import first_number
-from marquee.operators.filters import fact_multiplicity, ranged
+from marquee.operators.filters import fact_multiplicity, ranged, rows_of
 from marquee.operators.grids import share, top_n, zero_fill
 from marquee.schema import TV_SHOW
 
@@ -97,7 +97,7 @@ def franchise_sizes(wide: DataFrame, lo=None, hi=None) -> DataFrame:
     )
     return (
         movies.groupBy(franchise_base_expr("title").alias("franchise_base"))
-        .agg(F.count(F.lit(1)).alias("total_movies"))
+        .agg(rows_of(movies).alias("total_movies"))
         .withColumn("sequel_count", F.col("total_movies") - 1)
     )
 
@@ -115,10 +115,10 @@ def sequel_distribution(sizes: DataFrame, n: int = 5) -> DataFrame:
 def first_season_counts(wide: DataFrame, n: int = 5, lo=None, hi=None) -> DataFrame:
     """Listed TV shows by season count, for the ``n`` smallest season counts."""
     shows = ranged(wide, lo, hi).filter(F.lower(F.col("show_type")) == "tv show")
+    seasons = shows.select(first_number("duration").alias("seasons"), *(["w"] if "w" in shows.columns else []))
     counts = (
-        shows.select(first_number("duration").alias("seasons"))
-        .filter(F.col("seasons").isNotNull())
+        seasons.filter(F.col("seasons").isNotNull())
         .groupBy("seasons")
-        .agg(F.count(F.lit(1)).alias("tv_show_count"))
+        .agg(rows_of(seasons).alias("tv_show_count"))
     )
     return counts.orderBy("seasons").limit(n)

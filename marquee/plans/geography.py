@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import split_exact, split_trimmed
-from marquee.operators.filters import dated, fact_multiplicity, ranged
+from marquee.operators.filters import dated, fact_multiplicity, ranged, rows_of
 from marquee.operators.grids import share, top_n, top_n_per_group, zero_fill
 from marquee.schema import MOVIE, TV_SHOW
 
@@ -48,32 +48,30 @@ def country_year_grid(countries: DataFrame, fact_f: DataFrame, n: int = 12) -> D
     return zero_fill(top_cells, None, "country", "year_added")
 
 
+def _weight_cols(df: DataFrame) -> list[str]:
+    return ["w"] if "w" in df.columns else []
+
+
 def _country_pieces(r: DataFrame, trimmed: bool) -> DataFrame:
     pieces = split_trimmed("countries") if trimmed else split_exact("countries")
     return r.filter(F.col("countries").isNotNull()).select(
-        "show_type", F.explode(pieces).alias("country")
+        "show_type", F.explode(pieces).alias("country"), *_weight_cols(r)
     )
 
 
 def top_countries_per_type(wide: DataFrame, n: int = 10, lo=None, hi=None) -> DataFrame:
     """The ``n`` countries with most movies and the ``n`` with most TV shows, ranked."""
     r = ranged(wide, lo, hi).filter(F.col("show_type").isin(MOVIE, TV_SHOW))
-    counts = (
-        _country_pieces(r, trimmed=True)
-        .groupBy(F.col("show_type").alias("type"), "country")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    pieces = _country_pieces(r, trimmed=True)
+    counts = pieces.groupBy(F.col("show_type").alias("type"), "country").agg(rows_of(pieces).alias("n"))
     return top_n_per_group(counts, "type", "country", "n", n)
 
 
 def leading_countries(wide: DataFrame, n: int = 10, lo=None, hi=None) -> DataFrame:
     """Movie and TV counts for the union of the top ``n`` movie and top ``n`` TV countries."""
     r = ranged(wide, lo, hi).filter(F.col("show_type").isNotNull())
-    counts = (
-        _country_pieces(r, trimmed=False)
-        .groupBy("country", F.col("show_type").alias("type"))
-        .agg(F.count(F.lit(1)).alias("titles_count"))
-    )
+    pieces = _country_pieces(r, trimmed=False)
+    counts = pieces.groupBy("country", F.col("show_type").alias("type")).agg(rows_of(pieces).alias("titles_count"))
     top_movie = top_n(counts.filter(F.col("type") == MOVIE), "country", "titles_count", n)
     top_tv = top_n(counts.filter(F.col("type") == TV_SHOW), "country", "titles_count", n)
     leaders = top_movie.select("country").union(top_tv.select("country")).distinct()
@@ -105,8 +103,11 @@ def country_genre_share(wide: DataFrame, n_countries: int = 10, n_genres: int =
     Country and genre pairs are counted per cell first; the product of the two
     lists is aggregated per title before any ranking.
     """
-    pairs = explode_title_lists(dated(wide))
-    cells = pairs.groupBy("country", "genre").agg(F.count(F.lit(1)).alias("n"))
+    d = dated(wide).filter(F.col("countries").isNotNull() & F.col("genres").isNotNull())
+    pairs = d.select(
+        F.explode(split_exact("countries")).alias("country"), "genres", *_weight_cols(d)
+    ).select("country", F.explode(split_exact("genres")).alias("genre"), *_weight_cols(d))
+    cells = pairs.groupBy("country", "genre").agg(rows_of(pairs).alias("n"))
     top_c = top_n(cells.groupBy("country").agg(F.sum("n").alias("t")), "country", "t", n_countries)
     top_g = top_n(cells.groupBy("genre").agg(F.sum("n").alias("t")), "genre", "t", n_genres)
     kept = cells.join(F.broadcast(top_c.select("country")), "country", "left_semi").join(

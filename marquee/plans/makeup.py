@@ -9,19 +9,15 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import month_of, year_of
 from marquee.functions.text import first_number, split_trimmed, strip_digits
-from marquee.operators.filters import dated, picked, ranged
+from marquee.operators.filters import dated, picked, ranged, rows_of
 from marquee.operators.grids import share
 from marquee.schema import MOVIE, TV_SHOW
 
 
 def additions_by_year_type(wide: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Titles added per year and type, over wide rows listed in ``[lo, hi]``."""
-    return (
-        ranged(wide, lo, hi)
-        .filter(F.col("show_type").isNotNull())
-        .groupBy("year_added", F.col("show_type").alias("type"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    r = ranged(wide, lo, hi).filter(F.col("show_type").isNotNull())
+    return r.groupBy("year_added", F.col("show_type").alias("type")).agg(rows_of(r).alias("n"))
 
 
 def additions_pivot(fact_f: DataFrame) -> DataFrame:
@@ -44,21 +40,13 @@ def releases_by_year_type(wide: DataFrame, lo: int | None = None, hi: int | None
         cond = cond & (F.col("release_year") >= lo)
     if hi is not None:
         cond = cond & (F.col("release_year") <= hi)
-    return (
-        d.filter(cond)
-        .groupBy("release_year", F.col("show_type").alias("type"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return d.filter(cond).groupBy("release_year", F.col("show_type").alias("type")).agg(rows_of(d).alias("n"))
 
 
 def releases_over_time(wide: DataFrame, types=None, genres=None) -> DataFrame:
     """Titles per original release year after the type and genre filters, undated included."""
-    return (
-        picked(wide, types, genres)
-        .filter(F.col("release_year").isNotNull())
-        .groupBy("release_year")
-        .agg(F.count(F.lit(1)).alias("titles_released"))
-    )
+    p = picked(wide, types, genres).filter(F.col("release_year").isNotNull())
+    return p.groupBy("release_year").agg(rows_of(p).alias("titles_released"))
 
 
 def type_share(fact_f: DataFrame) -> DataFrame:
@@ -148,12 +136,8 @@ def catalog_listing(wide: DataFrame, types=None, genres=None) -> DataFrame:
 
 def picked_rating_counts(wide: DataFrame, types=None, genres=None) -> DataFrame:
     """Filtered catalogue rows per age rating."""
-    return (
-        picked(wide, types, genres)
-        .filter(F.col("rating").isNotNull())
-        .groupBy("rating")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    p = picked(wide, types, genres).filter(F.col("rating").isNotNull())
+    return p.groupBy("rating").agg(rows_of(p).alias("n"))
 
 
 def fact_with_dims(
@@ -199,12 +183,12 @@ def added_vs_released(wide: DataFrame, lo: int | None = None, hi: int | None = N
     else:
         lo_c, hi_c = F.lit(lo), F.lit(hi)
     added = r.groupBy(F.col("year_added").alias("year"), F.col("show_type").alias("type")).agg(
-        F.count(F.lit(1)).alias("n")
+        rows_of(r).alias("n")
     ).withColumn("metric", F.concat(F.col("type"), F.lit("s Added (Platform Year)")))
     released = (
         r.filter(F.col("release_year").isNotNull() & F.col("release_year").between(lo_c, hi_c))
         .groupBy(F.col("release_year").alias("year"), F.col("show_type").alias("type"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(rows_of(r).alias("n"))
         .withColumn("metric", F.concat(F.col("type"), F.lit("s Released (Original Year)")))
     )
     return added.unionByName(released)

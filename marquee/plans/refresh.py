@@ -165,20 +165,21 @@ def restart_catalog_refresh(landing: DataFrame | str, root: str, stopped_after:
 
 def portfolio_tables(cat: Catalog) -> dict[str, DataFrame]:
     """Every table behind the two catalogue reports, with default parameters."""
-    wide, star = cat.wide, cat.star
+    star = cat.star
+    wide, wide_t = cat.weighted(), cat.weighted(with_titles=True)
     f = cat.fact_f()
     countries_k, genres_k = cat.kept(star.countries, f), cat.kept(star.genres, f)
     titles_k, ratings_k = cat.kept(star.titles, f), cat.kept(star.ratings, f)
     gaps = freshness.release_gaps(f)
     tv = franchises.tv_seasons(f)
-    sizes = franchises.franchise_sizes(wide)
+    sizes = franchises.franchise_sizes(wide_t)
     return {
         "additions_by_year_type": makeup.additions_by_year_type(wide),
         "releases_over_time": makeup.releases_over_time(wide),
         "top_countries_per_type": geography.top_countries_per_type(wide),
         "leading_countries": geography.leading_countries(wide),
         "added_vs_released": makeup.added_vs_released(wide),
-        "director_new_vs_returning": directors.director_new_vs_returning(wide),
+        "director_new_vs_returning": directors.director_new_vs_returning(wide_t),
         "country_genre_share": geography.country_genre_share(wide),
         "franchise_sizes": sizes,
         "sequel_distribution": franchises.sequel_distribution(sizes),

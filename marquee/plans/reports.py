@@ -317,17 +317,17 @@ def run_franchise_base(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_additions_by_year_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Titles added per year and type, over wide rows listed in ``[lo, hi]``."""
-    return makeup.additions_by_year_type(_cat(spark, base_dir).wide)
+    return makeup.additions_by_year_type(_cat(spark, base_dir).weighted())
 
 
 def run_releases_by_year_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dated titles per original release year and type; ``[lo, hi]`` bounds the release year."""
-    return makeup.releases_by_year_type(_cat(spark, base_dir).wide)
+    return makeup.releases_by_year_type(_cat(spark, base_dir).weighted())
 
 
 def run_releases_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Titles per original release year after the type and genre filters, undated included."""
-    return makeup.releases_over_time(_cat(spark, base_dir).wide)
+    return makeup.releases_over_time(_cat(spark, base_dir).weighted())
 
 
 def run_catalog_listing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -337,55 +337,55 @@ def run_catalog_listing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_picked_rating_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Filtered catalogue rows per age rating."""
-    return makeup.picked_rating_counts(_cat(spark, base_dir).wide)
+    return makeup.picked_rating_counts(_cat(spark, base_dir).weighted(with_rating=True))
 
 
 def run_facet_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """The report filter choices: types, genre pieces, ratings and release years."""
-    return makeup.facet_values(_cat(spark, base_dir).wide)
+    return makeup.facet_values(_cat(spark, base_dir).weighted(with_rating=True))
 
 
 def run_year_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Default year ranges: year added over dated wide rows, release year over the fact."""
     c = _cat(spark, base_dir)
-    return makeup.year_bounds(c.wide, c.star.fact)
+    return makeup.year_bounds(c.weighted(), c.star.fact)
 
 
 def run_added_vs_released(spark: SparkSession, base_dir: str) -> DataFrame:
     """Titles added per year beside titles released per year, per type, in one timeline."""
-    return makeup.added_vs_released(_cat(spark, base_dir).wide)
+    return makeup.added_vs_released(_cat(spark, base_dir).weighted())
 
 
 def run_top_countries_per_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ``n`` countries with most movies and the ``n`` with most TV shows, ranked."""
-    return geography.top_countries_per_type(_cat(spark, base_dir).wide)
+    return geography.top_countries_per_type(_cat(spark, base_dir).weighted())
 
 
 def run_leading_countries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Movie and TV counts for the union of the top ``n`` movie and top ``n`` TV countries."""
-    return geography.leading_countries(_cat(spark, base_dir).wide)
+    return geography.leading_countries(_cat(spark, base_dir).weighted())
 
 
 def run_country_genre_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each leading country's share across the leading genres, zero-filled."""
-    return geography.country_genre_share(_cat(spark, base_dir).wide)
+    return geography.country_genre_share(_cat(spark, base_dir).weighted())
 
 
 def run_director_new_vs_returning(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each year's director credits split into debuting and returning directors."""
-    return directors.director_new_vs_returning(_cat(spark, base_dir).wide)
+    return directors.director_new_vs_returning(_cat(spark, base_dir).weighted(with_titles=True))
 
 
 def run_franchise_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listed movies grouped by franchise base: entries and sequels per franchise."""
-    return franchises.franchise_sizes(_cat(spark, base_dir).wide)
+    return franchises.franchise_sizes(_cat(spark, base_dir).weighted(with_titles=True))
 
 
 def run_sequel_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many franchises have each sequel count; the ``n`` commonest buckets."""
-    return franchises.sequel_distribution(franchises.franchise_sizes(_cat(spark, base_dir).wide))
+    return franchises.sequel_distribution(franchises.franchise_sizes(_cat(spark, base_dir).weighted(with_titles=True)))
 
 
 def run_first_season_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listed TV shows by season count, for the ``n`` smallest season counts."""
-    return franchises.first_season_counts(_cat(spark, base_dir).wide)
+    return franchises.first_season_counts(_cat(spark, base_dir).weighted())

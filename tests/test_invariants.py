@@ -58,3 +58,30 @@ def test_wide_view_keeps_every_fact_row(raw):
     cat = Catalog(raw)
     assert cat.wide.select("show_id").distinct().count() == cat.star.fact.select("show_id").distinct().count()
     assert cat.wide.count() >= cat.star.fact.count()
+
+
+WIDE_REPORTS = {
+    "additions_by_year_type": (makeup.additions_by_year_type, {}),
+    "releases_by_year_type": (makeup.releases_by_year_type, {}),
+    "releases_over_time": (makeup.releases_over_time, {}),
+    "picked_rating_counts": (makeup.picked_rating_counts, {"with_rating": True}),
+    "added_vs_released": (makeup.added_vs_released, {}),
+    "top_countries_per_type": (geography.top_countries_per_type, {}),
+    "leading_countries": (geography.leading_countries, {}),
+    "country_genre_share": (geography.country_genre_share, {}),
+    "director_new_vs_returning": (directors.director_new_vs_returning, {"with_titles": True}),
+    "franchise_sizes": (franchises.franchise_sizes, {"with_titles": True}),
+    "first_season_counts": (franchises.first_season_counts, {}),
+}
+
+
+@pytest.mark.parametrize("name", sorted(WIDE_REPORTS))
+def test_weighted_view_counts_like_the_wide_view(raw, name):
+    fn, options = WIDE_REPORTS[name]
+    cat = Catalog(raw)
+    assert collect(fn(cat.weighted(**options))) == collect(fn(cat.wide))
+
+
+def test_weights_sum_to_wide_rows(raw):
+    cat = Catalog(raw)
+    assert cat.weighted().agg(F.sum("w")).first()[0] == cat.wide.count()

@@ -112,6 +112,17 @@ def shared_work_root(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/marquee/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and return it as read back.
+
+    Cuts the lineage like a checkpoint, so that a lost executor repeats
+    nothing before it, and later reads still take only the columns they need.
+    """
+    root = shared_work_root(df.sparkSession, purpose)
+    df.write.parquet(f"{root}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{root}/rows")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` write under ``spark.checkpoint.dir``."""
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,9 +88,14 @@ def _telling_features(features: np.ndarray, text_of_word: np.ndarray, toxic: np.
     """Marks the features whose share of toxic documents is surely above the average (likelihood ratio test)."""
     held, bad = np.zeros(1 << _FEATURE_BITS), np.zeros(1 << _FEATURE_BITS)
     for column in features.T:
-        text, kind = np.divmod(np.unique(text_of_word << _FEATURE_BITS | column), 1 << _FEATURE_BITS)
+        seen = text_of_word.astype(np.int64)
+        seen <<= _FEATURE_BITS
+        seen |= column
+        seen.sort()
+        seen = seen[np.flatnonzero(np.diff(seen, prepend=-1))]
+        kind = seen & (1 << _FEATURE_BITS) - 1
         held += np.bincount(kind, minlength=len(held))
-        bad += np.bincount(kind, toxic[text], len(held))
+        bad += np.bincount(kind, toxic[seen >> _FEATURE_BITS], len(held))
     rate = toxic.mean()
     share = np.divide(bad, held, out=np.zeros_like(bad), where=held > 0)
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -107,11 +113,10 @@ def fit(features: np.ndarray, first_word: np.ndarray, text: np.ndarray, toxic: n
     n_texts, n_sentences = len(toxic), len(first_word)
     if not n_sentences or toxic.min() == toxic.max():
         return ToxicityModel(weights, 20.0 if n_texts and toxic.min() == 1 else -20.0)
-    sentence_of_word = np.repeat(np.arange(n_sentences), np.diff(np.concatenate((first_word, [len(features)]))))
-    telling = _telling_features(features, text[sentence_of_word], toxic)
-    word, _ = np.nonzero(telling[features])
-    kinds, entry = np.unique(features[telling[features]], return_inverse=True)
-    sentence = sentence_of_word[word]
+    sentence_of_word = np.repeat(np.arange(n_sentences, dtype=np.int32), np.diff(np.concatenate((first_word, [len(features)]))))
+    telling = _telling_features(features, text[sentence_of_word], toxic)[features]
+    kinds, entry = np.unique(features[telling], return_inverse=True)
+    sentence = sentence_of_word[np.nonzero(telling)[0]]
 
     theta = np.zeros(len(kinds) + 1)  # the last is the bias
     theta[-1] = np.log(toxic.mean() * n_texts / n_sentences / 10)
@@ -164,11 +169,21 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = TRAINING
         .select("toxic", "found.words", "found.sentences")
         .toArrow()
     )
-    sizes = [np.frombuffer(x, np.int32) for x in rows["sentences"].to_pylist()]
-    words = np.frombuffer(b"".join(rows["words"].to_pylist()), np.int32).reshape(-1, _FEATURES)
-    size = np.concatenate([np.zeros(0, np.int32), *sizes])
-    text = np.repeat(np.arange(len(sizes)), [len(s) for s in sizes])
-    return fit(words, np.cumsum(size) - size, text, rows["toxic"].to_numpy().astype(np.int64))
+    toxic = rows["toxic"].to_numpy().astype(np.int64)
+    held = pc.divide(pc.binary_length(rows["sentences"]), 4).to_numpy()
+    size, words = _contents(rows["sentences"]), _contents(rows["words"]).reshape(-1, _FEATURES)
+    del rows
+    return fit(words, np.cumsum(size) - size, np.repeat(np.arange(len(toxic), dtype=np.int32), held), toxic)
+
+
+def _contents(column: pa.ChunkedArray) -> np.ndarray:
+    """The integers in all binary values of a column, end to end."""
+    parts = [np.zeros(0, np.int32)]
+    for chunk in column.chunks:
+        _, where, data = chunk.buffers()
+        bounds = np.frombuffer(where, np.int32)[[chunk.offset, chunk.offset + len(chunk)]]
+        parts.append(np.frombuffer(data or b"", np.uint8)[slice(*bounds)].view(np.int32))
+    return np.concatenate(parts)
 
 
 def score(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -36,17 +36,12 @@ def new_index(spark: SparkSession) -> str:
     return open_index(spark, path.rpartition("/")[2].replace("-", "_"), f"{path}/index")
 
 
-def find_copies(documents: DataFrame, index: str) -> DataFrame:
-    """One row for each document: doc_id, digest, keep_id, group_size and kept; adds new texts to ``index``.
+def _verdicts(found: DataFrame, index: str) -> DataFrame:
+    """One row for each digest of a batch: who stays, how many rows share it, and whether it is new to ``index``.
 
-    Documents with the same text form a group of ``group_size`` rows.  Its
-    largest doc_id stays, unless the index has the text from an earlier batch,
-    whose document then stays.  Adding a batch again changes nothing.  Rows
-    that share text and doc_id get the same verdict.  NULL ids stay only in
-    groups without any other.
+    New digests are added to the index.
     """
-    spark = documents.sparkSession
-    found = stage(documents.select("doc_id", text_digest().alias("digest")), "digests-of-batch")
+    spark = found.sparkSession
     groups = found.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     indexed = spark.table(index).select("digest", F.col("doc_id").alias("first_id")).hint("merge")
     fresh = groups.join(indexed, "digest", "left_anti").withColumn("fresh", F.lit(True))
@@ -55,21 +50,31 @@ def find_copies(documents: DataFrame, index: str) -> DataFrame:
     added = verdicts.filter("fresh").select("digest", F.col("keep_id").alias("doc_id"))
     buckets = int(spark.sql(f"DESCRIBE EXTENDED {index}").filter("col_name = 'Num Buckets'").first()["data_type"])
     added.repartition(buckets, "digest").write.insertInto(index)
-    return found.join(verdicts.drop("fresh"), "digest").select(
+    return verdicts
+
+
+def find_copies(documents: DataFrame, index: str) -> DataFrame:
+    """One row for each document: doc_id, digest, keep_id, group_size and kept; adds new texts to ``index``.
+
+    Documents with the same text form a group of ``group_size`` rows.  Its
+    largest doc_id stays, unless the index has the text from an earlier batch,
+    whose document then stays.  Adding a batch again changes nothing.  Rows
+    that share text and doc_id get the same verdict.  NULL ids stay only in
+    groups without any other.
+    """
+    found = stage(documents.select("doc_id", text_digest().alias("digest")), "digests-of-batch")
+    return found.join(_verdicts(found, index).drop("fresh"), "digest").select(
         "doc_id", "digest", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     )
 
 
 def drop_copies(documents: DataFrame, index: str) -> DataFrame:
-    """``documents`` with one row for each text, and none for texts that ``index`` had before."""
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_digest().alias("digest"))
-    verdicts = find_copies(documents, index)
-    places = verdicts.groupBy("doc_id", "digest").agg(F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
-    places = stage(places.filter("not kept or rows > 1"), "copies")
+    """``documents`` with one row for each text, and none for texts that ``index`` had before.
 
-    def at(where: str, how: str) -> DataFrame:
-        some = places.filter(where)
-        return rows.join(some, rows["id"].eqNullSafe(some["doc_id"]) & (rows["digest"] == some["digest"]), how)
-
-    repeated = at("kept", "left_semi").dropDuplicates(["id", "digest"])
-    return at("true", "left_anti").unionByName(repeated).select("row.*")
+    Rows meet their verdict by digest and id together, so copies spread over all
+    tasks, and each text is moved once.
+    """
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_digest().alias("digest"))
+    stays = _verdicts(documents.select("doc_id", text_digest().alias("digest")), index).filter("fresh")
+    kept = rows.join(stays, (rows["digest"] == stays["digest"]) & rows["id"].eqNullSafe(stays["keep_id"]), "left_semi")
+    return kept.dropDuplicates(["digest", "id"]).select("row.*")

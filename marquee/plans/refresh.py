@@ -8,6 +8,7 @@ previous tables readable, and a rerun replaces rather than appends.
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 from datetime import datetime, timezone
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.operators import quality
+from marquee.operators import clean, quality
 from marquee.operators.star import build_star
 from marquee.plans import directors, franchises, freshness, geography, genres, makeup
 from marquee.plans.catalog import Catalog
@@ -24,6 +25,8 @@ from marquee.schema import STAR_TABLES
 from marquee.sources import landing as landing_src
 from marquee.sources.tables import read_table, table_exists, write_table, write_tables
 
+LOG = logging.getLogger(__name__)
+
 STEPS = ["load", "models", "tests"]
 
 STEP_LOG_SCHEMA = T.StructType(
@@ -51,6 +54,7 @@ def load_raw(landing: DataFrame | str, root: str, fail_when_empty: bool = True)
     path of a landing folder, which is read with Spark's multi-line CSV reader.
     Headers are checked before any column is bound by position, and the
     rejected files are written to ``root/rejected_files`` with their reason.
+    A load without any row fails and leaves the previous raw table in place.
     """
     if isinstance(landing, str):
         spark = SparkSession.active()
@@ -59,11 +63,33 @@ def load_raw(landing: DataFrame | str, root: str, fail_when_empty: bool = True)
         spark = landing.sparkSession
         rows, rejected = landing_src.load_landing_csv(landing)
     write_table(rejected, root, "rejected_files")
-    write_table(rows, root, "raw")
-    n = read_table(spark, root, "raw").count()
-    if fail_when_empty and n == 0:
+    if fail_when_empty and rows.isEmpty():
         raise LoadFailure("no row was loaded from the landing files")
-    return n, read_table(spark, root, "rejected_files")
+    write_table(rows, root, "raw")
+    return read_table(spark, root, "raw").count(), read_table(spark, root, "rejected_files")
+
+
+def write_staging(raw: DataFrame, root: str, quarantine: bool = False) -> DataFrame:
+    """Write the cleaned staging table ``root/staging`` and return it.
+
+    A listing date that cannot be read stops the job, and the previous table
+    stays; with ``quarantine``, such rows go to ``root/staging_quarantine`` as
+    they are, and the others are staged.  Fails when no row is left.  NULLs,
+    filled-in defaults and a preview are logged as warnings.
+    """
+    spark = raw.sparkSession
+    if quarantine:
+        write_table(raw.filter(clean.has_bad_date()), root, "staging_quarantine")
+        raw = raw.filter(~clean.has_bad_date())
+    if raw.isEmpty():
+        raise LoadFailure("no row is left for the staging table")
+    write_table(clean.clean_staging(raw, strict=True), root, "staging")
+    staging = read_table(spark, root, "staging")
+    LOG.warning("NULLs in staging: %s", quality.null_profile(staging).first().asDict())
+    LOG.warning("defaults in staging: %s", quality.fill_profile(staging).first().asDict())
+    for row in clean.preview_staging(staging).collect():
+        LOG.info("staged: %s", row.asDict())
+    return staging
 
 
 def write_star(raw: DataFrame, root: str) -> dict[str, int]:
@@ -100,7 +126,7 @@ def _log(spark: SparkSession, root: str, entries: list[dict]) -> None:
 def catalog_refresh(landing: DataFrame | str, root: str, steps=STEPS, raise_on_failure: bool = False) -> DataFrame:
     """Landing CSV to raw, the six models, then the nine data tests, in order.
 
-    Stops at the first failed step.  Each step is logged to ``root/step_log``
+    Stops at the first failed step.  Each step is logged to ``root/step_log`` as it ends,
     with start, end, duration and status.  Returns one row per step that ran:
     step, status and rows (rows written; for tests, the number of failures).
     """
@@ -121,17 +147,17 @@ def catalog_refresh(landing: DataFrame | str, root: str, steps=STEPS, raise_on_f
                 if rows:
                     status, message = "failed", f"{rows} data test(s) failed"
         except Exception as exc:
-            status, message = "failed", f"{type(exc).__name__}: {exc}"[:2000]
+            status, message = "failed", f"{type(exc).__name__}: {exc}"
         ended = datetime.now(timezone.utc)
         entry = dict(
             run_id=run_id, step=step, status=status, rows=int(rows), started_at=started,
             ended_at=ended, duration_s=time.perf_counter() - t0, message=message,
         )
         entries.append(entry)
+        _log(spark, root, [entry])
         summary.append((step, status, int(rows)))
         if status == "failed":
             break
-    _log(spark, root, entries)
     if raise_on_failure and summary and summary[-1][1] == "failed":
         raise RuntimeError(f"catalog refresh failed at step {summary[-1][0]}: {entries[-1]['message']}")
     return spark.createDataFrame(summary, "step string, status string, rows bigint")

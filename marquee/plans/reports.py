@@ -14,42 +14,51 @@ from marquee.operators import clean, quality
 from marquee.operators.star import publish_wide_view
 from marquee.plans import directors, franchises, freshness, geography, genres, makeup
 from marquee.plans.catalog import Catalog
+from marquee.plans.refresh import write_staging
+from marquee.sources.tables import read_table, shared_work_root, write_table
 
 
 def _cat(spark: SparkSession, base_dir: str) -> Catalog:
     return Catalog.from_dir(spark, base_dir)
 
 
+def _written(spark: SparkSession, model: DataFrame, name: str) -> DataFrame:
+    """Write a model as a table of its own and return it as read back."""
+    root = shared_work_root(spark, "models")
+    write_table(model, root, name)
+    return read_table(spark, root, name)
+
+
 # Star models and the wide view.
 
 def run_fact_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """The title fact: key, type, duration, release year and parsed listing date, one row per raw row."""
-    return _cat(spark, base_dir).star.fact
+    return _written(spark, _cat(spark, base_dir).star.fact, "fact_titles")
 
 
 def run_dim_title(spark: SparkSession, base_dir: str) -> DataFrame:
     """The title dimension: trimmed title and description, director or Unknown, blank titles dropped."""
-    return _cat(spark, base_dir).star.titles
+    return _written(spark, _cat(spark, base_dir).star.titles, "dim_title")
 
 
 def run_dim_rating(spark: SparkSession, base_dir: str) -> DataFrame:
     """The age-rating dimension: one trimmed rating per raw row, Unknown when blank."""
-    return _cat(spark, base_dir).star.ratings
+    return _written(spark, _cat(spark, base_dir).star.ratings, "dim_rating")
 
 
 def run_bridge_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """The title-country bridge: one row per country token, International for a blank field."""
-    return _cat(spark, base_dir).star.countries
+    return _written(spark, _cat(spark, base_dir).star.countries, "bridge_country")
 
 
 def run_bridge_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     """The title-genre bridge: one row per genre token, empty tokens kept."""
-    return _cat(spark, base_dir).star.genres
+    return _written(spark, _cat(spark, base_dir).star.genres, "bridge_genre")
 
 
 def run_bridge_cast(spark: SparkSession, base_dir: str) -> DataFrame:
     """The title-cast bridge: one row per credited cast name."""
-    return _cat(spark, base_dir).star.credits
+    return _written(spark, _cat(spark, base_dir).star.credits, "bridge_cast")
 
 
 def run_publish_wide_view(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,7 +75,12 @@ def run_explode_title_lists(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_clean_staging(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned staging copy of raw; stops on a non-blank listing date that does not parse."""
-    return clean.clean_staging(_cat(spark, base_dir).raw, strict=True)
+    return write_staging(_cat(spark, base_dir).raw, shared_work_root(spark, "staging"))
+
+
+def run_stage_with_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cleaned staging table without rows whose listing date cannot be read; those go to a quarantine table."""
+    return write_staging(_cat(spark, base_dir).raw, shared_work_root(spark, "staging"), quarantine=True)
 
 
 def run_preview_staging(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ from marquee.sources.tables import ensure_checkpoint_dir
 FIELD_PATTERN = r'"(?:[^"]++|"")*+"|[^,"\r\n]*+'
 # One record: fields separated by commas, ended by LF, CR LF or the end of the text.
 RECORD_PATTERN = r"(?:" + FIELD_PATTERN + r")(?:,(?:" + FIELD_PATTERN + r"))*+(?:\r?\n|$)"
+# What is left when a record breaks off inside quotes: one cut record up to the end of the file.
+CUT_RECORD_PATTERN = r"[\s\S]++"
 # A field at the start of a record or right after a comma.
 FIELD_IN_RECORD_PATTERN = r"(?<=^|,)(?:" + FIELD_PATTERN + r")"
 
@@ -35,6 +37,7 @@ BOM = "\ufeff"
 REJECT_REASONS = [
     "not_csv_path",
     "empty_file",
+    "invalid_utf8",
     "unterminated_quote",
     "bad_header",
     "bad_field_count",
@@ -59,7 +62,8 @@ def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*") -> Da
 
 
 def _text(content: Column) -> Column:
-    text = F.decode(content, "UTF-8")
+    """The file's text; bytes that are no UTF-8 become replacement characters, so one bad file cannot stop a run."""
+    text = F.make_valid_utf8(content.cast("string"))
     return F.regexp_replace(text, "^" + BOM, "")
 
 
@@ -92,14 +96,14 @@ def spread_files(landing: DataFrame) -> DataFrame:
 def parse_files(landing: DataFrame) -> DataFrame:
     """Per file: text, records (each an array of field values) and parse checks.
 
-    Columns added: ``records`` (array of arrays, header first), ``parsed_to_end``
-    (every character belongs to a record, so no quote is left open),
-    ``header`` (field values of the first record).
+    Columns added: ``records`` (array of arrays, header first; a record cut off
+    inside quotes counts once), ``parsed_to_end`` (no quote is left open),
+    ``valid_utf8`` and ``header`` (field values of the first record).
     """
     landing = spread_files(landing)
     text = _text(F.col("content"))
-    matches = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
-    covered = F.aggregate(matches, F.lit(0).cast("bigint"), lambda acc, m: acc + F.length(m))
+    matches = F.regexp_extract_all(text, F.lit(f"{RECORD_PATTERN}|{CUT_RECORD_PATTERN}"), 0)
+    last = F.try_element_at(F.filter(matches, lambda m: m != ""), F.lit(-1))
     lines = F.filter(
         F.transform(matches, lambda m: F.regexp_replace(m, r"\r?\n\z", "")), lambda r: r != F.lit("")
     )
@@ -107,9 +111,8 @@ def parse_files(landing: DataFrame) -> DataFrame:
         "path",
         "modified_at",
         "length",
-        F.coalesce(text, F.lit("")).alias("_text"),
-        matches.alias("_matches"),
-        covered.alias("_covered"),
+        F.coalesce(F.is_valid_utf8(F.col("content").cast("string")), F.lit(True)).alias("valid_utf8"),
+        F.coalesce(last.rlike(rf"\A(?:{RECORD_PATTERN})\z"), F.lit(True)).alias("parsed_to_end"),
         F.transform(lines, lambda r: _fields(r)).alias("records"),
     )
     return parsed.select(
@@ -117,7 +120,8 @@ def parse_files(landing: DataFrame) -> DataFrame:
         "modified_at",
         "length",
         "records",
-        (F.coalesce(F.col("_covered"), F.lit(0)) == F.length("_text")).alias("parsed_to_end"),
+        "valid_utf8",
+        "parsed_to_end",
         F.try_element_at("records", F.lit(1)).alias("header"),
     )
 
@@ -131,7 +135,7 @@ def audit_landing_files(landing: DataFrame) -> DataFrame:
         F.col("length").alias("bytes"),
         F.col("modified_at").alias("modified"),
         F.greatest(n_records - 1, F.lit(0)).cast("bigint").alias("n_rows"),
-        ((F.col("length") > 0) & F.col("parsed_to_end")).alias("ok"),
+        ((F.col("length") > 0) & F.col("valid_utf8") & F.col("parsed_to_end")).alias("ok"),
     )
 
 
@@ -163,8 +167,8 @@ def gate_landing_files(landing: DataFrame, expected=RAW_COLUMNS) -> None:
     """
     audit = audit_landing_files(landing).filter(F.col("file").endswith(".csv") & ~F.col("ok"))
     headers = check_landing_headers(landing, expected).filter(F.col("path").endswith(".csv") & ~F.col("present"))
-    bad_files = [r.file for r in audit.select("file").limit(100).collect()]
-    missing = [(r.path, r.column_name) for r in headers.limit(100).collect()]
+    bad_files = [r.file for r in audit.select("file").collect()]
+    missing = [(r.path, r.column_name) for r in headers.collect()]
     if bad_files or missing:
         raise LandingCheckFailure(f"unreadable .csv files: {bad_files}; missing header names: {missing}")
 
@@ -183,6 +187,7 @@ def classify_files(landing: DataFrame, expected=RAW_COLUMNS) -> DataFrame:
     checks = [
         ("not_csv_path", ~F.col("path").endswith(".csv")),
         ("empty_file", F.coalesce(F.col("length"), F.lit(0)) <= 0),
+        ("invalid_utf8", ~F.col("valid_utf8")),
         ("unterminated_quote", ~F.col("parsed_to_end")),
         ("bad_header", ~F.coalesce(F.col("header") == expected_header, F.lit(False))),
         ("bad_field_count", ~F.forall(body, lambda r: F.size(r) == width)),
@@ -232,7 +237,7 @@ def load_landing_folder(spark: SparkSession, folder: str, expected=RAW_COLUMNS)
     The same acceptance rules as ``load_landing_csv``, for folders whose files
     are too large to hold as one row each: file sizes come from a
     ``binaryFile`` listing (content not read), each header from the first line
-    of the file's first block, and records stream through the CSV reader, which
+    of the file, open quotes from the number of quote characters, and records stream through the CSV reader, which
     marks records of the wrong width as corrupt.  Records are checkpointed once
     so the acceptance checks and the loaded rows share one parse; the decision
     per file is applied with a semi-join, so no file list passes through the
@@ -244,21 +249,27 @@ def load_landing_folder(spark: SparkSession, folder: str, expected=RAW_COLUMNS)
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select("path", "length")
+        .select(F.col("_metadata.file_path").alias("path"), "length")
     )
     lines = (
         spark.read.option("recursiveFileLookup", "true")
         .text(folder)
         .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"))
-        .filter(F.col("block") == 0)
         .withColumn("_order", F.monotonically_increasing_id())
     )
-    headers = lines.groupBy("path").agg(F.min_by("value", "_order").alias("header_line"))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    headers = lines.groupBy("path").agg(
+        F.min_by("value", F.struct("block", "_order")).alias("header_line"),
+        F.bool_and(F.is_valid_utf8("value")).alias("valid_utf8"),
+        (F.sum(quotes) % 2 == 0).alias("quotes_closed"),
+    )
     files = listing.join(headers, "path", "left").withColumn("header", _header_fields(F.col("header_line")))
     expected_header = F.array(*[F.lit(c) for c in expected])
     pre_checks = [
         ("not_csv_path", ~F.col("path").endswith(".csv")),
         ("empty_file", F.coalesce(F.col("length"), F.lit(0)) <= 0),
+        ("invalid_utf8", ~F.col("valid_utf8")),
+        ("unterminated_quote", ~F.col("quotes_closed")),
         ("bad_header", ~F.coalesce(F.col("header") == expected_header, F.lit(False))),
     ]
     reason = None

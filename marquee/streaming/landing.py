@@ -103,7 +103,7 @@ def start_landing_ingest(landing: DataFrame, root: str, checkpoint: str, availab
                 "reason",
                 F.current_timestamp().alias("committed_at"),
             )
-            log.coalesce(1).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/ingest_log/{tag}")
+            log.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/ingest_log/{tag}")
         finally:
             classified.unpersist()
 

@@ -161,3 +161,22 @@ def test_folder_loader_matches_row_parser(spark, work_root):
 
     assert reasons(rej_a) == reasons(rej_b)
     assert reasons(rej_a)["short.csv"] == "bad_field_count"
+
+
+def test_bad_bytes_reject_only_their_file(spark, tmp_path):
+    # Deliberately corrupted: a letter cut in half, and a record cut inside quotes.
+    half = _good_file() + "s9,Movie,Caf\u00e9".encode()[:-1]
+    cut = (HEADER + "\n" + _record(GOOD_ROWS[0]) + 's9,Movie,"cut, here\nand on\nand on').encode()
+    files = [("landing/ok.csv", _good_file()), ("landing/half.csv", half), ("landing/cut.csv", cut)]
+    rows, rejected = landing.load_landing_csv(_files(spark, files))
+    want = {"half.csv": "invalid_utf8", "cut.csv": "unterminated_quote"}
+    assert {r.path.split("/")[-1]: r.reason for r in rejected.collect()} == want
+    assert rows.count() == len(GOOD_ROWS)
+    audit = {r.file: (r.n_rows, r.ok) for r in landing.audit_landing_files(_files(spark, files)).collect()}
+    assert audit["landing/cut.csv"] == (2, False) and audit["landing/half.csv"][1] is False
+
+    for path, content in files:
+        (tmp_path / f"with space {path.split('/')[-1]}").write_bytes(content)
+    rows, rejected = landing.load_landing_folder(spark, str(tmp_path))
+    assert {r.path.split("%20")[-1]: r.reason for r in rejected.collect()} == want
+    assert rows.count() == len(GOOD_ROWS)

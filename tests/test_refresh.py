@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import quality
 from marquee.plans import refresh
+from marquee.schema import RAW_COLUMNS
 from marquee.sources.tables import read_input, read_table
 from tests.helpers import collect, raw_rows
 
@@ -87,3 +88,26 @@ def test_refresh_from_a_landing_folder(spark, data_dir, work_root):
         read_input(spark, f"{data_dir}/sf0.001", "landing_files"), f"{work_root}/b").collect()}
     assert from_folder == from_table
     assert collect(read_table(spark, f"{work_root}/a", "raw")) == collect(read_table(spark, f"{work_root}/b", "raw"))
+
+
+def test_failed_load_keeps_the_previous_raw_table(spark, work_root):
+    header = ",".join(RAW_COLUMNS)
+    kind = "path string, modified_at timestamp, length long, content binary"
+    good = f"{header}\ns1,Movie,T,,,,,2020,,,,\n".encode()
+    refresh.load_raw(spark.createDataFrame([("a.csv", None, len(good), good)], kind), work_root)
+    with pytest.raises(refresh.LoadFailure):
+        refresh.load_raw(spark.createDataFrame([("b.csv", None, 0, b"")], kind), work_root)
+    assert read_table(spark, work_root, "raw").count() == 1
+
+
+def test_staging_sets_unreadable_dates_aside(spark, work_root):
+    rows = raw_rows(spark, [
+        dict(show_id="a", date_added="2025-01-28"), dict(show_id="b", date_added=" ", release_year=3_000_000_000),
+        dict(show_id="c", date_added=None, release_year=2001), dict(show_id="d", date_added="Sep 5, 2020"),
+    ])
+    staged = {r.show_id: str(r.date_added) for r in refresh.write_staging(rows, work_root, quarantine=True).collect()}
+    assert staged == {"b": "None", "c": "2001-01-01", "d": "2020-09-05"}
+    assert [r.show_id for r in read_table(spark, work_root, "staging_quarantine").collect()] == ["a"]
+    with pytest.raises(Exception, match="unparseable date_added"):
+        refresh.write_staging(rows, work_root)
+    assert read_table(spark, work_root, "staging").count() == 3

@@ -12,9 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest column axis a zero-filled grid may enumerate (axes are years, bands or top-N sets).
-MAX_GRID_AXIS = 10_000
-
 
 def top_n(counts: DataFrame, key: str, value: str, n: int) -> DataFrame:
     """The ``n`` rows with the largest ``value``; ties break by ``key`` ascending."""
@@ -33,8 +30,7 @@ def top_n_per_group(
 
 def share(counts: DataFrame, value: str, by: Sequence[str] = (), alias: str = "pct") -> DataFrame:
     """Add ``100 * value / total`` where the total is over ``by`` groups (or all rows)."""
-    w = Window.partitionBy(*by) if by else Window.partitionBy()
-    total = F.sum(value).over(w)
+    total = F.sum(value).over(Window.partitionBy(*by)) if by else counts.agg(F.sum(value)).scalar()
     return counts.withColumn(alias, F.try_divide(F.col(value) * F.lit(100.0), total))
 
 
@@ -48,7 +44,7 @@ def zero_fill(
 ) -> DataFrame:
     """Every row key paired with every column key; cells without counts are 0.
 
-    The column axis (a top-N set, years or bands, so short and bounded) is
+    The column axis (a top-N set, years, bands or counts) is
     gathered into one sorted array by a scalar subquery.  The cells of each
     row key are folded into one map, and every axis value is looked up in it,
     so the grid needs one aggregation by row key and neither a join back to
@@ -56,11 +52,7 @@ def zero_fill(
     ``cells``, narrowed to ``row_keys`` when given.
     """
     source = cells if col_keys is None else col_keys
-    values = F.array_sort(F.collect_set(col))
-    checked = F.when(F.size(values) <= MAX_GRID_AXIS, values).otherwise(
-        F.raise_error(F.lit(f"grid axis {col} has more than {MAX_GRID_AXIS} values"))
-    )
-    axis = source.agg(checked.alias("axis")).scalar()
+    axis = source.agg(F.array_sort(F.collect_set(col)).alias("axis")).scalar()
     rows = cells
     if row_keys is not None and row_keys is not cells:
         rows = rows.join(row_keys.select(row), row, "left_semi")

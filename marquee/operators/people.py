@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import year_of
 from marquee.functions.text import is_blank, split_trimmed
+from marquee.operators.components import connected_components
 from marquee.operators.grids import top_n
-from marquee.sources.tables import ensure_checkpoint_dir
 
 
 def director_credits(raw: DataFrame) -> DataFrame:
@@ -71,61 +71,22 @@ def top_cast(credits: DataFrame, k: int = 20, support: float = 0.001) -> DataFra
     return top_n(counts, "cast_name", "credits", k)
 
 
-def cast_components(credits: DataFrame, max_rounds: int = 100, stats: dict | None = None) -> DataFrame:
+def cast_components(credits: DataFrame, stats: dict | None = None) -> DataFrame:
     """Connected communities of cast members linked by a shared show_id.
 
-    Works on the bipartite graph of (title, name) edges, so no pairs of names
-    are ever generated.  Names and titles first get unique numeric ids (fixed
-    by a checkpoint), so the rounds compare and hash longs.  Each round, a
-    title takes the smallest label of its names and a name the smallest label
-    of its titles; then every name jumps to the label of its label, which
-    halves the remaining distance, so the rounds grow with the logarithm of
-    the graph's diameter.  Each component is finally named by its smallest
-    name in code-point order.  Names seen only without a show_id are
-    components of their own.  Each round is checkpointed to cut the lineage.
+    Every title links its names to the smallest of them, so no pairs of names
+    are ever generated, and ``connected_components`` does the rest.  A component
+    is named by its smallest name in code-point order.  Names seen only
+    without a show_id are components of their own.
     """
-    ensure_checkpoint_dir(credits.sparkSession)
-    names = credits.select("cast_name").distinct().withColumn("id", F.monotonically_increasing_id()).checkpoint()
-    shows = (
-        credits.filter(F.col("show_id").isNotNull())
-        .select("show_id")
+    named = credits.filter(F.col("show_id").isNotNull()).select("show_id", "cast_name").distinct()
+    first = named.groupBy("show_id").agg(F.min("cast_name").alias("first_name"))
+    found = connected_components(named.join(first, "show_id").select("cast_name", "first_name"), stats)
+    members = (
+        credits.select("cast_name")
         .distinct()
-        .withColumn("sid", F.monotonically_increasing_id())
-        .checkpoint()
+        .join(found.withColumnRenamed("node", "cast_name"), "cast_name", "left")
+        .select("cast_name", F.coalesce("component", "cast_name").alias("component"))
     )
-    edges = (
-        credits.filter(F.col("show_id").isNotNull())
-        .select("show_id", "cast_name")
-        .distinct()
-        .join(shows, "show_id")
-        .join(names, "cast_name")
-        .select("sid", "id")
-        .checkpoint()
-    )
-    labels = names.select("id", F.col("id").alias("label"))
-    rounds = 0
-    for rounds in range(1, max_rounds + 1):
-        show_label = edges.join(labels, "id").groupBy("sid").agg(F.min("label").alias("show_label"))
-        proposed = edges.join(show_label, "sid").groupBy("id").agg(F.min("show_label").alias("proposed"))
-        stepped = labels.join(proposed, "id", "left").select(
-            "id", F.col("label").alias("old"), F.least("label", F.coalesce("proposed", "label")).alias("label")
-        )
-        pointers = stepped.select(F.col("id").alias("label"), F.col("label").alias("jump"))
-        updated = (
-            stepped.join(pointers, "label", "left")
-            .select("id", "old", F.least("label", F.coalesce("jump", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    if stats is not None:
-        stats["rounds"] = rounds
-    members = labels.join(names, "id")
-    groups = members.groupBy("label").agg(
-        F.min("cast_name").alias("component"), F.count(F.lit(1)).alias("component_size")
-    )
-    return members.join(groups, "label").select("cast_name", "component", "component_size")
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return members.join(sizes, "component").select("cast_name", "component", "component_size")

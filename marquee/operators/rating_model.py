@@ -49,8 +49,8 @@ def rating_pipeline(num_hash_features: int = 1 << 14, smoothing: float = 1.0) ->
     stages = [
         StringIndexer(inputCol="type_text", outputCol="type_index", handleInvalid="keep"),
         OneHotEncoder(inputCols=["type_index"], outputCols=["type_vec"], handleInvalid="keep"),
-        CountVectorizer(inputCol="genre_tokens", outputCol="genre_vec", minDF=1.0),
-        RegexTokenizer(inputCol="description_text", outputCol="words", pattern=r"\W+", minTokenLength=2),
+        CountVectorizer(inputCol="genre_tokens", outputCol="genre_vec", minDF=1.0, vocabSize=2**31 - 1),
+        RegexTokenizer(inputCol="description_text", outputCol="words", pattern=r"(?U)\W+", minTokenLength=1),
         HashingTF(inputCol="words", outputCol="desc_vec", numFeatures=num_hash_features),
         VectorAssembler(inputCols=["type_vec", "genre_vec", "desc_vec"], outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),

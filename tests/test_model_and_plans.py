@@ -6,19 +6,21 @@ from pyspark.sql import functions as F
 from marquee.operators import rating_model
 from marquee.plans import reports
 from marquee.sources.tables import read_input
-
-
-def test_rating_model_beats_majority_on_held_out_titles(spark, data_dir):
-    features = rating_model.rating_features(read_input(spark, f"{data_dir}/sf0.01", "raw_titles"))
-    labelled = features.filter(F.col("rating").isNotNull())
-    train, test = labelled.randomSplit([0.8, 0.2], seed=7)
-    model = rating_model.fit_rating_model(train)
-    scored = model.predict(test)
-    n = scored.count()
-    accuracy = scored.filter(F.col("predicted_rating") == F.col("rating")).count() / n
-    majority = train.groupBy("rating").count().orderBy(F.desc("count")).first().rating
-    baseline = test.filter(F.col("rating") == majority).count() / n
-    assert accuracy >= baseline - 0.02
+from tests.helpers import raw_rows
+
+
+def test_rating_model_learns_what_decides_the_rating(spark):
+    # Made-up titles: an accented genre and a one-letter word decide the rating.
+    rows = []
+    for k in range(400):
+        child = k % 3 == 0
+        mark = "x" if k % 2 else "y"
+        rating = "TV-Y" if child else "R" if mark == "x" else "PG"
+        rows.append(dict(show_id=f"s{k}", type="Movie", listed_in="Él" if child else "Drama", description=f"{mark} {mark} story", rating=rating))
+    features = rating_model.rating_features(raw_rows(spark, rows))
+    number = F.substring("show_id", 2, 9).cast("int")
+    scored = rating_model.fit_rating_model(features.filter(number < 300)).predict(features.filter(number >= 300))
+    assert scored.filter(F.col("predicted_rating") == F.col("rating")).count() >= 95
 
 
 def test_rating_imputation_fills_every_blank(spark, data_dir):

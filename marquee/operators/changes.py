@@ -54,11 +54,10 @@ def merge_updates_into_raw(raw: DataFrame, updates: DataFrame) -> DataFrame:
     upsert replaces them with one row of its values; a winning delete removes
     them; changed titles absent from the base are added.
     """
-    base = raw.select(*RAW_COLUMNS).filter(F.col("show_id").isNotNull()).distinct()
+    base = raw.select(*RAW_COLUMNS).filter(F.col("show_id").isNotNull())
     winners = winning_changes(updates)
-    kept = base.join(winners.select("show_id"), "show_id", "left_anti").withColumn(
-        "last_change_id", F.lit(None).cast("bigint")
-    )
+    unchanged = base.join(winners.select("show_id"), "show_id", "left_anti").distinct()
+    kept = unchanged.withColumn("last_change_id", F.lit(None).cast("bigint"))
     upserts = winners.filter(F.col("op") == UPSERT).select(*RAW_COLUMNS, "last_change_id")
     return kept.select(*RAW_COLUMNS, "last_change_id").unionByName(upserts)
 

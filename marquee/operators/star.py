@@ -154,32 +154,24 @@ def wide_view(star: StarSchema) -> DataFrame:
 
 
 def weighted_wide(star: StarSchema, with_titles: bool = False, with_rating: bool = False) -> DataFrame:
-    """The wide view at fact grain, with weight ``w`` = the rows it stands for.
+    """The wide view with a weight ``w``: the number of its rows that a row here stands for.
 
     A fact row joins every title row and every rating row of its show_id, so
     a show_id repeated on many rows multiplies.  Reports that only count can
     instead carry that product as a weight: title and rating rows are counted
-    per show_id first (one row per key), and only the dimensions a report
-    reads are joined row to row.  A key holding a large share of all rows
-    then costs linear, not quadratic, work.  Summing ``w`` gives exactly the
-    counts of the wide view.
+    first, per show_id and the values that a report reads.  A key that is
+    repeated very often, mostly with the same values, then costs linear, not
+    quadratic, work.  Summing ``w`` gives exactly the counts of the wide view.
     """
     wide = star.fact.select(
         "show_id", F.col("type").alias("show_type"), "release_year", "date_added", "duration"
     )
-    weight = F.lit(1).cast("bigint")
-    if with_titles:
-        wide = wide.join(star.titles.select("show_id", "title", "director"), "show_id", "left")
-    else:
-        per_key = star.titles.groupBy("show_id").agg(F.count(F.lit(1)).alias("_tn"))
-        wide = wide.join(per_key, "show_id", "left")
-        weight = weight * F.coalesce(F.col("_tn"), F.lit(1))
-    if with_rating:
-        wide = wide.join(star.ratings.select("show_id", "rating"), "show_id", "left")
-    else:
-        per_key = star.ratings.groupBy("show_id").agg(F.count(F.lit(1)).alias("_rn"))
-        wide = wide.join(per_key, "show_id", "left")
-        weight = weight * F.coalesce(F.col("_rn"), F.lit(1))
+    title_values = ["title", "director"] if with_titles else []
+    rating_values = ["rating"] if with_rating else []
+    titles = star.titles.groupBy("show_id", *title_values).agg(F.count(F.lit(1)).alias("_tn"))
+    ratings = star.ratings.groupBy("show_id", *rating_values).agg(F.count(F.lit(1)).alias("_rn"))
+    wide = wide.join(titles, "show_id", "left").join(ratings, "show_id", "left")
+    weight = F.coalesce("_tn", F.lit(1)) * F.coalesce("_rn", F.lit(1))
     wide = (
         wide.join(collapse_bridge(star.countries, "country", "countries"), "show_id", "left")
         .join(collapse_bridge(star.genres, "genre", "genres"), "show_id", "left")

@@ -70,9 +70,9 @@ def season_summary(tv: DataFrame) -> DataFrame:
     )
 
 
-def flag_sequels(titles_k: DataFrame) -> DataFrame:
-    """Kept title rows flagged when the title carries a sequel or series keyword."""
-    return titles_k.select("show_id", "title", is_sequel("title").alias("is_sequel"))
+def flag_sequels(titles: DataFrame) -> DataFrame:
+    """Title rows flagged when the title carries a sequel or series keyword."""
+    return titles.select("show_id", "title", is_sequel("title").alias("is_sequel"))
 
 
 def sequel_split(flags: DataFrame, fact_f: DataFrame) -> DataFrame:

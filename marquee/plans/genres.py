@@ -46,11 +46,11 @@ def genre_rating_grid(genres_k: DataFrame, ratings_k: DataFrame, n_genres: int =
     return zero_fill(kept, kept, "genre", "rating", top_r)
 
 
-def genre_trend(genres_k: DataFrame, fact_f: DataFrame, n: int = 5) -> DataFrame:
+def genre_trend(genres: DataFrame, fact_f: DataFrame, n: int = 5) -> DataFrame:
     """Titles added per year for the ``n`` leading genres among dated titles, zero-filled."""
     w = fact_multiplicity(fact_f.filter(F.col("year_added").isNotNull()), "year_added")
     cells = (
-        genres_k.join(w, "show_id")
+        genres.join(w, "show_id")
         .groupBy("genre", "year_added")
         .agg(F.sum("w").cast("bigint").alias("n"))
     )

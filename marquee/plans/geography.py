@@ -72,12 +72,16 @@ def leading_countries(wide: DataFrame, n: int = 10, lo=None, hi=None) -> DataFra
     r = ranged(wide, lo, hi).filter(F.col("show_type").isNotNull())
     pieces = _country_pieces(r, trimmed=False)
     counts = pieces.groupBy("country", F.col("show_type").alias("type")).agg(rows_of(pieces).alias("titles_count"))
-    top_movie = top_n(counts.filter(F.col("type") == MOVIE), "country", "titles_count", n)
-    top_tv = top_n(counts.filter(F.col("type") == TV_SHOW), "country", "titles_count", n)
-    leaders = top_movie.select("country").union(top_tv.select("country")).distinct()
-    kept = counts.join(F.broadcast(leaders), "country", "left_semi")
-    totals = kept.groupBy("country").agg(F.sum("titles_count").cast("bigint").alias("total"))
-    return kept.join(totals, "country").select("country", "type", "titles_count", "total")
+    by_country = counts.groupBy("country").agg(
+        F.max(F.when(F.col("type") == MOVIE, F.col("titles_count"))).alias("movies"),
+        F.max(F.when(F.col("type") == TV_SHOW, F.col("titles_count"))).alias("shows"),
+        F.sum("titles_count").cast("bigint").alias("total"),
+        F.collect_list(F.struct("type", "titles_count")).alias("by_type"),
+    )
+    top_movie = top_n(by_country.filter(F.col("movies").isNotNull()), "country", "movies", n)
+    top_tv = top_n(by_country.filter(F.col("shows").isNotNull()), "country", "shows", n)
+    leaders = top_movie.union(top_tv).dropDuplicates(["country"])
+    return leaders.select("country", "total", F.inline("by_type")).select("country", "type", "titles_count", "total")
 
 
 def explode_title_lists(wide: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def _updates(spark: SparkSession, base_dir: str) -> DataFrame:
 # Landing files.
 
 def run_audit_landing_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The per-file audit report (the refresh job fails on a bad .csv file; the report does not)."""
+    """The per-file audit report (``gate_landing_files`` stops a run on a bad file; the report does not)."""
     return landing_src.audit_landing_files(_landing(spark, base_dir))
 
 
@@ -86,11 +86,9 @@ def run_quarantine_raw_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 # Change feed.
 
 def run_merge_updates_into_raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert the change feed into a copy of the raw table and return the merged table."""
+    """Upsert the change feed into the raw table and return the merged table."""
     root = shared_work_root(spark, "merge")
-    write_table(_raw(spark, base_dir), root, "raw")
-    merged = changes.merge_updates_into_raw(read_table(spark, root, "raw"), _updates(spark, base_dir))
-    write_table(merged, root, "raw")
+    write_table(changes.merge_updates_into_raw(_raw(spark, base_dir), _updates(spark, base_dir)), root, "raw")
     return read_table(spark, root, "raw")
 
 
@@ -144,7 +142,6 @@ def run_ingest_landing_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing_stream.read_ingested(spark, root)
 
 
-
 # People, duplicates and the rating model.
 
 def run_approx_distinct_people(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import month_of, year_of
@@ -69,8 +69,8 @@ def cumulative_growth(fact_f: DataFrame) -> DataFrame:
 def catalog_kpis(fact_f: DataFrame, countries_k: DataFrame, genres_k: DataFrame, titles_k: DataFrame) -> DataFrame:
     """Headline counts in one row: titles by type and distinct countries, genres, directors.
 
-    The four inputs are tagged and unioned so one aggregation computes every
-    figure in a single pass, with no join between one-row results.
+    The four inputs are tagged and unioned, then counted per kind and value, so
+    that all figures come from one small table and need no join.
     """
     tagged = (
         fact_f.select(F.lit("fact").alias("k"), F.col("type").alias("v"))
@@ -78,34 +78,36 @@ def catalog_kpis(fact_f: DataFrame, countries_k: DataFrame, genres_k: DataFrame,
         .unionByName(genres_k.select(F.lit("genre").alias("k"), F.col("genre").alias("v")))
         .unionByName(titles_k.select(F.lit("director").alias("k"), F.col("director").alias("v")))
     )
+    values = tagged.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
     k, v = F.col("k"), F.col("v")
-    return tagged.agg(
-        F.count_if(k == "fact").alias("titles"),
-        F.count_if((k == "fact") & (v == MOVIE)).alias("movies"),
-        F.count_if((k == "fact") & (v == TV_SHOW)).alias("tv_shows"),
-        F.count_distinct(F.when(k == "country", v)).alias("countries"),
-        F.count_distinct(F.when(k == "genre", v)).alias("genres"),
-        F.count_distinct(F.when(k == "director", v)).alias("directors"),
+
+    def rows(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("bigint")
+
+    return values.agg(
+        rows(k == "fact").alias("titles"),
+        rows((k == "fact") & (v == MOVIE)).alias("movies"),
+        rows((k == "fact") & (v == TV_SHOW)).alias("tv_shows"),
+        F.count_if((k == "country") & v.isNotNull()).alias("countries"),
+        F.count_if((k == "genre") & v.isNotNull()).alias("genres"),
+        F.count_if((k == "director") & v.isNotNull()).alias("directors"),
     )
 
 
 def facet_values(wide: DataFrame) -> DataFrame:
     """The report filter choices: types, genre pieces, ratings and release years."""
-    types = wide.select(F.lit("type").alias("facet"), F.col("show_type").alias("value"))
-    genres = wide.select(
-        F.lit("genre").alias("facet"), F.explode(split_trimmed("genres")).alias("value")
-    )
-    ratings = wide.select(F.lit("rating").alias("facet"), F.col("rating").alias("value"))
-    years = wide.select(
-        F.lit("release_year").alias("facet"), F.col("release_year").cast("string").alias("value")
-    )
-    return (
-        types.unionByName(genres)
-        .unionByName(ratings)
-        .unionByName(years)
-        .filter(F.col("value").isNotNull())
-        .distinct()
+
+    def choices(facet: str, values: Column) -> Column:
+        return F.transform(values, lambda v: F.struct(F.lit(facet).alias("facet"), v.alias("value")))
+
+    genres = F.coalesce(split_trimmed("genres"), F.array().cast("array<string>"))
+    found = F.concat(
+        choices("type", F.array("show_type")),
+        choices("genre", genres),
+        choices("rating", F.array("rating")),
+        choices("release_year", F.array(F.col("release_year").cast("string"))),
     )
+    return wide.select(F.inline(found)).filter(F.col("value").isNotNull()).distinct()
 
 
 def year_bounds(wide: DataFrame, fact: DataFrame) -> DataFrame:
@@ -173,22 +175,22 @@ def added_vs_released(wide: DataFrame, lo: int | None = None, hi: int | None = N
     """Titles added per year beside titles released per year, per type, in one timeline.
 
     Without explicit bounds the range is the span of years added; it is taken
-    as scalar subqueries, so the plan stays one lazy query.
+    as scalar subqueries, so the plan stays one lazy query.  Rows are counted
+    once per pair of years, and both series are summed from those counts.
     """
     r = ranged(wide, lo, hi).filter(F.col("show_type").isNotNull())
-    if lo is None or hi is None:
-        bounds = dated(wide).agg(F.min("year_added").alias("lo"), F.max("year_added").alias("hi"))
-        lo_c = F.lit(lo) if lo is not None else bounds.select("lo").scalar()
-        hi_c = F.lit(hi) if hi is not None else bounds.select("hi").scalar()
-    else:
-        lo_c, hi_c = F.lit(lo), F.lit(hi)
-    added = r.groupBy(F.col("year_added").alias("year"), F.col("show_type").alias("type")).agg(
-        rows_of(r).alias("n")
-    ).withColumn("metric", F.concat(F.col("type"), F.lit("s Added (Platform Year)")))
-    released = (
-        r.filter(F.col("release_year").isNotNull() & F.col("release_year").between(lo_c, hi_c))
-        .groupBy(F.col("release_year").alias("year"), F.col("show_type").alias("type"))
+    bounds = dated(wide).agg(F.min("year_added").alias("lo"), F.max("year_added").alias("hi"))
+    lo_c = F.lit(lo) if lo is not None else bounds.select("lo").scalar()
+    hi_c = F.lit(hi) if hi is not None else bounds.select("hi").scalar()
+    added = F.struct(F.col("year_added").cast("bigint").alias("year"), F.lit("s Added (Platform Year)").alias("series"))
+    in_range = F.when(F.col("release_year").between(lo_c, hi_c), F.col("release_year")).cast("bigint")
+    released = F.struct(in_range.alias("year"), F.lit("s Released (Original Year)").alias("series"))
+    return (
+        r.groupBy("year_added", "release_year", F.col("show_type").alias("type"))
         .agg(rows_of(r).alias("n"))
-        .withColumn("metric", F.concat(F.col("type"), F.lit("s Released (Original Year)")))
+        .select("type", "n", F.inline(F.array(added, released)))
+        .filter(F.col("year").isNotNull())
+        .groupBy("year", "type", F.concat("type", "series").alias("metric"))
+        .agg(F.sum("n").alias("n"))
+        .select("year", "type", "n", "metric")
     )
-    return added.unionByName(released)

@@ -189,8 +189,8 @@ def restart_catalog_refresh(landing: DataFrame | str, root: str, stopped_after:
     return refreshed_table_counts(spark, root)
 
 
-def portfolio_tables(cat: Catalog) -> dict[str, DataFrame]:
-    """Every table behind the two catalogue reports, with default parameters."""
+def portfolio_tables(cat: Catalog, sizes: DataFrame) -> dict[str, DataFrame]:
+    """Every table behind the two catalogue reports but ``sizes``, the franchise sizes, with default parameters."""
     star = cat.star
     wide, wide_t = cat.weighted(), cat.weighted(with_titles=True)
     f = cat.fact_f()
@@ -198,7 +198,6 @@ def portfolio_tables(cat: Catalog) -> dict[str, DataFrame]:
     titles_k, ratings_k = cat.kept(star.titles, f), cat.kept(star.ratings, f)
     gaps = freshness.release_gaps(f)
     tv = franchises.tv_seasons(f)
-    sizes = franchises.franchise_sizes(wide_t)
     return {
         "additions_by_year_type": makeup.additions_by_year_type(wide),
         "releases_over_time": makeup.releases_over_time(wide),
@@ -207,7 +206,6 @@ def portfolio_tables(cat: Catalog) -> dict[str, DataFrame]:
         "added_vs_released": makeup.added_vs_released(wide),
         "director_new_vs_returning": directors.director_new_vs_returning(wide_t),
         "country_genre_share": geography.country_genre_share(wide),
-        "franchise_sizes": sizes,
         "sequel_distribution": franchises.sequel_distribution(sizes),
         "first_season_counts": franchises.first_season_counts(wide),
         "catalog_kpis": makeup.catalog_kpis(f, countries_k, genres_k, titles_k),
@@ -221,23 +219,24 @@ def portfolio_tables(cat: Catalog) -> dict[str, DataFrame]:
         "top_genres": genres.top_genres(genres_k),
         "rating_distribution": genres.rating_distribution(ratings_k),
         "genre_rating_grid": genres.genre_rating_grid(genres_k, ratings_k),
-        "genre_trend": genres.genre_trend(genres_k, f),
+        "genre_trend": genres.genre_trend(star.genres, f),
         "gap_bins_by_type": freshness.gap_bins_by_type(gaps),
         "gap_summary": freshness.gap_summary(gaps),
         "season_distribution": franchises.season_distribution(tv),
-        "sequel_split": franchises.sequel_split(franchises.flag_sequels(titles_k), f),
+        "sequel_split": franchises.sequel_split(franchises.flag_sequels(star.titles), f),
         "season_summary": franchises.season_summary(tv),
     }
 
 
 def portfolio_report(raw: DataFrame, root: str) -> DataFrame:
-    """Build the star schema and wide view once, then write every report table.
+    """Write the star schema and the weighted wide view once, then every report table from them.
 
     Returns one row per report with the number of rows it holds.
     """
     spark = raw.sparkSession
     cat = Catalog(raw).persist_models(root)
-    tables = portfolio_tables(cat)
+    write_table(franchises.franchise_sizes(cat.weighted(with_titles=True)), root, "franchise_sizes")
+    tables = portfolio_tables(cat, read_table(spark, root, "franchise_sizes"))
     write_tables(tables, root)
-    counts = [(name, read_table(spark, root, name).count()) for name in tables]
+    counts = [(name, read_table(spark, root, name).count()) for name in ["franchise_sizes", *tables]]
     return spark.createDataFrame(counts, "report string, row_count bigint")

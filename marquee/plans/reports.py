@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import clean, quality
+from marquee.operators.filters import filter_fact
 from marquee.operators.star import publish_wide_view
 from marquee.plans import directors, franchises, freshness, geography, genres, makeup
 from marquee.plans.catalog import Catalog
@@ -142,8 +143,6 @@ def run_check_accepted_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_filter_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact after the star report's default type and release-year filter."""
-    from marquee.operators.filters import filter_fact
-
     return filter_fact(_cat(spark, base_dir).star.fact)
 
 
@@ -244,8 +243,7 @@ def run_genre_rating_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_genre_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Titles added per year for the ``n`` leading genres among dated titles, zero-filled."""
     c = _cat(spark, base_dir)
-    f = c.fact_f()
-    return genres.genre_trend(c.kept(c.star.genres, f), f)
+    return genres.genre_trend(c.star.genres, c.fact_f())
 
 
 def run_release_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -318,8 +316,7 @@ def run_flag_sequels(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_sequel_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standalone against sequel titles, per type of the paired fact rows."""
     c = _cat(spark, base_dir)
-    f = c.fact_f()
-    return franchises.sequel_split(franchises.flag_sequels(c.kept(c.star.titles, f)), f)
+    return franchises.sequel_split(franchises.flag_sequels(c.star.titles), c.fact_f())
 
 
 def run_franchise_base(spark: SparkSession, base_dir: str) -> DataFrame:

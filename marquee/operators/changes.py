@@ -122,12 +122,14 @@ def update_lateness(updates: DataFrame, late_after_s: float = 3600.0) -> DataFra
     )
 
 
+def count_keys(keys: DataFrame) -> DataFrame:
+    """Distinct changes and distinct titles per ``window_start`` and op."""
+    return keys.groupBy("window_start", "op").agg(
+        F.count_distinct("change_id").alias("changes"),
+        F.count_distinct("show_id").alias("titles"),
+    )
+
+
 def hourly_change_counts(updates: DataFrame) -> DataFrame:
     """Batch form: per hour of change time and op, distinct changes and titles."""
-    return (
-        updates.groupBy(F.date_trunc("hour", F.col("changed_at").cast("timestamp")).alias("window_start"), "op")
-        .agg(
-            F.count_distinct("change_id").alias("changes"),
-            F.count_distinct("show_id").alias("titles"),
-        )
-    )
+    return count_keys(updates.withColumn("window_start", F.date_trunc("hour", F.col("changed_at").cast("timestamp"))))

@@ -7,10 +7,9 @@
   state is hash-bucketed by show_id, so a batch rewrites only the buckets it
   touches.
 * ``start_hourly_counts_stream`` counts distinct changes and distinct titles
-  per hour of change time and operation.  No watermark is set because a late
-  change must still count in its own hour; de-duplication state therefore
-  grows with the feed (use the RocksDB state store provider for large feeds),
-  while the aggregated result is bounded by hours times operations.
+  per hour of change time and operation.  A late change must still count in its
+  own hour, however late, so the keys of all changes are kept in a table by day,
+  not in streaming state, and a batch recounts only the hours it touches.
 
 Progress lives in the checkpoint folders, so a restarted query resumes
 without losing or repeating a batch.
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.operators.changes import UPSERT
+from marquee.operators.changes import UPSERT, count_keys
 from marquee.schema import RAW_COLUMNS, UPDATES_SCHEMA, VALUE_COLUMNS
 from marquee.sources.tables import new_version_name, read_table, table_exists, write_table
 
@@ -99,7 +98,8 @@ def start_snapshot_stream(
 
     The snapshot state (winning change per title, deletes kept as tombstones)
     is stored in ``buckets`` hash buckets of show_id.  A micro-batch reads and
-    rewrites only the buckets its changes touch, into a fresh folder, then
+    rewrites only the buckets its changes touch, each with as many tasks as its
+    size needs, into a fresh folder, then
     publishes a new manifest (bucket -> folder) in one small write; a batch
     replayed after a failure merges the same changes again, which changes
     nothing.
@@ -118,9 +118,8 @@ def start_snapshot_stream(
             if old_paths:
                 merged = _merge_state(spark.read.parquet(*old_paths), merged)
             out = f"{root.rstrip('/')}/snapshot_data/batch-{batch_id}-{new_version_name()}"
-            merged.withColumn("bucket", _bucket("show_id", buckets)).repartition(len(touched), "bucket").write.partitionBy(
-                "bucket"
-            ).parquet(out)
+            merged = merged.withColumn("bucket", _bucket("show_id", buckets))
+            merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(out)
             manifest.update({b: f"{out}/bucket={b}" for b in touched})
             entries = spark.createDataFrame(sorted(manifest.items()), "bucket int, path string")
             write_table(entries.coalesce(1), root, STATE_MANIFEST)
@@ -147,58 +146,50 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return state.filter(F.col("op") == UPSERT).select(*RAW_COLUMNS, "last_change_id", "updated_at")
 
 
-def _hour(df: DataFrame) -> DataFrame:
-    return df.withColumn("window_start", F.date_trunc("hour", F.col("changed_at").cast("timestamp")))
+HOURLY_COUNTS = "hourly_counts"
 
 
 def start_hourly_counts_stream(
     changes: DataFrame, root: str, checkpoint: str, available_now: bool = True
-) -> list[StreamingQuery]:
-    """Two queries: distinct changes, and distinct titles, per (hour, op).
+) -> StreamingQuery:
+    """Count distinct changes and distinct titles per (hour, op) in ``root/hourly_counts``.
 
-    Each keeps its own de-duplication state and writes its complete, small
-    result table per micro-batch.
+    A micro-batch adds the keys of its changes to ``root/change_keys``, then
+    counts the hours it touches anew from there; the counts of all other hours
+    stay.  Keys are counted once however often they are stored, so a batch
+    replayed after a failure changes nothing.
     """
-    per_change = (
-        _hour(changes)
-        .dropDuplicates(["change_id"])
-        .groupBy("window_start", "op")
-        .agg(F.count(F.lit(1)).alias("changes"))
-    )
-    per_title = (
-        _hour(changes)
-        .dropDuplicates(["window_start", "op", "show_id"])
-        .groupBy("window_start", "op")
-        .agg(F.count(F.lit(1)).alias("titles"))
-    )
-    queries = []
-    for name, agg in (("hourly_changes", per_change), ("hourly_titles", per_title)):
-        def sink(batch: DataFrame, batch_id: int, name=name) -> None:
-            write_table(batch, root, name)
-
-        writer = (
-            agg.writeStream.outputMode("complete")
-            .foreachBatch(sink)
-            .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        queries.append(writer.start())
-    return queries
+    keys_path = f"{root.rstrip('/')}/change_keys"
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        hour = F.date_trunc("hour", F.col("changed_at").cast("timestamp"))
+        keys = batch.select(hour.alias("window_start"), "op", "change_id", "show_id").distinct()
+        keys = keys.withColumn("day", F.to_date("window_start")).persist()
+        try:
+            if keys.isEmpty():
+                return
+            keys.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(keys_path)
+            touched = keys.select("day", "window_start").distinct()
+            stored = spark.read.schema(keys.schema).parquet(keys_path)
+            counts = count_keys(stored.join(touched, ["day", "window_start"], "left_semi"))
+            if table_exists(spark, root, HOURLY_COUNTS):
+                others = read_table(spark, root, HOURLY_COUNTS).join(touched, "window_start", "left_anti")
+                counts = counts.unionByName(others)
+            write_table(counts, root, HOURLY_COUNTS)
+        finally:
+            keys.unpersist()
+
+    writer = changes.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def read_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    changes = read_table(spark, root, "hourly_changes")
-    titles = read_table(spark, root, "hourly_titles")
-    return changes.join(titles, ["window_start", "op"], "full").select(
-        "window_start",
-        "op",
-        F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes"),
-        F.coalesce("titles", F.lit(0)).cast("bigint").alias("titles"),
-    )
+    return read_table(spark, root, HOURLY_COUNTS)
 
 
-def run_until_done(queries) -> None:
-    for q in queries if isinstance(queries, list) else [queries]:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+def run_until_done(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()

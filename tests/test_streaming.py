@@ -37,6 +37,9 @@ def test_hourly_counts_stream(spark, work_root):
     got = normalised(feed.read_hourly_counts(spark, root).collect())
     expected = normalised(changes.hourly_change_counts(spark.createDataFrame(FEED, UPDATES_SCHEMA)).collect())
     assert got == expected
+    # A new checkpoint replays the whole feed, as after a lost one.
+    feed.run_until_done(feed.start_hourly_counts_stream(feed.read_change_stream(spark, src), root, f"{ck}-new"))
+    assert normalised(feed.read_hourly_counts(spark, root).collect()) == expected
 
 
 def test_landing_ingest_exactly_once(spark, work_root):

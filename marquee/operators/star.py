@@ -178,10 +178,3 @@ def weighted_wide(star: StarSchema, with_titles: bool = False, with_rating: bool
         .withColumn("w", weight.cast("bigint"))
     )
     return wide.drop("_tn", "_rn")
-
-
-def publish_wide_view(star: StarSchema, name: str = "catalog_wide") -> DataFrame:
-    """Create or replace the named session view over the wide catalogue."""
-    wide = wide_view(star)
-    wide.createOrReplaceTempView(name)
-    return wide.sparkSession.table(name)

@@ -23,7 +23,7 @@ from marquee.plans import directors, franchises, freshness, geography, genres, m
 from marquee.plans.catalog import Catalog
 from marquee.schema import STAR_TABLES
 from marquee.sources import landing as landing_src
-from marquee.sources.tables import read_table, table_exists, write_table, write_tables
+from marquee.sources.tables import read_table, table_exists, table_path, write_table, write_tables
 
 LOG = logging.getLogger(__name__)
 
@@ -103,6 +103,29 @@ def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in STAR_TABLES}
 
 
+WIDE_VIEW_SQL = """
+CREATE OR REPLACE VIEW {name} AS
+SELECT show_id, fact.type AS show_type, title, director, release_year, date_added, rating, duration, countries, genres, cast_members
+FROM parquet.`{fact}` AS fact
+LEFT JOIN (SELECT show_id, title, director FROM parquet.`{titles}`) USING (show_id)
+LEFT JOIN (SELECT show_id, rating FROM parquet.`{ratings}`) USING (show_id)
+LEFT JOIN (SELECT show_id, array_join(array_sort(collect_set(country)), ', ') AS countries FROM parquet.`{countries}` GROUP BY show_id) USING (show_id)
+LEFT JOIN (SELECT show_id, array_join(array_sort(collect_set(genre)), ', ') AS genres FROM parquet.`{genres}` GROUP BY show_id) USING (show_id)
+LEFT JOIN (SELECT show_id, array_join(array_sort(collect_set(cast_name)), ', ') AS cast_members FROM parquet.`{credits}` GROUP BY show_id) USING (show_id)
+"""
+
+
+def publish_wide_view(spark: SparkSession, root: str, name: str = "catalog_wide") -> DataFrame:
+    """Create or replace the view ``name`` of the flattened catalogue over the star tables under ``root``.
+
+    The view belongs to the session's catalog: with a shared metastore, every
+    other session can query it by name.  It reads the tables as they are now;
+    publish it again after a refresh.
+    """
+    spark.sql(WIDE_VIEW_SQL.format(name=name, **{table: table_path(spark, root, table) for table in STAR_TABLES}))
+    return spark.table(name)
+
+
 def run_star_tests(spark: SparkSession, root: str, fail_on_error: bool = True) -> DataFrame:
     """Run the nine data tests on the written star tables; write and return the results."""
     results = quality.star_data_tests(read_star(spark, root))

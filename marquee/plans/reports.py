@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import clean, quality
 from marquee.operators.filters import filter_fact
-from marquee.operators.star import publish_wide_view
 from marquee.plans import directors, franchises, freshness, geography, genres, makeup
 from marquee.plans.catalog import Catalog
-from marquee.plans.refresh import write_staging
+from marquee.plans.refresh import publish_wide_view, write_staging, write_star
 from marquee.sources.tables import read_table, shared_work_root, write_table
 
 
@@ -63,8 +62,10 @@ def run_bridge_cast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_publish_wide_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the flattened catalogue view and return it."""
-    return publish_wide_view(_cat(spark, base_dir).star)
+    """Write the star schema, publish the flattened catalogue view over it and return the view."""
+    root = shared_work_root(spark, "wide-view")
+    write_star(_cat(spark, base_dir).raw, root)
+    return publish_wide_view(spark, root)
 
 
 def run_explode_title_lists(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -85,12 +85,17 @@ def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     return None
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the committed version of table ``root/name``."""
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Folder of the committed version of table ``root/name``."""
     version = current_version(spark, root, name)
     if version is None:
         raise FileNotFoundError(f"table {name!r} has no committed version under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}/{version}")
+    return f"{root.rstrip('/')}/{name}/{version}"
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read the committed version of table ``root/name``."""
+    return spark.read.parquet(table_path(spark, root, name))
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:

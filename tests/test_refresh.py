@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import quality
+from marquee.operators.star import build_star, wide_view
 from marquee.plans import refresh
 from marquee.schema import RAW_COLUMNS
 from marquee.sources.tables import read_input, read_table
@@ -111,3 +112,13 @@ def test_staging_sets_unreadable_dates_aside(spark, work_root):
     with pytest.raises(Exception, match="unparseable date_added"):
         refresh.write_staging(rows, work_root)
     assert read_table(spark, work_root, "staging").count() == 3
+
+
+def test_published_view_is_in_the_catalog_and_can_be_replaced(spark, data_dir, work_root):
+    for folder, rows in (("a", [dict(show_id="x", title="A")]), ("b", None)):
+        raw = raw_rows(spark, rows) if rows else read_input(spark, f"{data_dir}/odd", "raw_titles")
+        refresh.write_star(raw, f"{work_root}/{folder}")
+        refresh.publish_wide_view(spark, f"{work_root}/{folder}", "wide_for_test")
+        assert not next(t for t in spark.catalog.listTables() if t.name == "wide_for_test").isTemporary
+        assert spark.newSession().table("wide_for_test").columns == wide_view(build_star(raw)).columns
+        assert collect(spark.table("wide_for_test")) == collect(wide_view(build_star(raw)))

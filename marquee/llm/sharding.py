@@ -40,15 +40,24 @@ class Node:
         return F.when(F.col(f"k{self.axis}") < F.lit(self.cut), low.leaf_of(pick)).otherwise(high.leaf_of(pick))
 
 
-def _coordinates(rows: DataFrame, dimensions: list[str]) -> DataFrame:
-    """Scale each dimension to 30 bits and append 32 bits of ``tie``, so that every text has its own place."""
-    bounds = rows.agg(*(f(d).cast("double") for d in dimensions for f in (F.min, F.max))).first()
-    keys = []
+def _coordinates(rows: DataFrame, dimensions: list[str], bounds: dict[str, float], shard_bytes: float) -> DataFrame:
+    """Scale each dimension to 30 bits and append 32 bits of ``tie``, so that every text has its own place.
+
+    Rows in one place are never parted.  Where they have more bytes than a
+    shard, ``salt`` takes the part of ``tie`` and spreads them.  There are fewer
+    such places than shards, so the list of them can be broadcast.
+    """
+    names, scales = [], []
     for n, name in enumerate(dimensions):
-        low, high = bounds[2 * n], bounds[2 * n + 1]
+        low, high = bounds[f"min_{name}"], bounds[f"max_{name}"]
         scaled = F.lit(0) if low is None or high <= low else (F.coalesce(name, F.lit(low)) - low) / (high - low) * (2**30 - 1)
-        keys.append((F.shiftleft(scaled.cast("long"), 32) + F.col("tie")).alias(f"k{n}"))
-    return rows.select("*", *keys)
+        names.append(f"k{n}")
+        scales.append(F.shiftleft(scaled.cast("long"), 32))
+    keyed = rows.select("*", *((scale + F.col("tie")).alias(k) for k, scale in zip(names, scales)))
+    heavy = keyed.groupBy(*names).agg(F.sum("size").alias("heavy")).filter(F.col("heavy") > shard_bytes)
+    tie = F.when(F.col("heavy").isNull(), F.col("tie")).otherwise(F.col("salt"))
+    placed = keyed.join(F.broadcast(heavy), names, "left")
+    return placed.select(*rows.columns, *((scale + tie).alias(k) for k, scale in zip(names, scales))).drop("salt")
 
 
 def _cut(rows: DataFrame, root: Node, nodes: list[Node], axes: int, shard_bytes: float) -> None:
@@ -108,15 +117,20 @@ def shard(documents: DataFrame, dimensions: list[str], shards: int) -> DataFrame
 
     ``documents`` has ``size`` in bytes, ``tie`` (0 to 2**32 - 1, equal for rows
     that must stay together) and numeric ``dimensions``.  Shards get nearly
-    equal bytes; rows that agree in all dimensions and ``tie`` are never
-    parted, so a shard can exceed its share by such a group.  NULL in a
-    dimension counts as its smallest value.  Columns named k0, k1, ... , part,
-    shard and slot must not be present.
+    equal bytes.  Rows that agree in all dimensions and ``tie`` stay together,
+    unless they have more bytes than a shard should get; then they are spread
+    like different rows.  NULL in a dimension counts as its smallest value.
+    Columns named k0, k1, ... , part, salt, heavy, shard and slot must not be
+    present.
 
     For a target size instead of a number, pass total bytes / target bytes.
     """
-    rows = stage(_coordinates(documents, dimensions).withColumn("part", F.spark_partition_id()), "shard-rows")
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(2**32))
+    read = stage(documents.withColumn("part", F.spark_partition_id()).withColumn("salt", salt), "shard-sizes")
+    ends = (f(F.col(d).cast("double")).alias(f"{f.__name__}_{d}") for d in dimensions for f in (F.min, F.max))
+    bounds = read.agg(F.sum("size").alias("size"), *ends).first().asDict()
+    total = bounds["size"] or 0
+    rows = stage(_coordinates(read, dimensions, bounds, total / shards), "shard-rows")
     root = Node(0, shards)
     open_nodes = [root] if shards > 1 and total else []
     while open_nodes:

@@ -197,6 +197,14 @@ def test_shards_are_even_and_keep_ties_together(spark):
     assert max(size.values()) < 1.25 * sum(size.values()) / 7
 
 
+def test_shards_split_copies_that_fill_more_than_one(spark):
+    rows = [(k, 100, 5 if k % 3 else k, 1.0 if k % 3 else float(k % 11)) for k in range(3000)]
+    placed = sharding.shard(spark.createDataFrame(rows, "doc_id long, size long, tie long, a double").repartition(4), ["a"], 6).collect()
+    assert sorted(r["doc_id"] for r in placed) == list(range(3000))
+    assert all(abs(n - 500) <= 5 for n in Counter(r["shard"] for r in placed).values())
+    assert len({(r["shard"], r["slot"]) for r in placed}) == 3000
+
+
 def test_url_rules(spark):
     urls = {
         "http://a.org/x": ("org/", "allow"), "https://example.org/es/1": ("example.org/es/", "block"), "http://M.Example.ORG/en/12": ("example.org/en/1", "block"),

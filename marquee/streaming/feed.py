@@ -8,7 +8,7 @@
   touches.
 * ``start_hourly_counts_stream`` counts distinct changes and distinct titles
   per hour of change time and operation.  A late change must still count in its
-  own hour, however late, so the keys of all changes are kept in a table by day,
+  own hour, however late, so the keys of all changes are kept in a table by month,
   not in streaming state, and a batch recounts only the hours it touches.
 
 Progress lives in the checkpoint folders, so a restarted query resumes
@@ -165,14 +165,14 @@ def start_hourly_counts_stream(
         spark = batch.sparkSession
         hour = F.date_trunc("hour", F.col("changed_at").cast("timestamp"))
         keys = batch.select(hour.alias("window_start"), "op", "change_id", "show_id").distinct()
-        keys = keys.withColumn("day", F.to_date("window_start")).persist()
+        keys = keys.withColumn("month", F.date_format("window_start", "yyyy-MM")).persist()
         try:
             if keys.isEmpty():
                 return
-            keys.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(keys_path)
-            touched = keys.select("day", "window_start").distinct()
+            keys.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(keys_path)
+            touched = keys.select("month", "window_start").distinct()
             stored = spark.read.schema(keys.schema).parquet(keys_path)
-            counts = count_keys(stored.join(touched, ["day", "window_start"], "left_semi"))
+            counts = count_keys(stored.join(touched, ["month", "window_start"], "left_semi"))
             if table_exists(spark, root, HOURLY_COUNTS):
                 others = read_table(spark, root, HOURLY_COUNTS).join(touched, "window_start", "left_anti")
                 counts = counts.unionByName(others)

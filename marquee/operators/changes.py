@@ -133,3 +133,37 @@ def count_keys(keys: DataFrame) -> DataFrame:
 def hourly_change_counts(updates: DataFrame) -> DataFrame:
     """Batch form: per hour of change time and op, distinct changes and titles."""
     return count_keys(updates.withColumn("window_start", F.date_trunc("hour", F.col("changed_at").cast("timestamp"))))
+
+
+def monthly_balance(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Titles at the start and end of each month of the feed, and how many came, went or were edited.
+
+    A title is listed when its latest change is an upsert or, before its first
+    change, when the raw table has it.  Each title is reduced to its last
+    change of a month first; the running total then has one row a month.
+    """
+    month = F.trunc(F.col("changed_at").cast("timestamp").cast("date"), "month").alias("month")
+    known = raw.select("show_id").filter(F.col("show_id").isNotNull()).distinct()
+    latest = F.max(F.struct("changed_at", "change_id", (F.col("op") == UPSERT).alias("listed")))
+    ends = updates.groupBy("show_id", month).agg(latest.alias("last")).select("show_id", "month", "last.listed")
+    before = F.lag("listed").over(Window.partitionBy("show_id").orderBy("month"))
+    moves = (
+        ends.join(known.withColumn("known", F.lit(True)), "show_id", "left")
+        .withColumn("before", F.coalesce(before, "known", F.lit(False)))
+        .groupBy("month")
+        .agg(
+            F.count_if(~F.col("before") & F.col("listed")).alias("added"),
+            F.count_if(F.col("before") & ~F.col("listed")).alias("withdrawn"),
+            F.count_if(F.col("before") & F.col("listed")).alias("edited"),
+        )
+    )
+    span = updates.select(month).agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    months = span.select(F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    gain = F.col("added") - F.col("withdrawn")
+    closing = known.agg(F.count(F.lit(1))).scalar() + F.sum(gain).over(Window.orderBy("month"))
+    return (
+        months.join(moves, "month", "left")
+        .fillna(0, ["added", "withdrawn", "edited"])
+        .withColumn("closing", closing)
+        .select("month", (F.col("closing") - gain).alias("opening"), "added", "withdrawn", "edited", "closing")
+    )

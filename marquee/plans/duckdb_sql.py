@@ -496,3 +496,31 @@ UNION ALL SELECT 'countries', count(*) FROM countries
 UNION ALL SELECT 'genres', count(*) FROM genres
 UNION ALL SELECT 'credits', count(*) FROM credits"""
 )
+
+MONTHLY_CATALOG_BALANCE_SQL = """
+WITH months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(CAST(changed_at AS TIMESTAMP))), max(CAST(changed_at AS TIMESTAMP)), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM title_updates),
+ids AS (SELECT show_id, bool_or(known) AS known FROM (
+  SELECT show_id, true AS known FROM raw_titles WHERE show_id IS NOT NULL UNION ALL SELECT show_id, false FROM title_updates) GROUP BY show_id),
+states AS (
+  SELECT m.month, i.show_id,
+    coalesce(arg_max(u.op, (u.changed_at, u.change_id)) FILTER (WHERE CAST(u.changed_at AS TIMESTAMP) < m.month) = 'upsert', any_value(i.known)) AS before,
+    coalesce(arg_max(u.op, (u.changed_at, u.change_id)) FILTER (WHERE CAST(u.changed_at AS TIMESTAMP) < m.month + INTERVAL 1 MONTH) = 'upsert', any_value(i.known)) AS after,
+    coalesce(bool_or(date_trunc('month', CAST(u.changed_at AS TIMESTAMP)) = m.month), false) AS touched
+  FROM months m CROSS JOIN ids i LEFT JOIN title_updates u ON u.show_id = i.show_id
+  GROUP BY m.month, i.show_id)
+SELECT month, count(*) FILTER (WHERE before) AS opening, count(*) FILTER (WHERE after AND NOT before) AS added,
+       count(*) FILTER (WHERE before AND NOT after) AS withdrawn, count(*) FILTER (WHERE before AND after AND touched) AS edited,
+       count(*) FILTER (WHERE after) AS closing
+FROM states GROUP BY month"""
+
+SECOND_SEASON_LINKS_SQL = STAR_CTES + _TV + f"""
+, shows AS (SELECT show_id, bool_or(seasons >= 2) AS renewed FROM tvg WHERE show_id IS NOT NULL GROUP BY show_id),
+named AS (
+  SELECT show_id, 'genre' AS kind, genre AS value FROM genres
+  UNION SELECT show_id, 'rating', rating FROM ratings
+  UNION SELECT show_id, 'director', name FROM (SELECT show_id, unnest({_split_trim('director')}) AS name FROM titles) WHERE name <> ''
+  UNION SELECT show_id, 'all', 'all' FROM shows)
+SELECT kind, value, count(*) AS shows, count(*) FILTER (WHERE renewed) AS renewed, 100.0 * count(*) FILTER (WHERE renewed) / count(*) AS pct_renewed
+FROM named JOIN shows USING (show_id) GROUP BY kind, value"""

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.bins import season_band
 from marquee.functions.patterns import franchise_base as franchise_base_expr
 from marquee.functions.patterns import is_sequel
-from marquee.functions.text import first_number
+from marquee.functions.text import first_number, is_blank, split_trimmed, strip_ws
 from marquee.operators.filters import fact_multiplicity, ranged, rows_of
 from marquee.operators.grids import share, top_n, zero_fill
+from marquee.operators.star import StarSchema
 from marquee.schema import TV_SHOW
 
 
@@ -122,3 +123,62 @@ def first_season_counts(wide: DataFrame, n: int = 5, lo=None, hi=None) -> DataFr
         .agg(rows_of(seasons).alias("tv_show_count"))
     )
     return counts.orderBy("seasons").limit(n)
+
+
+def second_season_links(tv: DataFrame, star: StarSchema) -> DataFrame:
+    """How many TV shows of each genre, director and age rating reached a second season.
+
+    The row ``all`` has the same numbers over every show, to compare with.
+    """
+    shows = tv.filter(F.col("show_id").isNotNull()).groupBy("show_id").agg(F.bool_or(F.col("seasons") >= 2).alias("renewed"))
+    directors = F.explode(split_trimmed("director", keep_empty=False))
+    values = (
+        star.genres.select("show_id", F.lit("genre").alias("kind"), F.col("genre").alias("value"))
+        .unionByName(star.titles.select("show_id", F.lit("director").alias("kind"), directors.alias("value")))
+        .unionByName(star.ratings.select("show_id", F.lit("rating").alias("kind"), F.col("rating").alias("value")))
+    )
+    linked = values.join(shows, "show_id").distinct()
+    everything = shows.select("show_id", F.lit("all").alias("kind"), F.lit("all").alias("value"), "renewed")
+    return (
+        linked.unionByName(everything)
+        .groupBy("kind", "value")
+        .agg(F.count(F.lit(1)).alias("shows"), F.count_if("renewed").alias("renewed"))
+        .withColumn("pct_renewed", 100.0 * F.col("renewed") / F.col("shows"))
+    )
+
+
+def runtime_by_entry(raw: DataFrame) -> DataFrame:
+    """Mean running time of the first, second, ... films of franchises, beside that of the same franchises' first films.
+
+    The films of one year are one entry.  A show_id whose rows disagree on
+    title, year or running time is left out, as are franchises with one entry.
+    """
+    minutes = F.nullif(F.regexp_extract(strip_ws("duration"), "^([0-9]+) min$", 1), F.lit("")).cast("double")
+    film = F.struct(strip_ws("title").alias("title"), "release_year", minutes.alias("minutes"))
+    films = (
+        raw.filter(F.col("show_id").isNotNull() & F.col("release_year").isNotNull() & (F.lower("type") == "movie"))
+        .filter(~is_blank("title") & minutes.isNotNull())
+        .groupBy("show_id")
+        .agg(F.min(film).alias("film"), F.max(film).alias("other"))
+        .filter(F.col("film") == F.col("other"))
+        .select("film.*")
+    )
+    franchise = Window.partitionBy("franchise")
+    oldest_first = franchise.orderBy("release_year")
+    entries = (
+        films.groupBy(franchise_base_expr("title").alias("franchise"), "release_year")
+        .agg(F.count(F.lit(1)).alias("films"), F.sum("minutes").alias("minutes"))
+        .withColumn("entry", F.row_number().over(oldest_first).cast("bigint"))
+        .withColumn("first", F.first(F.col("minutes") / F.col("films")).over(oldest_first))
+        .withColumn("entries", F.count(F.lit(1)).over(franchise))
+    )
+    return (
+        entries.filter("entries > 1")
+        .groupBy("entry")
+        .agg(
+            F.count(F.lit(1)).alias("franchises"),
+            F.sum("films").alias("films"),
+            (F.sum("minutes") / F.sum("films")).alias("avg_minutes"),
+            (F.sum(F.col("first") * F.col("films")) / F.sum("films")).alias("avg_first_minutes"),
+        )
+    )

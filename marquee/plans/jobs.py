@@ -62,6 +62,19 @@ def run_restart_catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame
     return refresh.restart_catalog_refresh(_landing(spark, base_dir), shared_work_root(spark, "restart"))
 
 
+def run_refresh_dashboard_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring the dashboards' view up to date from the landing files and return its rows."""
+    view = refresh.refresh_dashboard_view(_landing(spark, base_dir), shared_work_root(spark, "dashboard"))
+    return view.withColumnRenamed("show_type", "type").select(
+        "show_id", "type", "title", "director", "release_year", "date_added", "rating", "duration", "countries", "genres", "cast_members"
+    )
+
+
+def run_reload_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a full reload from the landing files would change, title by title."""
+    return refresh.reload_changes(_raw(spark, base_dir), _landing(spark, base_dir))
+
+
 # Star build and checks on the raw table.
 
 def run_build_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,6 +82,11 @@ def run_build_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh.build_star_schema(_raw(spark, base_dir), shared_work_root(spark, "star"), fail_on_error=False)
 
 
+def run_build_tested_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build a star schema that passes its tests, from one version of each title; returns those versions."""
+    return refresh.build_tested_star(_raw(spark, base_dir), shared_work_root(spark, "tested-star"))
+
+
 def run_portfolio_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every report table from one star build and return their row counts."""
     return refresh.portfolio_report(_raw(spark, base_dir), shared_work_root(spark, "portfolio"))
@@ -114,6 +132,11 @@ def run_update_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.update_lateness(_updates(spark, base_dir))
 
 
+def run_monthly_catalog_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles at the start and end of each month, and how many came, went or were edited."""
+    return changes.monthly_balance(_raw(spark, base_dir), _updates(spark, base_dir))
+
+
 # Streaming.
 
 def run_snapshot_from_updates(spark: SparkSession, base_dir: str) -> DataFrame:

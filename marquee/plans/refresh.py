@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.operators import clean, quality
+from marquee.operators import clean, quality, versions
 from marquee.operators.star import build_star
 from marquee.plans import directors, franchises, freshness, geography, genres, makeup
 from marquee.plans.catalog import Catalog
@@ -142,6 +142,40 @@ def build_star_schema(raw: DataFrame, root: str, fail_on_error: bool = True) ->
     return run_star_tests(raw.sparkSession, root, fail_on_error=fail_on_error)
 
 
+def build_tested_star(raw: DataFrame, root: str) -> DataFrame:
+    """Write a star schema that passes every data test, and return the raw rows that it was built from.
+
+    ``root/kept_titles`` has one row for each show_id, ``root/set_aside`` the
+    rows left out, each with a reason.  Fails when a test fails.
+    """
+    spark = raw.sparkSession
+    write_table(versions.keep_one_version(raw), root, "kept_titles")
+    kept = read_table(spark, root, "kept_titles")
+    write_table(versions.rows_set_aside(raw, kept), root, "set_aside")
+    build_star_schema(kept, root)
+    return kept
+
+
+def refresh_dashboard_view(landing: DataFrame | str, root: str, name: str = "catalog_wide") -> DataFrame:
+    """Load the landing files, rebuild the star tables and point the view ``name`` at them.
+
+    The view changes only after everything is written, so a failed load leaves
+    the previous one as it was.
+    """
+    load_raw(landing, root)
+    spark = SparkSession.active()
+    write_star(read_table(spark, root, "raw"), root)
+    return publish_wide_view(spark, root, name)
+
+
+def reload_changes(raw: DataFrame, landing: DataFrame) -> DataFrame:
+    """What a full reload from the landing files would change in the raw table, title by title; nothing is replaced."""
+    loaded, _ = landing_src.load_landing_csv(landing)
+    if loaded.isEmpty():
+        raise LoadFailure("no row was loaded from the landing files")
+    return versions.compare_loads(raw, loaded)
+
+
 def _log(spark: SparkSession, root: str, entries: list[dict]) -> None:
     spark.createDataFrame(entries, STEP_LOG_SCHEMA).write.mode("append").parquet(f"{root.rstrip('/')}/step_log")
 

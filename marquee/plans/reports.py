@@ -73,6 +73,11 @@ def run_explode_title_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     return geography.explode_title_lists(_cat(spark, base_dir).wide)
 
 
+def run_preview_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten raw rows to look at after a load."""
+    return clean.preview_raw(_cat(spark, base_dir).raw)
+
+
 # Staging and profiles.
 
 def run_clean_staging(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -401,3 +406,14 @@ def run_sequel_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_first_season_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listed TV shows by season count, for the ``n`` smallest season counts."""
     return franchises.first_season_counts(_cat(spark, base_dir).weighted())
+
+
+def run_second_season_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which genres, directors and age ratings go with TV shows that reach a second season."""
+    c = _cat(spark, base_dir)
+    return franchises.second_season_links(franchises.tv_seasons(c.fact_f()), c.star)
+
+
+def run_sequel_runtime_creep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether films get longer along a franchise."""
+    return franchises.runtime_by_entry(_cat(spark, base_dir).raw)

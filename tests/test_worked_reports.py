@@ -11,7 +11,7 @@ import pytest
 from marquee.operators import clean, quality
 from marquee.plans import directors, franchises, freshness, genres, geography, makeup
 from marquee.plans.catalog import Catalog
-from tests.helpers import raw_rows
+from tests.helpers import collect, normalised, raw_rows
 
 OAK = dict(show_id="a", type="Movie", title="Oak", director="Ann", cast="Cy", country="India, Japan", date_added="May 1, 2020",
            release_year=2019, rating="PG", duration="90 min", listed_in="Dramas, Comedies", description="x")
@@ -128,3 +128,21 @@ def test_portfolio_reads_the_stored_view(spark, work_root):
     for report in (makeup.additions_by_year_type, geography.leading_countries, franchises.franchise_sizes):
         files = report(stored.weighted(with_titles=True)).inputFiles()
         assert files and all("/weighted_view/" in f for f in files)
+
+
+def test_running_time_along_franchises(spark):
+    film = lambda key, title, year, minutes, kind="Movie": dict(show_id=key, title=title, release_year=year, duration=minutes, type=kind)
+    raw = raw_rows(spark, [
+        film("a", "Harbor", 2000, "90 min"), film("a", " Harbor", 2000, " 90 min"), film("b", "Harbor 2", 2005, "100 min", "movie"),
+        film("c", "Harbor: Dawn", 2005, "120 min"), film("d", "Tides", 1990, "60 min"), film("e", "Tides 2", 1991, "50 min"),
+        film("f", "Tides 3", 1999, "70 min"), film("g", "Alone", 2001, "80 min"), film("h", "Harbor 3", 2010, "80 min"),
+        film("h", "Harbor 3", 2010, "81 min"), film("i", "Tides 4", 2003, "1 Season"), film("j", "Tides 5", None, "90 min"),
+    ])
+    assert collect(franchises.runtime_by_entry(raw)) == normalised([
+        (1, 2, 2, 75.0, 75.0), (2, 2, 3, 90.0, 80.0), (3, 1, 1, 70.0, 60.0),
+    ])
+
+
+def test_raw_preview(spark):
+    raw = raw_rows(spark, [dict(show_id=" a ", title=None)] * 12)
+    assert collect(clean.preview_raw(raw)) == [(" a ", None, None, None, None, None)] * 10

@@ -77,9 +77,11 @@ def run_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A verdict on the URL of every page, by site rules first and then by unwanted words."""
+    """A verdict on the URL of every page, by the site ``rule`` that fits it or else by an unwanted ``word``."""
     rules = [url_filter.site_rule(site, verdict) for site, verdict in SITES.items()] + url_filter.unwanted_pages()
-    return url_filter.judge_urls(read_input(spark, sf_dir, "pages").select("page_id", "url"), rules).select("page_id", "site.*")
+    judged = url_filter.judge_urls(read_input(spark, sf_dir, "pages").select("page_id", "url"), rules).select("page_id", "site.*")
+    by_site = F.col("rule").isin(*SITES)
+    return judged.select("page_id", "host", "path", F.when(by_site, F.col("rule")).alias("rule"), "verdict", F.when(~by_site, F.col("rule")).alias("word"))
 
 
 def run_warc(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -252,3 +252,10 @@ def test_vocabulary_file_counts(spark, data_dir):
         pytest.skip("no vocabulary files here")
     counted = queries.run_token_counts(spark, f"{data_dir}/sf0.001")
     assert counted.filter("n_unknown > 0 or n_pieces < n_words").count() == 0
+
+
+def test_url_query_tells_site_rules_from_words(spark, work_root):
+    urls = ["https://example.org/es/pills", "http://shop.net/pills", "http://shop.net/", None]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{work_root}/pages.parquet")
+    found = {r.page_id: (r.rule, r.verdict, r.word) for r in queries.run_url_filter(spark, work_root).collect()}
+    assert found == {0: ("example.org/es/", "block", None), 1: (None, "block", "pills"), 2: (None, "allow", None), 3: (None, "allow", None)}

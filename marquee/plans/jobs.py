@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import changes, clean, duplicates, people, rating_model
+from marquee.operators import changes, clean, duplicates, people, quality, rating_model
 from marquee.operators.star import bridge_cast, build_star
-from marquee.plans import refresh
+from marquee.plans import refresh, star_updates
 from marquee.sources import landing as landing_src
 from marquee.sources.tables import read_input, read_table, shared_work_root, write_table
 from marquee.streaming import feed
@@ -111,13 +111,12 @@ def run_merge_updates_into_raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_refresh_star_from_updates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rebuild the star schema from the merged raw table and return its row counts."""
+    """Bring a star schema up to date with the change feed, test it and return its row counts."""
     root = shared_work_root(spark, "star-updates")
-    merged = changes.merge_updates_into_raw(_raw(spark, base_dir), _updates(spark, base_dir))
-    write_table(merged.drop("last_change_id"), root, "raw")
-    counts = refresh.write_star(read_table(spark, root, "raw"), root)
-    refresh.run_star_tests(spark, root, fail_on_error=False)
-    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+    star_updates.update_star(_raw(spark, base_dir), _updates(spark, base_dir), root)
+    tables = star_updates.read_updated_star(spark, root)
+    write_table(quality.star_data_tests(tables), root, "data_tests")
+    return spark.createDataFrame([(name, rows.count()) for name, rows in tables.items()], "table_name string, row_count bigint")
 
 
 def run_title_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,12 +33,13 @@ FIELD_IN_RECORD_PATTERN = r"(?<=^|,)(?:" + FIELD_PATTERN + r")"
 
 BOM = "\ufeff"
 
-# Reasons a file is rejected, in the order they are checked.
+# Reasons a file is rejected, in the order they are checked.  ``bad_quotes`` is a
+# quote left open, or one inside a field that is not quoted.
 REJECT_REASONS = [
     "not_csv_path",
     "empty_file",
     "invalid_utf8",
-    "unterminated_quote",
+    "bad_quotes",
     "bad_header",
     "bad_field_count",
     "bad_release_year",
@@ -188,7 +189,7 @@ def classify_files(landing: DataFrame, expected=RAW_COLUMNS) -> DataFrame:
         ("not_csv_path", ~F.col("path").endswith(".csv")),
         ("empty_file", F.coalesce(F.col("length"), F.lit(0)) <= 0),
         ("invalid_utf8", ~F.col("valid_utf8")),
-        ("unterminated_quote", ~F.col("parsed_to_end")),
+        ("bad_quotes", ~F.col("parsed_to_end")),
         ("bad_header", ~F.coalesce(F.col("header") == expected_header, F.lit(False))),
         ("bad_field_count", ~F.forall(body, lambda r: F.size(r) == width)),
         ("bad_release_year", ~F.forall(body, lambda r: _valid_year(F.try_element_at(r, F.lit(year_at))))),
@@ -269,7 +270,7 @@ def load_landing_folder(spark: SparkSession, folder: str, expected=RAW_COLUMNS)
         ("not_csv_path", ~F.col("path").endswith(".csv")),
         ("empty_file", F.coalesce(F.col("length"), F.lit(0)) <= 0),
         ("invalid_utf8", ~F.col("valid_utf8")),
-        ("unterminated_quote", ~F.col("quotes_closed")),
+        ("bad_quotes", ~F.col("quotes_closed")),
         ("bad_header", ~F.coalesce(F.col("header") == expected_header, F.lit(False))),
     ]
     reason = None

@@ -71,6 +71,7 @@ def test_rejections(spark):
         ("landing/extra.csv", extra.encode()),
         ("landing/cut.csv.partial", _good_file()[:200]),
         ("landing/open_quote.csv", (HEADER + '\ns9,Movie,"never closed\n').encode()),
+        ("landing/inches.csv", (HEADER + '\ns9,Movie,The 5" Disk,,,,,,,,,\n').encode()),
     ]
     rows, rejected = landing.load_landing_csv(_files(spark, files))
     reasons = {r.path: r.reason for r in rejected.collect()}
@@ -80,7 +81,8 @@ def test_rejections(spark):
         "landing/bad_year.csv": "bad_release_year",
         "landing/extra.csv": "bad_header",
         "landing/cut.csv.partial": "not_csv_path",
-        "landing/open_quote.csv": "unterminated_quote",
+        "landing/open_quote.csv": "bad_quotes",
+        "landing/inches.csv": "bad_quotes",
     }
     assert rows.count() == len(GOOD_ROWS)
 
@@ -169,7 +171,7 @@ def test_bad_bytes_reject_only_their_file(spark, tmp_path):
     cut = (HEADER + "\n" + _record(GOOD_ROWS[0]) + 's9,Movie,"cut, here\nand on\nand on').encode()
     files = [("landing/ok.csv", _good_file()), ("landing/half.csv", half), ("landing/cut.csv", cut)]
     rows, rejected = landing.load_landing_csv(_files(spark, files))
-    want = {"half.csv": "invalid_utf8", "cut.csv": "unterminated_quote"}
+    want = {"half.csv": "invalid_utf8", "cut.csv": "bad_quotes"}
     assert {r.path.split("/")[-1]: r.reason for r in rejected.collect()} == want
     assert rows.count() == len(GOOD_ROWS)
     audit = {r.file: (r.n_rows, r.ok) for r in landing.audit_landing_files(_files(spark, files)).collect()}

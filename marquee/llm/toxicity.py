@@ -2,8 +2,9 @@
 
 Multiple-instance learning: each sentence gets a probability of being toxic
 from the words it holds, and a document is toxic if any of its sentences is
-(noisy-or).  Only documents are labelled; training finds out which sentences
-are to blame.
+(noisy-or).  Sentences without a telling word do not count, so a text is not
+found toxic for its length.  Only documents are labelled; training finds out
+which sentences are to blame.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ _PREFIX_BYTES = (4, 5)
 #: Least likelihood ratio (as a chi-square value) for a feature to count, and the pull of weights towards 0.
 _SURE = 12.0
 _DECAY = 0.05
+
+#: Least weight of a feature after the fit: one that raises the odds by less than e tells nothing.
+_LEAST_WEIGHT = 1.0
 _FEATURES = 1 + len(_PREFIX_BYTES)
 
 #: Words end at white space and at ASCII punctuation, sentences at these marks and line ends.
@@ -63,19 +67,21 @@ def sentences(texts: Texts) -> Sentences:
 
 
 def _sentence_logits(weights: np.ndarray, bias: float, features: np.ndarray, first_word: np.ndarray) -> np.ndarray:
+    """The logit of each sentence; minus infinity where no feature has a weight."""
     if not len(first_word):
         return np.zeros(0, np.float32)
-    return np.add.reduceat(weights[features].sum(axis=1), first_word) + bias
+    evidence = np.add.reduceat(weights[features].sum(axis=1), first_word)
+    return np.where(evidence > 0, evidence + bias, -np.inf)
 
 
 def _noisy_or(logits: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
-    """The probability that any sentence of a text is toxic; 0 for a text without sentences."""
+    """The probability that any sentence of a text is toxic; 0 for a text without telling ones."""
     return -np.expm1(-np.bincount(text, np.logaddexp(0, logits), n_texts))
 
 
 @dataclass
 class ToxicityModel:
-    weights: np.ndarray
+    weights: np.ndarray  # by feature; 0 for those that tell nothing, never negative
     bias: float
 
     def score(self, found: Sentences, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,17 +112,22 @@ def _telling_features(features: np.ndarray, text_of_word: np.ndarray, toxic: np.
 def fit(features: np.ndarray, first_word: np.ndarray, text: np.ndarray, toxic: np.ndarray, steps: int = 200) -> ToxicityModel:
     """Maximise the likelihood of document labels under noisy-or.
 
-    Only features that tell toxic documents from others get a weight; Adam
-    then takes ``steps`` steps over all documents.
+    Only features that tell toxic documents from others get a weight, and only
+    sentences that hold one take part; Adam then takes ``steps`` steps over all
+    documents.  Common words pass as telling where toxic documents are longer
+    than others; the fit leaves them next to no weight, and they are dropped.
     """
     weights = np.zeros(1 << _FEATURE_BITS, np.float32)
     n_texts, n_sentences = len(toxic), len(first_word)
     if not n_sentences or toxic.min() == toxic.max():
-        return ToxicityModel(weights, 20.0 if n_texts and toxic.min() == 1 else -20.0)
+        return ToxicityModel(weights + np.float32(20 if n_texts and toxic.min() == 1 else 0), 0.0)
     sentence_of_word = np.repeat(np.arange(n_sentences, dtype=np.int32), np.diff(np.concatenate((first_word, [len(features)]))))
     telling = _telling_features(features, text[sentence_of_word], toxic)[features]
     kinds, entry = np.unique(features[telling], return_inverse=True)
-    sentence = sentence_of_word[np.nonzero(telling)[0]]
+    if not len(kinds):
+        return ToxicityModel(weights, 0.0)
+    held, sentence = np.unique(sentence_of_word[np.nonzero(telling)[0]], return_inverse=True)
+    text, n_sentences = text[held], len(held)
 
     theta = np.zeros(len(kinds) + 1)  # the last is the bias
     theta[-1] = np.log(toxic.mean() * n_texts / n_sentences / 10)
@@ -128,7 +139,7 @@ def fit(features: np.ndarray, first_word: np.ndarray, text: np.ndarray, toxic: n
         slope = np.append(np.bincount(entry, pull[sentence], len(kinds)) + _DECAY * theta[:-1], pull.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         theta -= 0.1 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    weights[kinds] = theta[:-1]
+    weights[kinds] = np.where(theta[:-1] >= _LEAST_WEIGHT, theta[:-1], 0)
     return ToxicityModel(weights, float(theta[-1]))
 
 
@@ -190,7 +201,7 @@ def score(documents: DataFrame, model: ToxicityModel, text: str = "text") -> Dat
     """``documents`` with ``toxicity``: a ``score`` from 0 to 1 and the ``sentence`` most to blame for it.
 
     Whole texts are scored, in one pass without a shuffle.  A text that is
-    NULL or has no words scores 0 and has no sentence.  A column named
+    NULL or has no telling words scores 0 and has no sentence.  A column named
     ``toxicity`` is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -201,7 +212,8 @@ def score(documents: DataFrame, model: ToxicityModel, text: str = "text") -> Dat
             found = sentences(texts)
             score, logits = shared.value.score(found, len(texts))
             scores[texts.first_row : texts.first_row + len(texts)] = score
-            order = np.lexsort((-logits, found.text))
+            telling = np.flatnonzero(logits > -np.inf)
+            order = telling[np.lexsort((-logits[telling], found.text[telling]))]
             _, top = np.unique(found.text[order], return_index=True)
             for k in order[top]:
                 row = texts.first_row + found.text[k]

@@ -149,6 +149,20 @@ def test_toxic_words_are_learned_from_document_labels(spark):
     assert toxicity.score(table, toxicity.train(table, labels.limit(0))).count() == 602
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    # Made-up sentences; "grumph" stands for an insult.
+    words = random.Random(8)
+    line = lambda: " ".join(words.choice(VOCABULARY) for _ in range(6))
+    texts = [". ".join([line() for _ in range(words.randint(1, 9))] + ["you grumph"] * (k % 5 == 0)) for k in range(1200)]
+    clean = ". ".join(t for k, t in enumerate(texts) if k >= 800 and k % 5)
+    rows = [*enumerate(texts), (2000, ". ".join([clean] * 20)), (2001, ". ".join([clean] * 20 + ["you grumph"]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(800)], "doc_id long, toxic int")
+    scored = {r["doc_id"]: r["toxicity"] for r in toxicity.score(table, toxicity.train(table, labels)).filter("doc_id >= 2000").collect()}
+    assert scored[2000]["score"] < 0.3 <= scored[2001]["score"]
+    assert "grumph" in scored[2001]["sentence"]
+
+
 def test_packing_keeps_every_word_and_parts_copies(documents):
     sized = queries.sized_documents(documents).coalesce(1)
     cluster = defaultdict(set)

@@ -4,6 +4,9 @@ A k-d tree: all documents are split at a weighted median along the dimension
 in which they differ most, then each half again, until every leaf has the bytes
 of one shard.  Medians come from histograms that Spark sums over all rows; only
 one row for each node of the tree reaches the driver.
+
+Copies of a text share one place on every axis.  Where many of them lie across
+a median, another axis is tried, and only if they do so on all are they parted.
 """
 
 from __future__ import annotations
@@ -24,12 +27,16 @@ TOLERANCE = 0.001
 
 @dataclass
 class Node:
-    """A part of the tree: ``shards`` leaves from number ``first`` on, cut at ``cut`` along ``axis``."""
+    """A part of the tree: ``shards`` leaves from number ``first`` on, cut at ``cut`` along ``axis``.
+
+    Rows that stand at the cut itself are in the lower half if their ``salt`` is below the node's.
+    """
 
     first: int
     shards: int
     axis: int = 0
     cut: int = 0
+    salt: int = 0
     halves: list[Node] = field(default_factory=list)
 
     def leaf_of(self, pick) -> Column:
@@ -37,27 +44,48 @@ class Node:
         if not self.halves:
             return pick(self)
         low, high = self.halves
-        return F.when(F.col(f"k{self.axis}") < F.lit(self.cut), low.leaf_of(pick)).otherwise(high.leaf_of(pick))
+        key = F.col(f"k{self.axis}")
+        below = key < F.lit(self.cut)
+        if self.salt:
+            below |= (key == F.lit(self.cut)) & (F.col("salt") < F.lit(self.salt))
+        return F.when(below, low.leaf_of(pick)).otherwise(high.leaf_of(pick))
 
 
-def _coordinates(rows: DataFrame, dimensions: list[str], bounds: dict[str, float], shard_bytes: float) -> DataFrame:
-    """Scale each dimension to 30 bits and append 32 bits of ``tie``, so that every text has its own place.
-
-    Rows in one place are never parted.  Where they have more bytes than a
-    shard, ``salt`` takes the part of ``tie`` and spreads them.  There are fewer
-    such places than shards, so the list of them can be broadcast.
-    """
-    names, scales = [], []
+@dataclass
+class _Search:
+    """Where a node's cut is looked for: from ``least`` to ``most``, with ``left`` bytes of that range below it."""
+
+    node: Node
+    axes: list[tuple[int, int, int]]  # not tried yet: axis, its least and its greatest key
+    goal: float
+    least: int = 0
+    most: int = 0
+    left: float = 0
+    copies: tuple[int, int, float] | None = None  # on the first axis where copies lie across the median: axis, key, left
+    in_copies: bool = False  # the search goes by salt among these copies
+
+    def next_axis(self) -> None:
+        """Go on along the next axis or, after the last, among the copies themselves."""
+        if self.axes:
+            self.node.axis, self.least, self.most = self.axes.pop(0)
+            self.left = self.goal
+        else:
+            self.node.axis, self.node.cut, self.left = self.copies
+            self.least, self.most, self.in_copies = 0, 2**32 - 1, True
+
+    def key(self) -> Column:
+        key = F.col(f"k{self.node.axis}")
+        return F.when(key == F.lit(self.node.cut), F.col("salt")) if self.in_copies else key
+
+
+def _coordinates(rows: DataFrame, dimensions: list[str], bounds: dict[str, float]) -> DataFrame:
+    """Scale each dimension to 30 bits and append 32 bits of ``tie``, so that every text has its own place."""
+    keys = []
     for n, name in enumerate(dimensions):
         low, high = bounds[f"min_{name}"], bounds[f"max_{name}"]
         scaled = F.lit(0) if low is None or high <= low else (F.coalesce(name, F.lit(low)) - low) / (high - low) * (2**30 - 1)
-        names.append(f"k{n}")
-        scales.append(F.shiftleft(scaled.cast("long"), 32))
-    keyed = rows.select("*", *((scale + F.col("tie")).alias(k) for k, scale in zip(names, scales)))
-    heavy = keyed.groupBy(*names).agg(F.sum("size").alias("heavy")).filter(F.col("heavy") > shard_bytes)
-    tie = F.when(F.col("heavy").isNull(), F.col("tie")).otherwise(F.col("salt"))
-    placed = keyed.join(F.broadcast(heavy), names, "left")
-    return placed.select(*rows.columns, *((scale + tie).alias(k) for k, scale in zip(names, scales))).drop("salt")
+        keys.append((F.shiftleft(scaled.cast("long"), 32) + F.col("tie")).alias(f"k{n}"))
+    return rows.select("*", *keys)
 
 
 def _cut(rows: DataFrame, root: Node, nodes: list[Node], axes: int, shard_bytes: float) -> None:
@@ -70,46 +98,55 @@ def _cut(rows: DataFrame, root: Node, nodes: list[Node], axes: int, shard_bytes:
         .agg(F.sum("size").alias("size"), *(f(f"k{a}").alias(f"{f.__name__}{a}") for a in range(axes) for f in (F.min, F.max)))
         .collect()
     }
-    search = {}
+    search, slack = {}, TOLERANCE * shard_bytes
     for node in nodes:
         if node.first in spans:
             span = spans[node.first]
-            node.axis = max(range(axes), key=lambda a: span[f"max{a}"] - span[f"min{a}"])
+            widest = sorted(range(axes), key=lambda a: span[f"min{a}"] - span[f"max{a}"])
             goal = span["size"] * (node.shards // 2) / node.shards
-            search[node.first] = [node, span[f"min{node.axis}"], span[f"max{node.axis}"], goal]
+            search[node.first] = _Search(node, [(a, span[f"min{a}"], span[f"max{a}"]) for a in widest], goal)
+            search[node.first].next_axis()
     while search:
         nothing = F.lit(None).cast("long")
         key = low = high = width = nothing
-        for first, (node, least, most, _) in search.items():
+        for first, at in search.items():
             here = F.col("node") == first
-            key = F.when(here, F.col(f"k{node.axis}")).otherwise(key)
-            low = F.when(here, F.lit(least)).otherwise(low)
-            high = F.when(here, F.lit(most)).otherwise(high)
-            width = F.when(here, F.lit((most - least) // BINS + 1)).otherwise(width)
+            key = F.when(here, at.key()).otherwise(key)
+            low = F.when(here, F.lit(at.least)).otherwise(low)
+            high = F.when(here, F.lit(at.most)).otherwise(high)
+            width = F.when(here, F.lit((at.most - at.least) // BINS + 1)).otherwise(width)
         histogram = (
             open_rows.select("node", "size", key.alias("key"), low.alias("low"), high.alias("high"), width.alias("width"))
             .filter("key between low and high")
             .groupBy("node", F.expr("(key - low) div width").alias("bin"))
-            .agg(F.sum("size").alias("size"), F.min("key").alias("least"), F.max("key").alias("most"))
+            .agg(F.sum("size").alias("size"), F.min("key").alias("least"), F.max("key").alias("most"), F.count("key").alias("rows"))
         )
         upto = F.sum("size").over(Window.partitionBy("node").orderBy("bin"))
-        goals = F.create_map(*(F.lit(x) for first, s in search.items() for x in (first, float(s[3]))))
+        goals = F.create_map(*(F.lit(x) for first, at in search.items() for x in (first, float(at.left))))
         found = (
             histogram.withColumn("upto", upto)
             .filter(F.col("upto") >= goals[F.col("node")])
             .groupBy("node")
-            .agg(F.min(F.struct("bin", "upto", "size", "least", "most")).alias("at"))
+            .agg(F.min(F.struct("bin", "upto", "size", "least", "most", "rows")).alias("at"))
             .collect()
         )
         for row in found:
-            node, _, _, goal = search[row["node"]]
-            _, upto, inside, least, most = row["at"]
-            left = goal - (upto - inside)
-            if least == most or inside <= TOLERANCE * shard_bytes:
-                node.cut = most + 1 if left > inside / 2 else least
-                del search[row["node"]]
+            at = search[row["node"]]
+            _, upto, inside, least, most, rows_inside = row["at"]
+            left = at.left - (upto - inside)
+            if least < most and inside > slack:
+                at.least, at.most, at.left = least, most, left
+                continue
+            cut = most + 1 if left > inside / 2 else least
+            if at.in_copies:
+                at.node.salt = cut
+            elif rows_inside > 1 and min(left, inside - left) > slack:
+                at.copies = at.copies or (at.node.axis, least, left)
+                at.next_axis()
+                continue
             else:
-                search[row["node"]] = [node, least, most, left]
+                at.node.cut = cut
+            del search[row["node"]]
 
 
 def shard(documents: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
@@ -118,10 +155,9 @@ def shard(documents: DataFrame, dimensions: list[str], shards: int) -> DataFrame
     ``documents`` has ``size`` in bytes, ``tie`` (0 to 2**32 - 1, equal for rows
     that must stay together) and numeric ``dimensions``.  Shards get nearly
     equal bytes.  Rows that agree in all dimensions and ``tie`` stay together,
-    unless they have more bytes than a shard should get; then they are spread
-    like different rows.  NULL in a dimension counts as its smallest value.
-    Columns named k0, k1, ... , part, salt, heavy, shard and slot must not be
-    present.
+    unless no cut beside them gives shards of equal bytes; then they are parted.
+    NULL in a dimension counts as its smallest value.  Columns named k0, k1,
+    ... , part, salt, shard and slot must not be present.
 
     For a target size instead of a number, pass total bytes / target bytes.
     """
@@ -130,7 +166,7 @@ def shard(documents: DataFrame, dimensions: list[str], shards: int) -> DataFrame
     ends = (f(F.col(d).cast("double")).alias(f"{f.__name__}_{d}") for d in dimensions for f in (F.min, F.max))
     bounds = read.agg(F.sum("size").alias("size"), *ends).first().asDict()
     total = bounds["size"] or 0
-    rows = stage(_coordinates(read, dimensions, bounds, total / shards), "shard-rows")
+    rows = stage(_coordinates(read, dimensions, bounds), "shard-rows")
     root = Node(0, shards)
     open_nodes = [root] if shards > 1 and total else []
     while open_nodes:
@@ -148,5 +184,5 @@ def shard(documents: DataFrame, dimensions: list[str], shards: int) -> DataFrame
         placed.withColumn("within", within)
         .join(counts.withColumn("before", before), ["shard", "part"])
         .withColumn("slot", F.col("before") + F.col("within"))
-        .drop("part", "rows", "before", "within", *keys)
+        .drop("part", "rows", "before", "within", "salt", *keys)
     )

@@ -219,6 +219,17 @@ def test_shards_split_copies_that_fill_more_than_one(spark):
     assert len({(r["shard"], r["slot"]) for r in placed}) == 3000
 
 
+@pytest.mark.parametrize("dimensions, together", [(["a", "b"], True), (["a"], False)])
+def test_shards_stay_even_around_copies_that_nearly_fill_one(spark, dimensions, together):
+    # The copies are in the middle by ``a`` and at the end by ``b``.
+    rows = [(k, 100, 5, 50.0, 100.0) if k < 450 else (k, 100, k, float(k * 37 % 101), float(k * 53 % 97)) for k in range(2000)]
+    table = spark.createDataFrame(rows, "doc_id long, size long, tie long, a double, b double").repartition(4)
+    placed = sharding.shard(table, dimensions, 4).collect()
+    assert sorted(r["doc_id"] for r in placed) == list(range(2000))
+    assert all(abs(n - 500) <= 5 for n in Counter(r["shard"] for r in placed).values())
+    assert (len({r["shard"] for r in placed if r["tie"] == 5}) == 1) == together
+
+
 def test_url_rules(spark):
     urls = {
         "http://a.org/x": ("org/", "allow"), "https://example.org/es/1": ("example.org/es/", "block"), "http://M.Example.ORG/en/12": ("example.org/en/1", "block"),

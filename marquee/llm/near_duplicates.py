@@ -220,6 +220,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     a doc_id each get a row; a NULL doc_id is kept, unless it has copies with an
     id.  Other columns of ``documents`` play no part.
     """
+    return _judged(documents, width, percent).drop("text_key")
+
+
+def _judged(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """``near_duplicates`` with ``text_key``, which tells texts that share a doc_id apart."""
     found = stage(sketches(documents, width), "near-duplicate-sketches")
     first_row = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key"))
     nodes = stage(
@@ -249,14 +254,15 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     verdicts = groups.join(smallest, "component").select("set_a", "set_b", "component_id")
     return (
-        found.select("doc_id", "n_shingles", "set_a", "set_b")
+        found.select("doc_id", "text_key", "n_shingles", "set_a", "set_b")
         .join(verdicts, ["set_a", "set_b"], "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
     )
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one document of each group of near duplicates."""
-    dropped = near_duplicates(documents, width, percent).filter("not kept").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    dropped = _judged(documents, width, percent).filter("not kept").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
+    same_row = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
+    return documents.join(dropped, same_row, "left_anti").select(documents.columns)

@@ -101,6 +101,13 @@ def test_near_duplicates_match_all_pairs(documents, monkeypatch, width, percent,
     assert Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == brute_components(ROWS, width, percent)
 
 
+def test_near_copies_go_without_other_texts_of_their_id(spark):
+    text, other = " ".join(VOCABULARY[:150]), " ".join(VOCABULARY[200:300])
+    rows = [(1, text), (2, f"{text} more"), (2, other), (None, f"{text} again")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(1, text), (2, other)]
+
+
 def test_empty_tables(nothing, spark):
     assert near_duplicates.near_duplicates(nothing).count() == 0
     assert digest_index.drop_copies(nothing, digest_index.new_index(spark)).count() == 0

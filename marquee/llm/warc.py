@@ -41,6 +41,22 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def _contradicts(digest: str, payload: bytes) -> bool:
+    """Whether ``digest``, as ``algorithm:value`` in hex or base32, is of another payload; not if its kind is unknown.
+
+    A value without a label is SHA-1 if it looks like one.
+    """
+    label, _, value = digest.rpartition(":")
+    name = label.strip().lower().replace("-", "") or "sha1"
+    if name not in ("md5", "sha1", "sha224", "sha256", "sha384", "sha512"):
+        return False
+    own, value = hashlib.new(name, payload).digest(), value.strip().rstrip("=").upper()
+    in_base32 = base64.b32encode(own).decode().rstrip("=")
+    if len(value) == 2 * len(own) and re.fullmatch("[0-9A-F]+", value):
+        return value != own.hex().upper()
+    return len(value) == len(in_base32) and re.fullmatch("[A-Z2-7]+", value) is not None and value != in_base32
+
+
 def format_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One record: the page as an HTTP response or, with ``refers_to``, as a revisit without its payload.
 
@@ -100,10 +116,11 @@ def parse_record(data: bytes, start: int = 0) -> tuple[dict, int]:
         size = int(size) if size.isdigit() else len(payload)
     elif kind != "revisit":
         payload, size = block, len(block)
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    labelled = fields.get("warc-payload-digest", "")
+    digest = labelled.removeprefix("sha1:") or None
     if kind == "revisit":
         payload = None
-    elif digest and payload is not None and payload_digest(payload) != digest:
+    elif digest and payload is not None and _contradicts(labelled, payload):
         raise Damaged("payload does not match its digest")
     record = {
         "type": kind, "page_id": _page_id(fields.get("warc-record-id")), "url": fields.get("warc-target-uri"),

@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions and round trips, on rows made up for the tests."""
 
+import hashlib
 import os
 import random
 import re
@@ -279,6 +280,18 @@ def test_salvage_reads_on_after_damage(packed):
     assert gaps == [(len(records[0]), len(records[1])), (sum(map(len, records[:5])), len(records[5]))]
 
 
+def test_payload_digests_of_other_kinds():
+    payload = b"a page"
+    own = f"sha1:{warc.payload_digest(payload)}".encode()
+    record = warc.format_record(1, "http://x/1", payload, None)
+    hexed = {name: hashlib.new(name, payload).hexdigest() for name in ("sha1", "sha256", "md5")}
+    for digest in [*(f"{name}:{value}" for name, value in hexed.items()), "crc9:12", hexed["md5"]]:
+        assert warc.parse_record(record.replace(own, digest.encode()))[0]["payload"] == payload
+    for name, value in hexed.items():
+        with pytest.raises(warc.Damaged):
+            warc.parse_record(record.replace(own, f"{name}:{value[::-1]}".encode()))
+
+
 def test_vocabulary_file_counts(spark, data_dir):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("no vocabulary files here")

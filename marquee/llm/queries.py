@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marquee.llm import digest_index, mixing, near_duplicates, packing, quality_rules, sharding, toxicity, url_filter, warc, word_pieces
+from marquee.llm import digest_index, mixing, near_duplicates, packing, quality_rules, repeats, sharding, toxicity, url_filter, warc, word_pieces
 from marquee.llm.text_columns import word_count
 from marquee.sources.tables import read_input, shared_work_root
 
@@ -135,3 +135,16 @@ def run_sharding(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "size", F.col("tie").alias("text_crc32"), F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"),
         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def report_runs(documents: DataFrame) -> DataFrame:
+    """The number of repeating stretches in each document, the longest of them, and digests of all and of the text without them."""
+    found = repeats.repeated_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.select("doc_id", "runs", longest.alias("longest"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    length, start, period = F.col("longest")["length"], -F.col("longest")["col2"], -F.col("longest")["col3"]
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )

@@ -92,15 +92,20 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def byte_sums(texts: Texts) -> np.ndarray:
-    """Running sums from which ``span_hashes`` takes the hash of any span of bytes."""
-    n = len(texts.data)
+def running_sums(codes: np.ndarray) -> np.ndarray:
+    """Sums of a sequence of 64-bit codes, from which ``span_hashes`` takes the hash of any part of it."""
+    n = len(codes)
     up, _ = _powers(max(SLICE_BYTES, 1 << int(n).bit_length()))
-    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[texts.data] * up[:n])))
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * up[:n])))
+
+
+def byte_sums(texts: Texts) -> np.ndarray:
+    """Running sums for the hashes of spans of bytes."""
+    return running_sums(_BYTE_CODES[texts.data])
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans; equal spans have equal hashes wherever they stand."""
+    """64-bit hashes of spans; equal spans have equal hashes wherever they stand."""
     _, down = _powers(max(SLICE_BYTES, 1 << int(len(sums) - 1).bit_length()))
     return mixed((sums[ends] - sums[starts]) * down[starts])
 

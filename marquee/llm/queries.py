@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marquee.llm import digest_index, mixing, near_duplicates, packing, quality_rules, repeats, sharding, toxicity, url_filter, warc, word_pieces
+from marquee.llm import alignment, digest_index, mixing, near_duplicates, packing, quality_rules, repeats, sharding, toxicity, url_filter, warc, word_pieces
 from marquee.llm.text_columns import word_count
 from marquee.sources.tables import read_input, shared_work_root
 
@@ -16,6 +16,7 @@ from marquee.sources.tables import read_input, shared_work_root
 TOXIC = 0.3
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 SITES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
@@ -148,3 +149,13 @@ def report_runs(documents: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
         F.floor(1000 * length / period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
     )
+
+
+def run_alignment(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, by the files in ``tokenizers`` or in TOKENIZER_DIR."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, TOKENIZERS[0]), encoding="utf-8") as a, open(os.path.join(folder, TOKENIZERS[1]), "rb") as b:
+        aligned = alignment.align(read_input(spark, sf_dir, "documents"), a.read(), b.read())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    found = aligned.select("row", "doc_id", "n_a", "n_b", digest.alias("groups_sha256")).join(alignment.count_links(aligned), "row")
+    return found.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")

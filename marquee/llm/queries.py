@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marquee.llm import alignment, digest_index, mixing, near_duplicates, packing, quality_rules, repeats, sharding, toxicity, url_filter, warc, word_pieces
+from marquee.llm import alignment, digest_index, mixing, near_duplicates, packing, personal_data, quality_rules, repeats, sharding, toxicity, url_filter, warc, word_pieces
 from marquee.llm.text_columns import word_count
 from marquee.sources.tables import read_input, shared_work_root
 
@@ -159,3 +159,20 @@ def run_alignment(spark: SparkSession, sf_dir: str, tokenizers: str | None = Non
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     found = aligned.select("row", "doc_id", "n_a", "n_b", digest.alias("groups_sha256")).join(alignment.count_links(aligned), "row")
     return found.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def report_personal_data(documents: DataFrame) -> DataFrame:
+    """Where each document has personal data, or words that reveal some that other documents have."""
+    found = personal_data.find_personal_data(documents, personal_data.revealing_terms(documents))
+    kinds = [kind.name for kind in personal_data.KINDS]
+    place = lambda kind: F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+    places = lambda names: F.concat_ws(",", *map(place, names))
+    return found.select(
+        "doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in kinds),
+        F.sha2(places(kinds), 256).alias("base_sha256"), places([*kinds, "term"]).alias("spans"),
+    )
+
+
+def run_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in all documents."""
+    return report_personal_data(read_input(spark, sf_dir, "documents"))

@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 
 from marquee.llm import alignment, digest_index, mixing, near_duplicates, packing, personal_data, quality_rules, repeats, sharding, toxicity, url_filter, warc, word_pieces
 from marquee.llm.text_columns import word_count
-from marquee.sources.tables import read_input, shared_work_root
+from marquee.sources.tables import read_input, shared_work_root, stage
 
 #: Scores from here on count as toxic.
 TOXIC = 0.3
@@ -95,7 +95,9 @@ def run_warc(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def run_exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which document stays of each group with the same text."""
-    found = digest_index.find_copies(read_input(spark, sf_dir, "documents"), digest_index.new_index(spark))
+    index = digest_index.new_index(spark)
+    found = stage(digest_index.find_copies(read_input(spark, sf_dir, "documents"), index, "first"), "exact-copies")
+    digest_index.add_batch(found.filter("kept"), index, "first", "digest")
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 

@@ -83,6 +83,14 @@ def plan_mix(documents: DataFrame, weights: DataFrame, share: float = 1.5, most:
     return stage(plan.join(thresholds, F.col("name").eqNullSafe(F.col("cut")), "left").drop("cut", "budget", "weight"), "mix-plan")
 
 
+def _taken(documents: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """Each document as ``row``, with its source's numbers and its own ``times`` in ``mix``."""
+    rows = documents.select(F.struct("*").alias("row"), F.col("source").alias("of"), _place(seed).alias("place"))
+    joined = rows.join(plan.select("name", F.struct("*").alias("mix")), F.col("of").eqNullSafe(F.col("name")))
+    once_more = F.coalesce(F.col("place") < F.col("mix.threshold"), F.lit(False)).cast("long")
+    return joined.select("row", F.struct("mix.source_size", "mix.target", (F.col("mix.times") + once_more).alias("times")).alias("mix"))
+
+
 def times_taken(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     """``documents`` with ``mix``: source_size, target, and ``times``, from 0 on, that the mix takes each one.
 
@@ -92,14 +100,11 @@ def times_taken(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFra
     Sources without words have a target of 0.  A column named ``mix`` is
     replaced.
     """
-    once_more = F.coalesce(_place(seed) < F.col("mix.threshold"), F.lit(False)).cast("long")
-    by_source = plan.select(F.col("name").alias("mixed_source"), F.struct("*").alias("mix"))
-    taken = F.struct("mix.source_size", "mix.target", (F.col("mix.times") + once_more).alias("times"))
-    joined = documents.drop("mix").join(by_source, F.col("source").eqNullSafe(F.col("mixed_source")))
-    return joined.withColumn("mix", taken).drop("mixed_source")
+    kept = [F.col("row")[name].alias(name) for name in documents.columns if name != "mix"]
+    return _taken(documents, plan, seed).select(*kept, "mix")
 
 
 def mixed(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     """``documents`` as the mix takes them: some left out, some more than once."""
     copies = F.explode(F.array_repeat(F.lit(0), F.col("mix.times").cast("int")))
-    return times_taken(documents, plan, seed).withColumn("mix", copies).drop("mix")
+    return _taken(documents, plan, seed).select("row", copies.alias("copy")).select("row.*")

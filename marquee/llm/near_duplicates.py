@@ -264,5 +264,6 @@ def _judged(documents: DataFrame, width: int, percent: int) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one document of each group of near duplicates."""
     dropped = _judged(documents, width, percent).filter("not kept").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
-    same_row = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
-    return documents.join(dropped, same_row, "left_anti").select(documents.columns)
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_key"))
+    same_row = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("key"))
+    return rows.join(dropped, same_row, "left_anti").select("row.*")

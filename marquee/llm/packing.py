@@ -80,30 +80,42 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
     return placed
 
 
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
+    """The rows in portions of PACKED_TOGETHER, whatever the size of the batches."""
+    waiting, rows = [], 0
+    for batch in batches:
+        while rows + batch.num_rows >= PACKED_TOGETHER:
+            waiting.append(batch.slice(0, PACKED_TOGETHER - rows))
+            yield pa.Table.from_batches(waiting).to_pydict()
+            batch, waiting, rows = batch.slice(PACKED_TOGETHER - rows), [], 0
+        waiting.append(batch)
+        rows += batch.num_rows
+    if rows:
+        yield pa.Table.from_batches(waiting).to_pydict()
+
+
 def _pack_partition(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
     sequence_id = None
-    for batch in batches:
-        for start in range(0, batch.num_rows, PACKED_TOGETHER):
-            columns = batch.slice(start, PACKED_TOGETHER).to_pydict()
-            if sequence_id is None:
-                sequence_id = columns["part"][0] << 40
-            full, rest, rows = [], [], []
-            for doc_id, size, source, cluster in zip(columns["doc_id"], columns["size"], columns["source"], columns["cluster"]):
-                whole, left = divmod(size, capacity)
-                full += [(doc_id, k, k * capacity, capacity) for k in range(whole)]
-                if left:
-                    rest.append(((doc_id, whole, whole * capacity, left), source, cluster))
-                elif not size:
-                    rows.append((doc_id, 0, 0, 0, None, None))
-            for piece in full:
-                rows.append((*piece, sequence_id, 0))
-                sequence_id += 1
-            placed = best_fit([p[3] for p, _, _ in rest], [s for _, s, _ in rest], [c for _, _, c in rest], capacity)
-            rows += [(*piece, sequence_id + sequence, position) for (piece, _, _), (sequence, position) in zip(rest, placed)]
-            sequence_id += 1 + max((sequence for sequence, _ in placed), default=-1)
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
-            names = ["doc_id", "piece", "first_word", "n_words", "sequence", "position"]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+    for columns in _together(batches):
+        if sequence_id is None:
+            sequence_id = columns["part"][0] << 40
+        full, rest, rows = [], [], []
+        for doc_id, size, source, cluster in zip(columns["doc_id"], columns["size"], columns["source"], columns["cluster"]):
+            whole, left = divmod(size, capacity)
+            full += [(doc_id, k, k * capacity, capacity) for k in range(whole)]
+            if left:
+                rest.append(((doc_id, whole, whole * capacity, left), source, cluster))
+            elif not size:
+                rows.append((doc_id, 0, 0, 0, None, None))
+        for piece in full:
+            rows.append((*piece, sequence_id, 0))
+            sequence_id += 1
+        placed = best_fit([p[3] for p, _, _ in rest], [s for _, s, _ in rest], [c for _, _, c in rest], capacity)
+        rows += [(*piece, sequence_id + sequence, position) for (piece, _, _), (sequence, position) in zip(rest, placed)]
+        sequence_id += 1 + max((sequence for sequence, _ in placed), default=-1)
+        types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
+        names = ["doc_id", "piece", "first_word", "n_words", "sequence", "position"]
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
 
 def pack(documents: DataFrame, capacity: int = 2048) -> DataFrame:

@@ -144,66 +144,94 @@ class _Window:
             self.start, self.data = at, self.file.read(1 << 20)
         return self.data[at - self.start : at - self.start + n]
 
-
-def _member(window: _Window, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at`` and where it ends; raises Damaged."""
+    def read_all(self, at: int, n: int) -> bytes:
+        """The ``n`` bytes from ``at`` on, or what the file has of them."""
+        if self.start <= at and at + n <= self.start + len(self.data):
+            return self.data[at - self.start : at - self.start + n]
+        if at >= self.file.size():
+            return b""
+        self.file.seek(at)
+        return self.file.read(n)
+
+
+def _member(window: _Window, at: int) -> tuple[bytes, int, str | None]:
+    """What the gzip member at ``at`` gives, where it ends, and what is wrong with it, if anything."""
     inflate, parts = zlib.decompressobj(31), []
     while not inflate.eof:
         chunk = window.read(at, _CHUNK if parts else 4096)
         if not chunk:
-            raise Damaged("archive ends within a member")
+            return b"".join(parts), at, "archive ends within a member"
         try:
             parts.append(inflate.decompress(chunk))
-        except zlib.error as error:
-            raise Damaged("member does not unpack") from error
+        except zlib.error:
+            return b"".join(parts), at, "member does not unpack"
         at += len(chunk) - len(inflate.unused_data)
-    return b"".join(parts), at
+    return b"".join(parts), at, None
 
 
-def _plain(window: _Window, at: int) -> tuple[dict, int]:
-    """The record at ``at`` of an archive that is not compressed; raises Damaged."""
-    data = b""
-    while True:
-        more = window.read(at + len(data), max(_CHUNK, len(data)))
-        data += more
+def _records_in(data: bytes) -> tuple[list[dict], str | None]:
+    """All valid records in the content of a member, and the first problem between them."""
+    found, start, problem = [], 0, None
+    while 0 <= start < len(data):
         try:
-            record, end = parse_record(data)
-            return record, at + end
-        except Damaged:
-            head_end = data.find(b"\r\n\r\n")
-            size = _fields(data[:head_end]).get("content-length", "") if head_end >= 0 else ""
-            whole = size.isdigit() and len(data) >= head_end + 8 + int(size)
-            if not more or whole or not data.startswith(_VERSION[: len(data)]) or (head_end < 0 and len(data) > 16 * _CHUNK):
-                raise
+            record, start = parse_record(data, start)
+            found.append(record)
+        except Damaged as damage:
+            problem = problem or str(damage)
+            start = data.find(_VERSION, start + 1)
+    return found, problem
+
+
+def _plain(window: _Window, at: int) -> tuple[dict, int]:
+    """The record at ``at`` of an archive that is not compressed; raises Damaged.
+
+    Its end is looked at before the record is read, so that a wrong length costs nothing.
+    """
+    head = bytearray()
+    while (head_end := head.find(b"\r\n\r\n")) < 0:
+        more = window.read_all(at + len(head), max(4096, len(head)))
+        head += more
+        if not more or not head.startswith(_VERSION) or len(head) > 16 * _CHUNK:
+            raise Damaged("no version line" if not head.startswith(_VERSION) else "header cut off")
+    size = _fields(bytes(head[:head_end])).get("content-length", "")
+    if not size.isdigit():
+        raise Damaged("no content length")
+    whole = head_end + 8 + int(size)
+    if window.read_all(at + whole - 4, 4) != b"\r\n\r\n":
+        raise Damaged("block cut off or of another length")
+    record, end = parse_record(window.read_all(at, whole))
+    return record, at + end
 
 
 def _next_start(window: _Window, at: int) -> int | None:
     """The next place from ``at`` on where a gzip member or a version line could begin."""
-    while chunk := window.read(at):
+    beyond = len(_VERSION) - 1
+    while True:
+        chunk = window.read_all(at, _CHUNK + beyond)
         places = [p for p in (chunk.find(_GZIP_START), chunk.find(_VERSION)) if p >= 0]
         if places:
             return at + min(places)
-        if len(chunk) < len(_VERSION):
-            chunk += window.read(at + len(chunk))
-            if not any(s in chunk for s in (_GZIP_START, _VERSION)):
-                return None if len(chunk) < len(_VERSION) else _next_start(window, at + len(chunk) - len(_VERSION) + 1)
-            return at + min(p for p in (chunk.find(_GZIP_START), chunk.find(_VERSION)) if p >= 0)
-        at += len(chunk) - len(_VERSION) + 1
-    return None
+        if len(chunk) < _CHUNK + beyond:
+            return None
+        at += _CHUNK
 
 
 def read_records(file: pa.NativeFile) -> Iterator[dict]:
-    """All valid records of an archive, and a row with ``problem`` for each gap between them."""
+    """All valid records of an archive, and a row with ``problem`` for each gap between them.
+
+    A damaged member that still gives some records is reported as a gap too.
+    """
     window, at = _Window(file), 0
     gap, problem = None, None
     while window.read(at, 1):
+        wrong = cut = None
         try:
             if window.read(at, 2) == _GZIP_START[:2]:
-                data, end = _member(window, at)
-                found, start = [], 0
-                while start < len(data):
-                    record, start = parse_record(data, start)
-                    found.append(record)
+                data, end, cut = _member(window, at)
+                found, wrong = _records_in(data)
+                if (wrong or cut) and not found:
+                    raise Damaged(cut or wrong)
+                wrong = cut or wrong
             else:
                 record, end = _plain(window, at)
                 found = [record]
@@ -220,10 +248,14 @@ def read_records(file: pa.NativeFile) -> Iterator[dict]:
             gap = None
         for record in found:
             yield {"offset": at, "length": end - at, **record}
-        at = end
+        after = _next_start(window, at + 1) if cut else end
+        if wrong:
+            yield {"offset": at, "length": (file.size() if after is None else after) - at, "problem": wrong}
+        if after is None:
+            return
+        at = after
     if gap is not None:
-        file.seek(0, 2)
-        yield {"offset": gap, "length": file.tell() - gap, "problem": problem}
+        yield {"offset": gap, "length": file.size() - gap, "problem": problem}
 
 
 def _file_system(path: str) -> tuple[pafs.FileSystem, str]:

@@ -111,7 +111,7 @@ def test_near_copies_go_without_other_texts_of_their_id(spark):
 
 def test_empty_tables(nothing, spark):
     assert near_duplicates.near_duplicates(nothing).count() == 0
-    assert digest_index.drop_copies(nothing, digest_index.new_index(spark)).count() == 0
+    assert digest_index.drop_copies(nothing, digest_index.new_index(spark), "one").count() == 0
     assert packing.pack(queries.sized_documents(nothing)).count() == 0
     assert mixing.mixed(nothing, queries.plan_mix(nothing)).count() == 0
     assert quality_rules.judge_quality(nothing).count() == 0
@@ -119,15 +119,26 @@ def test_empty_tables(nothing, spark):
 
 def test_exact_copies_over_two_batches(documents, spark):
     index = digest_index.new_index(spark)
-    kept = digest_index.drop_copies(documents, index)
-    best = {}
+    kept = digest_index.drop_copies(documents, index, "one").collect()
+    groups = defaultdict(list)
     for row in ROWS:
-        best[row[1] or ""] = max(best.get(row[1] or "", -1), -1 if row[0] is None else row[0])
-    assert kept.columns == documents.columns
-    assert sorted((r["text"] or "", r["doc_id"]) for r in kept.collect()) == sorted(best.items())
-    again = digest_index.find_copies(documents, index).collect()
-    assert {(r["doc_id"]) for r in again if r["kept"]} == set(best.values())
-    assert digest_index.drop_copies(documents, index).count() == 0
+        groups[row[1] or ""].append(-1 if row[0] is None else row[0])
+    best = sorted((text, max(ids)) for text, ids in groups.items())
+    assert sorted((r["text"] or "", r["doc_id"]) for r in kept) == best
+    # The job stops before, while or after it adds the batch, and runs again.
+    digest_index.add_batch(spark.createDataFrame(kept[:20], documents.schema), index, "one")
+    for _ in range(2):
+        again = digest_index.drop_copies(documents, index, "one")
+        assert again.columns == documents.columns
+        assert sorted((r["text"] or "", r["doc_id"]) for r in again.collect()) == best
+        digest_index.add_batch(spark.createDataFrame(kept, documents.schema), index, "one")
+        assert spark.table(index).count() == len(best)
+    more = documents.limit(30).unionByName(spark.createDataFrame([(5000, "new", None, None, None, None)], DOCUMENT))
+    assert [r["doc_id"] for r in digest_index.drop_copies(more, index, "two").collect()] == [5000]
+    sha = lambda text: hashlib.sha256(text.encode()).digest()
+    expected = Counter((row[0], sha(row[1] or ""), max(ids), len(ids)) for row in ROWS for ids in [groups[row[1] or ""]])
+    found = digest_index.find_copies(documents, index, "two").collect()
+    assert Counter((r["doc_id"], bytes(r["digest"]), r["keep_id"], r["group_size"]) for r in found) == expected
 
 
 def test_quality_measures(documents):
@@ -190,6 +201,39 @@ def test_packing_keeps_every_word_and_parts_copies(documents):
         assert len(once) == len(set(once))
 
 
+def fullest_that_fits(sizes, sources, clusters, capacity):
+    """Best fit by looking at every sequence for every document."""
+    order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
+    source = dict(zip(order, packing._source_bits([sources[i] for i in order], sizes, capacity)))
+    room, held, placed = [], [], {}
+    for i in order:
+        own = {("source", source[i]), ("cluster", clusters[i])}
+        fits = [(room[s], s) for s in range(len(room)) if room[s] >= sizes[i] and not held[s] & own]
+        if not fits:
+            room.append(capacity)
+            held.append(set())
+        s = min(fits)[1] if fits else len(room) - 1
+        placed[i] = s, capacity - room[s]
+        room[s] -= sizes[i]
+        held[s] |= own
+    return [placed[i] for i in range(len(sizes))]
+
+
+@given(st.lists(st.tuples(st.integers(1, 40), st.sampled_from("aaab"), st.integers(0, 12)), min_size=1, max_size=60))
+def test_packing_matches_a_search_of_all_sequences(documents):
+    assert packing.best_fit(*map(list, zip(*documents)), 40) == fullest_that_fits(*map(list, zip(*documents)), 40)
+
+
+def test_packing_does_not_depend_on_batches(spark, documents, monkeypatch):
+    sized, setting = queries.sized_documents(documents).coalesce(1), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    found = []
+    for n in (7, 10_000):
+        spark.conf.set(setting, n)
+        found.append(sorted(map(str, packing.pack(sized, capacity=256).collect())))
+    spark.conf.unset(setting)
+    assert found[0] == found[1]
+
+
 def test_mix_reaches_targets(spark):
     rows = [(k, "big" if k % 3 else None if k % 2 else f"s{k % 7}", k % 50) for k in range(4000)]
     table = spark.createDataFrame(rows, "doc_id long, source string, size long")
@@ -280,6 +324,32 @@ def test_salvage_reads_on_after_damage(packed):
     assert gaps == [(len(records[0]), len(records[1])), (sum(map(len, records[:5])), len(records[5]))]
 
 
+def test_salvage_within_one_member():
+    records = [warc.format_record(k, f"http://x/{k}", bytes([65 + k]) * 3000, None) for k in range(6)]
+    # Deliberately corrupted: the third record has another length than it says.
+    records[2] = records[2].replace(b"C" * 3000, b"C" * 2990)
+    pack = zlib.compressobj(6, zlib.DEFLATED, 31)
+    packed = pack.compress(b"".join(records)) + pack.flush()
+    found = list(warc.read_records(pa.BufferReader(packed)))
+    assert [r["page_id"] for r in found if "page_id" in r] == [0, 1, 3, 4, 5]
+    assert [(r["offset"], r["length"]) for r in found if r.get("problem")] == [(0, len(packed))]
+    whole = warc.format_record(9, "http://x/9", rng.randbytes(400_000), None)
+    pack = zlib.compressobj(6, zlib.DEFLATED, 31)
+    cut = (pack.compress(records[0] + whole) + pack.flush())[:-1000]
+    found = list(warc.read_records(pa.BufferReader(cut + packed)))
+    assert [r["page_id"] for r in found if "page_id" in r] == [0, 0, 1, 3, 4, 5]
+
+
+def test_long_gaps_and_wrong_lengths_in_plain_archives():
+    record = warc.format_record(1, "http://x/1", b"a" * 300_000, None)
+    # Deliberately corrupted: zeros for a record, and a length that leads far beyond it or past the end.
+    wrong = [record.replace(b"Content-Length: 3000", b"Content-Length: %d" % n, 1) for n in (30, 90000000)]
+    archive = record + bytes(80 << 20) + wrong[0] + record + wrong[1] + record
+    found = list(warc.read_records(pa.BufferReader(archive)))
+    assert [r.get("page_id") for r in found] == [1, None, 1, None, 1]
+    assert sum(r["length"] for r in found) == len(archive)
+
+
 def test_payload_digests_of_other_kinds():
     payload = b"a page"
     own = f"sha1:{warc.payload_digest(payload)}".encode()

@@ -10,6 +10,7 @@ stage never repeats the ones before it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.llm import digest_index, mixing, near_duplicates, packing, queries, toxicity
 from marquee.sources.tables import read_input, stage
@@ -18,13 +19,14 @@ from marquee.sources.tables import read_input, stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model learned from ``labels`` does not find toxic."""
     labels = read_input(spark, sf_dir, "labels").filter(~queries.is_held_out())
-    scored = toxicity.score(docs, toxicity.train(docs, labels))
-    return scored.filter(scored["toxicity"]["score"] < queries.TOXIC).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    scored = toxicity.score(rows, toxicity.train(docs, labels))
+    return scored.filter(scored["toxicity"]["score"] < queries.TOXIC).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document for each text."""
-    return digest_index.drop_copies(docs, digest_index.new_index(spark))
+    return digest_index.drop_copies(docs, digest_index.new_index(spark), "documents")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

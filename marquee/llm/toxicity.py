@@ -29,8 +29,10 @@ _PREFIX_BYTES = (4, 5)
 _SURE = 12.0
 _DECAY = 0.05
 
-#: Least weight of a feature after the fit: one that raises the odds by less than e tells nothing.
-_LEAST_WEIGHT = 1.0
+#: Least weights that a feature may need after the fit.  Training labels alone decide: each half of the
+#: labelled texts is scored by a model of the other half, also with clean texts joined to long ones.
+_LEAST_WEIGHTS = (0.0, 0.5, 1.0, 1.5, 2.0, 2.5, 3.0)
+_LONG_WORDS = 50_000
 _FEATURES = 1 + len(_PREFIX_BYTES)
 
 #: Words end at white space and at ASCII punctuation, sentences at these marks and line ends.
@@ -109,13 +111,54 @@ def _telling_features(features: np.ndarray, text_of_word: np.ndarray, toxic: np.
     return (share > rate) & (bad >= 3) & (2 * gain > _SURE)
 
 
-def fit(features: np.ndarray, first_word: np.ndarray, text: np.ndarray, toxic: np.ndarray, steps: int = 200) -> ToxicityModel:
+def _part(features: np.ndarray, first_word: np.ndarray, text: np.ndarray, toxic: np.ndarray, chosen: np.ndarray) -> tuple:
+    """What ``fit`` takes, of the ``chosen`` texts only."""
+    sizes, kept = np.diff(np.append(first_word, len(features))), chosen[text]
+    words, sizes = features[np.repeat(kept, sizes)], sizes[kept]
+    return words, np.cumsum(sizes) - sizes, (np.cumsum(chosen) - 1)[text[kept]], toxic[chosen]
+
+
+def _losses(model: ToxicityModel, features: np.ndarray, first_word: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> list[float]:
+    """For each of _LEAST_WEIGHTS, how badly a model foretells labels, long clean texts included."""
+    words = np.bincount(text, np.diff(np.append(first_word, len(features))), len(toxic))
+    clean = np.flatnonzero(toxic == 0)
+    group = np.zeros(len(toxic), np.int64)
+    group[clean] = 1 + np.cumsum(words[clean]) // _LONG_WORDS
+    losses = []
+    for least in _LEAST_WEIGHTS:
+        logits = _sentence_logits(np.where(model.weights >= least, model.weights, 0), model.bias, features, first_word)
+        right = np.abs(1 - toxic - _noisy_or(logits, text, len(toxic)))
+        long = 1 - _noisy_or(logits, group[text], int(group.max()) + 1)[1:]
+        losses.append(-np.log(np.clip(right, 1e-6, 1)).mean() - (np.log(np.clip(long, 1e-6, 1)).mean() if len(long) else 0))
+    return losses
+
+
+def fit_checked(features: np.ndarray, first_word: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
+    """``fit`` with the least weight that does best where each half of the texts foretells the other.
+
+    Equal texts are in the same half.
+    """
+    least = 1.0
+    if len(first_word):
+        content = np.bincount(text, np.add.reduceat(features[:, 0], first_word, dtype=np.int64), len(toxic))
+        first = content % 2 == 0
+        losses = np.zeros(len(_LEAST_WEIGHTS))
+        for half in (first, ~first):
+            if half.any() and not half.all():
+                model = fit(*_part(features, first_word, text, toxic, half), least_weight=0)
+                losses += _losses(model, *_part(features, first_word, text, toxic, ~half))
+        least = _LEAST_WEIGHTS[int(np.argmin(losses))]
+    return fit(features, first_word, text, toxic, least_weight=least)
+
+
+def fit(features: np.ndarray, first_word: np.ndarray, text: np.ndarray, toxic: np.ndarray, steps: int = 200, least_weight: float = 1.0) -> ToxicityModel:
     """Maximise the likelihood of document labels under noisy-or.
 
     Only features that tell toxic documents from others get a weight, and only
     sentences that hold one take part; Adam then takes ``steps`` steps over all
     documents.  Common words pass as telling where toxic documents are longer
-    than others; the fit leaves them next to no weight, and they are dropped.
+    than others; the fit leaves them next to no weight, and those below
+    ``least_weight`` are dropped.
     """
     weights = np.zeros(1 << _FEATURE_BITS, np.float32)
     n_texts, n_sentences = len(toxic), len(first_word)
@@ -139,7 +182,7 @@ def fit(features: np.ndarray, first_word: np.ndarray, text: np.ndarray, toxic: n
         slope = np.append(np.bincount(entry, pull[sentence], len(kinds)) + _DECAY * theta[:-1], pull.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         theta -= 0.1 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    weights[kinds] = np.where(theta[:-1] >= _LEAST_WEIGHT, theta[:-1], 0)
+    weights[kinds] = np.where(theta[:-1] >= least_weight, np.maximum(theta[:-1], 0), 0)
     return ToxicityModel(weights, float(theta[-1]))
 
 
@@ -184,7 +227,7 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = TRAINING
     held = pc.divide(pc.binary_length(rows["sentences"]), 4).to_numpy()
     size, words = _contents(rows["sentences"]), _contents(rows["words"]).reshape(-1, _FEATURES)
     del rows
-    return fit(words, np.cumsum(size) - size, np.repeat(np.arange(len(toxic), dtype=np.int32), held), toxic)
+    return fit_checked(words, np.cumsum(size) - size, np.repeat(np.arange(len(toxic), dtype=np.int32), held), toxic)
 
 
 def _contents(column: pa.ChunkedArray) -> np.ndarray:

@@ -13,7 +13,9 @@ into ranges of equal size that Spark deals to all tasks, and joined in a tree.
 
 from __future__ import annotations
 
+import os
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, chain
@@ -93,17 +95,6 @@ def join(f: Fragment, g: Fragment) -> Fragment:
     return Fragment(*sums, f.head_a, f.head_b, closed, g.tail_a, g.tail_b, pairs, times)
 
 
-def _grouped(tokens: dict[int, int], common: set[int]) -> tuple[list[str], str]:
-    """Token ids by the common end that closes them, and those after the last one."""
-    groups, rest = [], []
-    for end, n in tokens.items():
-        rest.append(str(n))
-        if end in common:
-            groups.append(",".join(rest))
-            rest = []
-    return groups, ",".join(rest)
-
-
 def _byte_of_character() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary entry stands for.
 
@@ -121,53 +112,77 @@ class TokenizerPair:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         self.a = Tokenizer.from_str(vocabulary)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=model)
         byte = _byte_of_character()
-        self.bytes_a = {n: bytes(byte.get(c, 63) for c in entry) for entry, n in self.a.get_vocab().items()}
+        entries = {n: entry for entry, n in self.a.get_vocab().items()}
         pieces = [self.b.id_to_piece(n) for n in range(self.b.get_piece_size())]
-        self.bytes_b = [
-            bytes([int(p[3:5], 16)]) if self.b.is_byte(n) else p.replace("▁", " ").encode() for n, p in enumerate(pieces)
-        ]
+        if self.a.normalizer or not byte.keys() <= set(entries.values()):
+            raise ValueError("tokenizer A must keep every byte")
+        self.bytes_a = [bytes(byte.get(c, 63) for c in entries.get(n, "")) for n in range(max(entries) + 1)]
+        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(n) else p.replace("▁", " ").encode() for n, p in enumerate(pieces)]
+        self.sizes = [[len(content) for content in side] for side in (self.bytes_a, self.bytes_b)]
+        self.names = [str(n) for n in range(max(map(len, self.sizes)))]
         self.known: dict[str, tuple | None] = {}
 
-    def tokens(self, word: str) -> tuple[list[int], list[int]] | None:
-        """Ids of a space and ``word`` by both tokenizers; None if their bytes are not those of the text."""
-        a, b = self.a.encode(f" {word}", add_special_tokens=False).ids, self.b.encode(word)
-        text = f" {word}".encode()
-        same = b"".join([self.bytes_a[n] for n in a]) == text == b"".join([self.bytes_b[n] for n in b])
-        return (a, b) if same else None
-
-    def fragment(self, ids: tuple[list[int], list[int]], least: int, most: int) -> Fragment:
-        """The fragment of the tokens that end after byte ``least`` of the word, up to ``most``."""
-        a, b = (
-            {end: n for end, n in zip(accumulate([len(content[n]) for n in own]), own) if least < end <= most}
-            for own, content in zip(ids, (self.bytes_a, self.bytes_b))
-        )
-        common = a.keys() & b.keys()
-        pairs = [n << 32 | b[end] for end, n in a.items() if end in common]
-        (groups_a, tail_a), (groups_b, tail_b) = (_grouped(side, common) for side in (a, b))
-        head = (groups_a[0], groups_b[0]) if common else ("", "")
-        closed = ";".join(map("|".join, zip(groups_a[1:], groups_b[1:])))
-        return Fragment(True, len(a), len(b), bool(common), *head, closed, tail_a, tail_b, pairs, [1] * len(pairs))
+    def tokens(self, words: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
+        """Ids of a space and each word by both tokenizers; None if their bytes are not those of the text."""
+        spaced, contents = [f" {w}" for w in words], self.bytes_b
+        for text, a, b in zip(spaced, self.a.encode_batch_fast(spaced, add_special_tokens=False), self.b.encode(words, num_threads=1)):
+            yield (a.ids, b) if text.encode() == b"".join([contents[n] for n in b]) else None
+
+    def _groups(self, ids_a: list[int], ids_b: list[int], at_a: int = 0, at_b: int = 0) -> tuple:
+        """Groups of tokens that begin at bytes ``at_a`` and ``at_b``: their texts and links, and the tokens still open."""
+        (size_a, size_b), names = self.sizes, self.names
+        groups, pairs, open_a, open_b = [], [], [], []
+        rest, b = iter(ids_b), 0
+        for a in ids_a:
+            at_a += size_a[a]
+            open_a.append(names[a])
+            while at_b < at_a and (b := next(rest, None)) is not None:
+                at_b += size_b[b]
+                open_b.append(names[b])
+            if at_a == at_b:
+                groups.append(f"{','.join(open_a)}|{','.join(open_b)}")
+                pairs.append(a << 32 | b)
+                open_a, open_b = [], []
+        open_b.extend([names[b] for b in rest])
+        return groups, tuple(pairs), open_a, open_b
+
+    def fragment(self, ids: tuple[list[int], list[int]] | None, least: int, most: int) -> Fragment:
+        """The fragment of the tokens of a word that end after byte ``least``, up to ``most``."""
+        if ids is None:
+            return Fragment(valid=False)
+        own, begins = [], []
+        for side, size in zip(ids, self.sizes):
+            ends = list(accumulate([size[n] for n in side]))
+            first = bisect_right(ends, least)
+            own.append(side[first : bisect_right(ends, most)])
+            begins.append(ends[first - 1] if first else 0)
+        groups, pairs, *rest = self._groups(*own, *begins)
+        head = groups[0].split("|") if groups else ("", "")
+        return Fragment(True, *map(len, own), bool(groups), *head, ";".join(groups[1:]), *map(",".join, rest), pairs, [1] * len(pairs))
 
     def _learn(self, words: list[str]) -> None:
         """Remember groups and links of words that were not met before."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        for word in dict.fromkeys(words):
-            if word not in self.known:
-                ids = self.tokens(word)
-                f = ids and self.fragment(ids, 0, len(word.encode()) + 1)
-                self.known[word] = f and (_joined(f"{f.head_a}|{f.head_b}", f.closed, ";"), f.n_a, f.n_b, f.pairs)
+        new = list(set(words).difference(self.known))
+        for word, ids in zip(new, self.tokens(new)) if new else ():
+            if ids:
+                groups, pairs, _, _ = self._groups(*ids)
+                self.known[word] = ";".join(groups), len(ids[0]), len(ids[1]), pairs
+            else:
+                self.known[word] = None
 
     def whole(self, words: list[str]) -> Fragment:
         """The fragment of whole words, each after a space."""
         if not words:
             return Fragment()
         self._learn(words)
-        found = [self.known[w] for w in words]
+        found = list(map(self.known.__getitem__, words))
         if None in found:
             return Fragment(valid=False)
         groups, n_a, n_b, pairs = zip(*found)
@@ -190,8 +205,7 @@ class TokenizerPair:
         found = self.whole(words)
         for word, place in ((first, 0), (last, size - len((last or "").encode()) - 1)):
             if word is not None:
-                ids = self.tokens(word)
-                edge = self.fragment(ids, least - place, most - place) if ids else Fragment(valid=False)
+                edge = self.fragment(next(self.tokens([word])), least - place, most - place)
                 found = join(found, edge) if place else join(edge, found)
         return found
 

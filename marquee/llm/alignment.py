@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +39,7 @@ JOINED = 8
 HEAVY_SHARE = 1e-5
 
 #: Words whose tokens a process remembers; it forgets all when they are more.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 300_000
 
 #: No token reaches over these places, nor does anything beyond them change one.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -149,7 +150,7 @@ class TokenizerPair:
                 pairs.append(a << 32 | b)
                 open_a, open_b = [], []
         open_b.extend([names[b] for b in rest])
-        return groups, tuple(pairs), open_a, open_b
+        return groups, pairs, open_a, open_b
 
     def fragment(self, ids: tuple[list[int], list[int]] | None, least: int, most: int) -> Fragment:
         """The fragment of the tokens of a word that end after byte ``least``, up to ``most``."""
@@ -173,7 +174,7 @@ class TokenizerPair:
         for word, ids in zip(new, self.tokens(new)) if new else ():
             if ids:
                 groups, pairs, _, _ = self._groups(*ids)
-                self.known[word] = ";".join(groups), len(ids[0]), len(ids[1]), pairs
+                self.known[word] = ";".join(groups), len(ids[0]), len(ids[1]), array("q", pairs).tobytes()
             else:
                 self.known[word] = None
 
@@ -187,7 +188,7 @@ class TokenizerPair:
             return Fragment(valid=False)
         groups, n_a, n_b, pairs = zip(*found)
         first, _, closed = ";".join(groups).partition(";")
-        pairs, times = np.unique(np.fromiter(chain.from_iterable(pairs), np.int64), return_counts=True)
+        pairs, times = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_counts=True)
         return Fragment(True, sum(n_a), sum(n_b), True, *first.split("|"), closed, "", "", pairs, times)
 
     def part(self, text: str, least: int, most: int) -> Fragment:

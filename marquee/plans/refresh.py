@@ -23,7 +23,7 @@ from marquee.plans import directors, franchises, freshness, geography, genres, m
 from marquee.plans.catalog import Catalog
 from marquee.schema import STAR_TABLES
 from marquee.sources import landing as landing_src
-from marquee.sources.tables import read_table, table_exists, table_path, write_table, write_tables
+from marquee.sources.tables import ensure_checkpoint_dir, read_table, table_exists, table_path, write_table, write_tables
 
 LOG = logging.getLogger(__name__)
 
@@ -69,6 +69,19 @@ def load_raw(landing: DataFrame | str, root: str, fail_when_empty: bool = True)
     return read_table(spark, root, "raw").count(), read_table(spark, root, "rejected_files")
 
 
+def write_latest_titles(landing: DataFrame, root: str) -> DataFrame:
+    """Write ``root/latest_titles``, the current catalogue by dated deliveries, and return it.
+
+    Rejected files go to ``root/rejected_files`` with their reason.
+    """
+    spark = landing.sparkSession
+    ensure_checkpoint_dir(spark)
+    classified = landing_src.classify_files(landing).checkpoint()
+    write_table(classified.filter(F.col("reason").isNotNull()).select("path", "reason"), root, "rejected_files")
+    write_table(landing_src.latest_titles(classified), root, "latest_titles")
+    return read_table(spark, root, "latest_titles")
+
+
 def write_staging(raw: DataFrame, root: str, quarantine: bool = False) -> DataFrame:
     """Write the cleaned staging table ``root/staging`` and return it.
 
@@ -103,8 +116,7 @@ def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in STAR_TABLES}
 
 
-WIDE_VIEW_SQL = """
-CREATE OR REPLACE VIEW {name} AS
+WIDE_VIEW_QUERY = """
 SELECT show_id, fact.type AS show_type, title, director, release_year, date_added, rating, duration, countries, genres, cast_members
 FROM parquet.`{fact}` AS fact
 LEFT JOIN (SELECT show_id, title, director FROM parquet.`{titles}`) USING (show_id)
@@ -115,14 +127,22 @@ LEFT JOIN (SELECT show_id, array_join(array_sort(collect_set(cast_name)), ', ')
 """
 
 
+def wide_view_query(spark: SparkSession, root: str) -> str:
+    """The flattened catalogue as a query of the star tables that now lie under ``root``."""
+    return WIDE_VIEW_QUERY.format(**{table: table_path(spark, root, table) for table in STAR_TABLES})
+
+
 def publish_wide_view(spark: SparkSession, root: str, name: str = "catalog_wide") -> DataFrame:
     """Create or replace the view ``name`` of the flattened catalogue over the star tables under ``root``.
 
     The view belongs to the session's catalog: with a shared metastore, every
     other session can query it by name.  It reads the tables as they are now;
-    publish it again after a refresh.
+    publish it again after a refresh.  Without a shared metastore it ends with
+    the session; ``warehouse.build_warehouse`` keeps it beside the tables.
     """
-    spark.sql(WIDE_VIEW_SQL.format(name=name, **{table: table_path(spark, root, table) for table in STAR_TABLES}))
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        LOG.warning("view %s ends with this session: its catalog is kept in memory", name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {wide_view_query(spark, root)}")
     return spark.table(name)
 
 

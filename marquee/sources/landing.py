@@ -214,6 +214,28 @@ def records_of_accepted(classified: DataFrame, expected=RAW_COLUMNS, with_path:
     return rows.select(*cols)
 
 
+def latest_titles(classified: DataFrame, expected=RAW_COLUMNS) -> DataFrame:
+    """One row per show_id: its record in the latest accepted file that has it, and where that came from.
+
+    The latest file has the greatest ``modified_at``, then the greatest path;
+    within a file the last record counts.  A record is taken whole, blank
+    values included.  ``deliveries`` is the number of files with the title.
+    """
+    records = classified.filter(F.col("reason").isNull()).select("path", "modified_at", F.posexplode("body").alias("place", "r"))
+    key = F.col("r")[expected.index("show_id")]
+    in_file = (
+        records.filter(key.isNotNull())
+        .groupBy(key.alias("show_id"), "path")
+        .agg(F.max(F.struct("modified_at", "path", "place", "r")).alias("latest"))
+    )
+    titles = in_file.groupBy("show_id").agg(F.max("latest").alias("latest"), F.count(F.lit(1)).alias("deliveries"))
+    values = [F.col("latest.r")[i].alias(name) for i, name in enumerate(expected)]
+    return titles.select(
+        *(v.cast("bigint").alias(name) if name == "release_year" else v for v, name in zip(values, expected, strict=True)),
+        F.col("latest.path").alias("source_path"), F.col("latest.modified_at").alias("delivered_at"), "deliveries",
+    )
+
+
 def load_landing_csv(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(raw rows of all accepted files, rejected files with their reason).
 

@@ -25,19 +25,21 @@ from marquee.operators.star import build_star
 from marquee.schema import RAW_COLUMNS, RAW_SCHEMA
 from marquee.sources.tables import new_version_name, read_table, table_exists, table_path, write_table
 
-#: Buckets of a new star schema; choose more where a bucket would hold beyond some GB.
+#: Raw rows in a bucket of a new star schema, and the fewest buckets: a small batch rewrites a small share of a large one.
+ROWS_PER_BUCKET = 50_000
 BUCKETS = 16
 
 MANIFEST = "bucket_manifest"
 BASE = "base_titles"
 
 
-def _dealt(rows: DataFrame, buckets: int) -> DataFrame:
+def dealt(rows: DataFrame, buckets: int) -> DataFrame:
+    """Rows with the bucket of their show_id."""
     return rows.withColumn("bucket", F.pmod(F.xxhash64("show_id"), F.lit(buckets)).cast("int"))
 
 
 def _write(rows: DataFrame, buckets: int, path: str) -> None:
-    _dealt(rows, buckets).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+    dealt(rows, buckets).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
 
 
 def _with_bucket(schema: T.StructType) -> T.StructType:
@@ -55,6 +57,10 @@ def _folders(spark: SparkSession, root: str) -> dict[int, str]:
     return {r.bucket: r.folder for r in read_table(spark, root, MANIFEST).collect()}
 
 
+def count_buckets(spark: SparkSession, root: str) -> int:
+    return len(_folders(spark, root))
+
+
 def _read(like: DataFrame, folders: dict[int, str], name: str) -> DataFrame:
     """The rows of some buckets of a table with the columns of ``like``."""
     spark, by_folder = like.sparkSession, defaultdict(list)
@@ -67,28 +73,29 @@ def _read(like: DataFrame, folders: dict[int, str], name: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).select(like.columns) if parts else like.limit(0)
 
 
-def read_updated_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The six star tables as the last refresh left them."""
+def read_updated_star(spark: SparkSession, root: str, buckets: list[int] | None = None) -> dict[str, DataFrame]:
+    """The six star tables, or some buckets of them, as the last refresh left them."""
     models = build_star(spark.createDataFrame([], RAW_SCHEMA)).tables()
-    folders = _folders(spark, root)
+    folders = {b: folder for b, folder in _folders(spark, root).items() if buckets is None or b in buckets}
     return {name: _read(model, folders, name) for name, model in models.items()}
 
 
-def update_star(raw: DataFrame, updates: DataFrame, root: str, buckets: int = BUCKETS) -> list[int]:
+def update_star(raw: DataFrame, updates: DataFrame, root: str, rows_per_bucket: float = ROWS_PER_BUCKET) -> list[int]:
     """Bring the star schema under ``root`` up to date with a batch of changes; returns the buckets rewritten.
 
     The first call builds it from ``raw`` and the changes, and keeps the titles
-    of ``raw`` by bucket; later calls read them from there.  ``buckets`` must
-    stay the same.
+    of ``raw`` by bucket; later calls read them from there.  It also settles
+    the number of buckets, by the size of ``raw``.
     """
     spark, raw = raw.sparkSession, raw.select(*RAW_COLUMNS)
     folders = _folders(spark, root)
     new = _latest(updates)
+    buckets = len(folders) or max(BUCKETS, int(raw.count() / rows_per_bucket))
     if folders:
-        touched = [r.bucket for r in _dealt(updates.select("show_id"), buckets).select("bucket").distinct().collect()]
+        touched = [r.bucket for r in dealt(updates.select("show_id"), buckets).select("bucket").distinct().collect()]
     else:
         touched = list(range(buckets))
-        base = _dealt(raw.filter(F.col("show_id").isNotNull()), buckets)
+        base = dealt(raw.filter(F.col("show_id").isNotNull()), buckets)
         write_table(base.hint("rebalance", "bucket"), root, BASE, partition_by=["bucket"])
     if not touched:
         return []

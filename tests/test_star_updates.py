@@ -42,3 +42,12 @@ def test_batches_reach_a_full_rebuild(spark, raw, work_root, monkeypatch):
     star_updates.update_star(raw, feed(FEED[:5]), work_root)
     assert now() == rebuilt(FEED)
     assert star_updates.update_star(raw, feed([]), work_root) == []
+
+
+def test_a_large_star_has_more_buckets(spark, raw, work_root):
+    feed = spark.createDataFrame(FEED, UPDATES_SCHEMA)
+    assert len(star_updates.update_star(raw, feed.limit(0), work_root, rows_per_bucket=0.25)) == 4 * raw.count()
+    touched = star_updates.update_star(raw, feed, work_root, rows_per_bucket=1)
+    assert len(touched) <= feed.select("show_id").distinct().count()
+    rebuilt = build_star(merge_updates_into_raw(raw, feed).drop("last_change_id")).tables()
+    assert _tables(star_updates.read_updated_star(spark, work_root)) == _tables(rebuilt)

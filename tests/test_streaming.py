@@ -3,11 +3,15 @@
 import datetime
 import uuid
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from marquee.schema import LANDING_SCHEMA, RAW_COLUMNS, UPDATES_SCHEMA
 from marquee.operators import changes
-from marquee.streaming import feed
+from marquee.operators.star import build_star
+from marquee.streaming import facets, feed
 from marquee.streaming import landing as landing_stream
-from tests.helpers import normalised
+from tests.helpers import normalised, raw_rows
 from tests.test_changes import FEED
 from tests.test_landing import GOOD_ROWS, HEADER, _record
 
@@ -42,6 +46,23 @@ def test_hourly_counts_stream(spark, work_root):
     assert normalised(feed.read_hourly_counts(spark, root).collect()) == expected
 
 
+def test_facet_counts_with_restart(spark, work_root, monkeypatch):
+    raw = raw_rows(spark, [dict(show_id=f"s{k % 5}", type="Movie", country="India", listed_in=f"Dramas, {k}") for k in range(8)])
+    src, root, ck = f"{work_root}/feed", f"{work_root}/facets", f"{work_root}/ck"
+    run = lambda: feed.run_until_done(facets.start_facet_counts_stream(raw, feed.read_change_stream(spark, src, max_files_per_trigger=1), root, ck))
+    _drop(spark, src, FEED[4:], UPDATES_SCHEMA)
+    run()
+    _drop(spark, src, FEED[:6], UPDATES_SCHEMA)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(facets, "facet_values", lambda star: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    merged = changes.merge_updates_into_raw(raw, spark.createDataFrame(FEED, UPDATES_SCHEMA)).drop("last_change_id")
+    expected = facets.facet_values(build_star(merged).tables()).groupBy("facet", "value").count()
+    assert normalised(facets.read_facet_counts(spark, root).collect()) == normalised(expected.collect())
+
+
 def test_landing_ingest_exactly_once(spark, work_root):
     src, root, ck = f"{work_root}/landing", f"{work_root}/ingest", f"{work_root}/ck"
     when = datetime.datetime(2025, 1, 1)

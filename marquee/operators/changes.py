@@ -105,6 +105,51 @@ def title_history(updates: DataFrame, bucket: str = "hour") -> DataFrame:
     )
 
 
+def field_changes(raw: DataFrame, updates: DataFrame, bucket: str = "hour") -> DataFrame:
+    """One row for each value that an upsert changed: the column, the old and the new value.
+
+    An upsert is compared with the title's change before it, in (changed_at,
+    change_id) order, or for its first change with its row of the raw table.
+    After a delete, for a new title and for one whose raw rows conflict there
+    is nothing to compare with.  As in ``title_history``, the change before is
+    looked for within a time bucket first, then in a table of buckets.
+    """
+    order = F.struct("changed_at", "change_id")
+    changes = distinct_changes(updates).select(
+        "change_id", "show_id", F.col("changed_at").cast("timestamp").alias("changed_at"),
+        F.struct("op", *VALUE_COLUMNS).alias("now"), F.date_trunc(bucket, F.col("changed_at").cast("timestamp")).alias("_bucket"),
+    )
+    known = (
+        raw.select(*RAW_COLUMNS)
+        .distinct()
+        .groupBy("show_id")
+        .agg(F.count(F.lit(1)).alias("versions"), F.any_value(F.struct(F.lit(UPSERT).alias("op"), *VALUE_COLUMNS)).alias("loaded"))
+        .filter(F.col("versions") == 1)
+        .select("show_id", "loaded")
+    )
+    across = Window.partitionBy("show_id").orderBy("_bucket")
+    earlier = (
+        changes.groupBy("show_id", "_bucket")
+        .agg(F.max_by("now", order).alias("last"))
+        .withColumn("_earlier", F.lag("last").over(across))
+        .join(known, "show_id", "left")
+        .select("show_id", "_bucket", F.coalesce("_earlier", "loaded").alias("_earlier"))
+    )
+    within = Window.partitionBy("show_id", "_bucket").orderBy("changed_at", "change_id")
+    values = F.array(*(
+        F.struct(F.lit(c).alias("column_name"), F.col("was")[c].cast("string").alias("old_value"), F.col("now")[c].cast("string").alias("new_value"))
+        for c in VALUE_COLUMNS
+    ))
+    edits = F.filter(values, lambda v: ~v["old_value"].eqNullSafe(v["new_value"]))
+    return (
+        changes.withColumn("_within", F.lag("now").over(within))
+        .join(earlier, ["show_id", "_bucket"])
+        .withColumn("was", F.coalesce("_within", "_earlier"))
+        .filter((F.col("now.op") == UPSERT) & (F.col("was.op") == UPSERT))
+        .select("change_id", "show_id", "changed_at", F.inline(edits))
+    )
+
+
 def update_lateness(updates: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
     """Per UTC day of arrival: changes, late changes, and the largest lateness in seconds."""
     c = distinct_changes(updates)

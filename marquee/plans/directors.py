@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from marquee.functions.text import split_exact
 from marquee.operators.filters import fact_multiplicity, ranged, rows_of
 from marquee.operators.grids import share, top_n, zero_fill
+from marquee.operators.people import director_credits
+from marquee.operators.star import bridge_country, bridge_genre, fact_titles
 from marquee.schema import UNKNOWN
 
 
@@ -69,6 +71,29 @@ def director_debuts(titles: DataFrame, fact_f: DataFrame) -> DataFrame:
     return debut.groupBy("year_added").agg(F.count(F.lit(1)).alias("new_directors"))
 
 
+def director_influence(raw: DataFrame) -> DataFrame:
+    """Share of titles by directors who already had one listed on an earlier day, per genre, per country and in all.
+
+    Only titles with a listing day and a named director count.  A director is
+    reduced to the first day first, so no two titles of one are ever compared.
+    """
+    raw = raw.filter(F.col("show_id").isNotNull())
+    listed = fact_titles(raw).groupBy("show_id").agg(F.min("date_added").alias("listed")).filter(F.col("listed").isNotNull())
+    credits = director_credits(raw).filter(F.col("name") != UNKNOWN).distinct().join(listed, "show_id")
+    debuts = credits.groupBy("name").agg(F.min("listed").alias("debut"))
+    titles = credits.join(debuts, "name").groupBy("show_id").agg(F.bool_or(F.col("debut") < F.col("listed")).alias("returning"))
+    values = (
+        bridge_genre(raw).select("show_id", F.lit("genre").alias("kind"), F.col("genre").alias("value"))
+        .union(bridge_country(raw).select("show_id", F.lit("country"), "country"))
+        .distinct()
+        .union(titles.select("show_id", F.lit("all"), F.lit("all")))
+    )
+    counts = values.join(titles, "show_id").groupBy("kind", "value").agg(
+        F.count(F.lit(1)).alias("titles"), F.count_if("returning").alias("returning_titles")
+    )
+    return counts.withColumn("pct_returning", F.col("returning_titles") * 100.0 / F.col("titles"))
+
+
 def director_new_vs_returning(wide: DataFrame, lo=None, hi=None) -> DataFrame:
     """Each year's director credits split into debuting and returning directors.
 

@@ -483,11 +483,16 @@ flagged AS (
   FROM raw_titles r LEFT JOIN k ON r.show_id = k.show_id)
 SELECT * FROM flagged WHERE len(reasons) > 0"""
 
-REFRESH_STAR_FROM_UPDATES_SQL = (
+# The star models over the raw table with every change applied.
+_UPDATED_STAR_CTES = (
     "WITH raw_titles AS (SELECT * EXCLUDE (last_change_id) FROM ("
     + MERGE_UPDATES_INTO_RAW_SQL.strip()
     + "))"
     + STAR_CTES.replace("\nWITH\n", ",\n", 1)
+)
+
+REFRESH_STAR_FROM_UPDATES_SQL = (
+    _UPDATED_STAR_CTES
     + """
 SELECT 'fact' AS table_name, count(*) AS row_count FROM fact
 UNION ALL SELECT 'titles', count(*) FROM titles
@@ -524,3 +529,75 @@ named AS (
   UNION SELECT show_id, 'all', 'all' FROM shows)
 SELECT kind, value, count(*) AS shows, count(*) FILTER (WHERE renewed) AS renewed, 100.0 * count(*) FILTER (WHERE renewed) / count(*) AS pct_renewed
 FROM named JOIN shows USING (show_id) GROUP BY kind, value"""
+
+
+def _people(names: str) -> str:
+    return f"list_filter({_split_trim(names)}, lambda t: t <> '' AND t <> 'Unknown')"
+
+
+
+RELATED_TITLES_SQL = f"""
+WITH held AS (
+  SELECT show_id, "cast" AS names FROM raw_titles UNION ALL SELECT show_id, director FROM raw_titles),
+p AS (SELECT DISTINCT show_id, unnest({_people('names')}) AS name FROM held WHERE show_id IS NOT NULL),
+size AS (SELECT show_id, count(*) AS n FROM p GROUP BY ALL),
+pairs AS (
+  SELECT a.show_id, b.show_id AS related_id, count(*) AS shared
+  FROM p a JOIN p b ON a.name = b.name AND a.show_id <> b.show_id GROUP BY ALL),
+s AS (
+  SELECT pairs.*, shared / (x.n + y.n - shared) AS similarity
+  FROM pairs JOIN size x ON x.show_id = pairs.show_id JOIN size y ON y.show_id = related_id)
+SELECT show_id, row_number() OVER (PARTITION BY show_id ORDER BY similarity DESC, related_id) AS rank, related_id, shared, similarity
+FROM s QUALIFY rank <= 10"""
+
+_EDITED = ["type", "title", "director", '"cast"', "country", "date_added", "release_year", "rating", "duration", "listed_in", "description"]
+
+TITLE_FIELD_CHANGES_SQL = f"""
+WITH loaded AS (
+  SELECT * FROM (SELECT DISTINCT * FROM raw_titles) WHERE show_id IS NOT NULL
+  QUALIFY count(*) OVER (PARTITION BY show_id) = 1),
+c AS (
+  SELECT DISTINCT change_id, show_id, changed_at, op, {', '.join(_EDITED)} FROM title_updates
+  UNION ALL SELECT -1, show_id, TIMESTAMP '0001-01-01', 'upsert', {', '.join(_EDITED)} FROM loaded),
+v AS (
+  SELECT change_id, show_id, changed_at, op, lag(op) OVER w AS was,
+         unnest([{', '.join(f"{{'name': '{c.strip(chr(34))}', 'now': CAST({c} AS VARCHAR), 'old': CAST(lag({c}) OVER w AS VARCHAR)}}" for c in _EDITED)}]) AS e
+  FROM c WINDOW w AS (PARTITION BY show_id ORDER BY changed_at, change_id))
+SELECT change_id, show_id, changed_at, e.name AS column_name, e.old AS old_value, e.now AS new_value
+FROM v WHERE op = 'upsert' AND was = 'upsert' AND e.old IS DISTINCT FROM e.now"""
+
+DIRECTOR_INFLUENCE_SQL = STAR_CTES + f"""
+, listed AS (SELECT show_id, min(date_added) AS day FROM fact WHERE show_id IS NOT NULL GROUP BY ALL HAVING day IS NOT NULL),
+d AS (SELECT DISTINCT show_id, unnest({_people('director')}) AS name FROM raw_titles),
+t AS (
+  SELECT show_id, bool_or(EXISTS (
+    SELECT 1 FROM d o JOIN listed ol USING (show_id) WHERE o.name = d.name AND o.show_id <> d.show_id AND ol.day < listed.day)) AS returning_title
+  FROM d JOIN listed USING (show_id) GROUP BY ALL),
+v AS (
+  SELECT DISTINCT show_id, 'genre' AS kind, genre AS value FROM genres
+  UNION ALL SELECT DISTINCT show_id, 'country', country FROM countries
+  UNION ALL SELECT show_id, 'all', 'all' FROM t)
+SELECT kind, value, count(*) AS titles, count(*) FILTER (WHERE returning_title) AS returning_titles,
+       100.0 * count(*) FILTER (WHERE returning_title) / count(*) AS pct_returning
+FROM v JOIN t USING (show_id) GROUP BY ALL"""
+
+GENRE_THEME_WORDS_SQL = STAR_CTES + r"""
+, w AS (SELECT DISTINCT show_id, unnest(regexp_extract_all(nfc_normalize(lower(description)), '[\p{L}\p{M}]+')) AS word
+        FROM raw_titles WHERE show_id IS NOT NULL),
+everywhere AS (SELECT word, count(*) AS c, (SELECT count(DISTINCT show_id) FROM w) AS total FROM w GROUP BY word),
+g AS (SELECT DISTINCT show_id, genre FROM genres WHERE genre <> '' AND show_id IN (SELECT show_id FROM w)),
+size AS (SELECT genre, count(*) AS n FROM g GROUP BY genre),
+b AS (SELECT genre, word, count(*) AS uses FROM g JOIN w USING (show_id) GROUP BY ALL)
+SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY uses * total - c * n DESC, word) AS rank, word,
+       100.0 * uses / n AS genre_pct, 100.0 * c / total AS catalogue_pct
+FROM b JOIN size USING (genre) JOIN everywhere USING (word) WHERE uses * total > c * n QUALIFY rank <= 20"""
+
+LIVE_FACET_COUNTS_SQL = _UPDATED_STAR_CTES + """
+SELECT facet, value, count(DISTINCT show_id) AS titles FROM (
+  SELECT show_id, 'type' AS facet, type AS value FROM fact
+  UNION ALL SELECT show_id, 'release_year', CAST(release_year AS VARCHAR) FROM fact
+  UNION ALL SELECT show_id, 'year_added', CAST(year(date_added) AS VARCHAR) FROM fact
+  UNION ALL SELECT show_id, 'rating', rating FROM ratings
+  UNION ALL SELECT show_id, 'country', country FROM countries
+  UNION ALL SELECT show_id, 'genre', genre FROM genres)
+WHERE value IS NOT NULL GROUP BY ALL"""

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.operators.filters import fact_multiplicity
 from marquee.operators.grids import share, top_n, zero_fill
+from marquee.operators.star import bridge_genre
+from marquee.sources.tables import stage
 
 
 def top_genres(genres_k: DataFrame, n: int = 15) -> DataFrame:
@@ -57,3 +61,42 @@ def genre_trend(genres: DataFrame, fact_f: DataFrame, n: int = 5) -> DataFrame:
     top = top_n(cells.groupBy("genre").agg(F.sum("n").alias("t")), "genre", "t", n).select("genre")
     top_cells = cells.join(F.broadcast(top), "genre", "left_semi")
     return zero_fill(top_cells, None, "genre", "year_added").select("year_added", "genre", "n")
+
+
+@F.pandas_udf(T.StringType())
+def _composed(texts: pd.Series) -> pd.Series:
+    """Texts with letters and their marks composed (NFC), which Spark has no function for."""
+    return texts.str.normalize("NFC")
+
+
+def genre_theme_words(raw: DataFrame, n: int = 20) -> DataFrame:
+    """For each genre the ``n`` words whose share of its titles exceeds their share of the catalogue most.
+
+    A title has a word once, however often its descriptions repeat it.  Words
+    are compared by whole counts, so ties are exact, and go by the word.
+    """
+    raw = raw.filter(F.col("show_id").isNotNull())
+    found = F.regexp_extract_all(_composed(F.lower("description")), F.lit(r"[\p{L}\p{M}]+"), 0)
+    words = stage(raw.select("show_id", F.explode(found).alias("word")).distinct(), "title-words")
+    titles = words.select("show_id").distinct()
+    genres = bridge_genre(raw).filter("genre != ''").distinct().join(titles, "show_id", "left_semi")
+    sizes = genres.groupBy("genre").agg(F.count(F.lit(1)).alias("of_genre"))
+    everywhere = words.groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
+    total = titles.count()
+    lead = F.col("both") * F.lit(total) - F.col("with_word") * F.col("of_genre")
+    place = F.row_number().over(Window.partitionBy("genre").orderBy(F.desc("lead"), "word"))
+    return (
+        genres.join(words, "show_id")
+        .groupBy("genre", "word")
+        .agg(F.count(F.lit(1)).alias("both"))
+        .join(sizes, "genre")
+        .join(everywhere, "word")
+        .withColumn("lead", lead)
+        .filter("lead > 0")
+        .withColumn("rank", place.cast("bigint"))
+        .filter(F.col("rank") <= n)
+        .select(
+            "genre", "rank", "word", (F.col("both") * 100.0 / F.col("of_genre")).alias("genre_pct"),
+            (F.col("with_word") * 100.0 / F.lit(total)).alias("catalogue_pct"),
+        )
+    )

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import changes, clean, duplicates, people, quality, rating_model
+from marquee.operators import changes, clean, duplicates, people, quality, rating_model, related
 from marquee.operators.star import bridge_cast, build_star
-from marquee.plans import refresh, star_updates
+from marquee.plans import refresh, star_updates, warehouse
 from marquee.sources import landing as landing_src
 from marquee.sources.tables import read_input, read_table, shared_work_root, write_table
-from marquee.streaming import feed
+from marquee.streaming import facets, feed
 from marquee.streaming import landing as landing_stream
 
 
@@ -52,6 +52,11 @@ def run_load_landing_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, root, "raw")
 
 
+def run_latest_landed_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current catalogue by dated deliveries: each title as its latest file has it."""
+    return refresh.write_latest_titles(_landing(spark, base_dir), shared_work_root(spark, "latest"))
+
+
 def run_catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole refresh (load, models, tests) and return one row per step."""
     return refresh.catalog_refresh(_landing(spark, base_dir), shared_work_root(spark, "refresh"))
@@ -62,6 +67,13 @@ def run_restart_catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame
     return refresh.restart_catalog_refresh(_landing(spark, base_dir), shared_work_root(spark, "restart"))
 
 
+def run_build_named_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the warehouse from the landing files and list its tables and view as a later session finds them."""
+    root = shared_work_root(spark, "warehouse")
+    warehouse.build_warehouse(_landing(spark, base_dir), root)
+    return warehouse.describe_warehouse(spark, root)
+
+
 def run_refresh_dashboard_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bring the dashboards' view up to date from the landing files and return its rows."""
     view = refresh.refresh_dashboard_view(_landing(spark, base_dir), shared_work_root(spark, "dashboard"))
@@ -126,6 +138,13 @@ def run_title_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, root, "title_history")
 
 
+def run_title_field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return the log of every edited value: which column of which title changed, from what to what."""
+    root = shared_work_root(spark, "field-changes")
+    write_table(changes.field_changes(_raw(spark, base_dir), _updates(spark, base_dir)), root, "field_changes")
+    return read_table(spark, root, "field_changes")
+
+
 def run_update_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
     """How late changes reach the feed, per day of arrival."""
     return changes.update_lateness(_updates(spark, base_dir))
@@ -156,6 +175,15 @@ def run_hourly_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.read_hourly_counts(spark, root)
 
 
+def run_live_facet_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep title counts per facet current while the change feed is read, and return them."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    root = shared_work_root(spark, "facets")
+    stream = feed.read_change_stream(spark, base_dir, file_glob="title_updates.parquet")
+    feed.run_until_done(facets.start_facet_counts_stream(_raw(spark, base_dir), stream, root, f"{root}/_checkpoint"))
+    return facets.read_facet_counts(spark, root)
+
+
 def run_ingest_landing_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the landing ingest stream and return the appended raw rows."""
     root = shared_work_root(spark, "ingest")
@@ -183,6 +211,11 @@ def run_cast_collaboration_components(spark: SparkSession, base_dir: str) -> Dat
     return people.cast_components(bridge_cast(_raw(spark, base_dir)))
 
 
+def run_related_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each title the ten others that share the most of its cast and directors."""
+    return related.related_titles(_raw(spark, base_dir))
+
+
 def run_duplicate_title_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Different show ids sharing a normalised title, type and release year."""
     return duplicates.duplicate_title_candidates(_raw(spark, base_dir))

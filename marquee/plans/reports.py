@@ -417,3 +417,13 @@ def run_second_season_links(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_sequel_runtime_creep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether films get longer along a franchise."""
     return franchises.runtime_by_entry(_cat(spark, base_dir).raw)
+
+
+def run_director_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether directors bring new titles: the share by directors already listed, per genre, per country and in all."""
+    return directors.director_influence(_cat(spark, base_dir).raw)
+
+
+def run_genre_theme_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The words that set each genre's descriptions apart from the rest of the catalogue."""
+    return genres.genre_theme_words(_cat(spark, base_dir).raw)

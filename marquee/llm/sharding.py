@@ -2,8 +2,9 @@
 
 A k-d tree: all documents are split at a weighted median along the dimension
 in which they differ most, then each half again, until every leaf has the bytes
-of one shard.  Medians come from histograms that Spark sums over all rows; only
-one row for each node of the tree reaches the driver.
+of one shard.  Medians come from histograms that Spark sums over all rows.  The
+nodes of one level are a small table, at most one row for each shard, that is
+joined with the documents; so the plan is the same for any number of shards.
 
 Copies of a text share one place on every axis.  Where many of them lie across
 a median, another axis is tried, and only if they do so on all are they parted.
@@ -11,9 +12,10 @@ a median, another axis is tried, and only if they do so on all are they parted.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -25,39 +27,21 @@ BINS = 4096
 TOLERANCE = 0.001
 
 
-@dataclass
-class Node:
-    """A part of the tree: ``shards`` leaves from number ``first`` on, cut at ``cut`` along ``axis``.
-
-    Rows that stand at the cut itself are in the lower half if their ``salt`` is below the node's.
-    """
-
-    first: int
-    shards: int
-    axis: int = 0
-    cut: int = 0
-    salt: int = 0
-    halves: list[Node] = field(default_factory=list)
+#: The cuts of one level.  Rows at a cut itself are in the lower half, of ``half`` shards, if their salt is below the node's.
+CUTS = "node long, axis int, cut long, node_salt long, half long"
 
-    def leaf_of(self, pick) -> Column:
-        """The node that a row falls into, as an expression; ``pick`` gives a node's value."""
-        if not self.halves:
-            return pick(self)
-        low, high = self.halves
-        key = F.col(f"k{self.axis}")
-        below = key < F.lit(self.cut)
-        if self.salt:
-            below |= (key == F.lit(self.cut)) & (F.col("salt") < F.lit(self.salt))
-        return F.when(below, low.leaf_of(pick)).otherwise(high.leaf_of(pick))
+#: Where cuts are looked for: keys from ``low`` to ``high``, or the salts of the rows at ``copies``, in bins of ``width``.
+SEARCHES = "node long, axis int, copies long, low long, high long, width long, goal double"
 
 
 @dataclass
 class _Search:
     """Where a node's cut is looked for: from ``least`` to ``most``, with ``left`` bytes of that range below it."""
 
-    node: Node
     axes: list[tuple[int, int, int]]  # not tried yet: axis, its least and its greatest key
     goal: float
+    axis: int = 0
+    cut: int = 0
     least: int = 0
     most: int = 0
     left: float = 0
@@ -67,16 +51,12 @@ class _Search:
     def next_axis(self) -> None:
         """Go on along the next axis or, after the last, among the copies themselves."""
         if self.axes:
-            self.node.axis, self.least, self.most = self.axes.pop(0)
+            self.axis, self.least, self.most = self.axes.pop(0)
             self.left = self.goal
         else:
-            self.node.axis, self.node.cut, self.left = self.copies
+            self.axis, self.cut, self.left = self.copies
             self.least, self.most, self.in_copies = 0, 2**32 - 1, True
 
-    def key(self) -> Column:
-        key = F.col(f"k{self.node.axis}")
-        return F.when(key == F.lit(self.node.cut), F.col("salt")) if self.in_copies else key
-
 
 def _coordinates(rows: DataFrame, dimensions: list[str], bounds: dict[str, float]) -> DataFrame:
     """Scale each dimension to 30 bits and append 32 bits of ``tie``, so that every text has its own place."""
@@ -88,65 +68,78 @@ def _coordinates(rows: DataFrame, dimensions: list[str], bounds: dict[str, float
     return rows.select("*", *keys)
 
 
-def _cut(rows: DataFrame, root: Node, nodes: list[Node], axes: int, shard_bytes: float) -> None:
-    """Set the axis and the cut of every node in ``nodes``, all in the same passes over the data."""
-    home = root.leaf_of(lambda node: F.lit(node.first))
-    open_rows = rows.withColumn("node", home).filter(F.col("node").isin([n.first for n in nodes]))
-    spans = {
-        r["node"]: r
-        for r in open_rows.groupBy("node")
-        .agg(F.sum("size").alias("size"), *(f(f"k{a}").alias(f"{f.__name__}{a}") for a in range(axes) for f in (F.min, F.max)))
-        .collect()
-    }
-    search, slack = {}, TOLERANCE * shard_bytes
-    for node in nodes:
-        if node.first in spans:
-            span = spans[node.first]
-            widest = sorted(range(axes), key=lambda a: span[f"min{a}"] - span[f"max{a}"])
-            goal = span["size"] * (node.shards // 2) / node.shards
-            search[node.first] = _Search(node, [(a, span[f"min{a}"], span[f"max{a}"]) for a in widest], goal)
-            search[node.first].next_axis()
+def _table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
+    """Rows for the nodes of one level, as a single literal whatever their number."""
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{columns}>>")))
+
+
+def _key(axes: int) -> Column:
+    """A row's key along the ``axis`` of its node."""
+    return F.array(*(f"k{a}" for a in range(axes)))[F.col("axis")]
+
+
+def _cuts(rows: DataFrame, axes: int, shard_bytes: float) -> DataFrame:
+    """The cut of every node that has several shards, all found in the same passes over the data."""
+    spark, open_rows = rows.sparkSession, rows.filter("shards > 1")
+    ends = (f(f"k{a}").alias(f"{f.__name__}{a}") for a in range(axes) for f in (F.min, F.max))
+    search, cuts, slack = {}, [], TOLERANCE * shard_bytes
+    for span in open_rows.groupBy("node", "shards").agg(F.sum("size").alias("size"), *ends).collect():
+        widest = sorted(range(axes), key=lambda a: span[f"min{a}"] - span[f"max{a}"])
+        half = span["shards"] // 2
+        at = _Search([(a, span[f"min{a}"], span[f"max{a}"]) for a in widest], span["size"] * half / span["shards"])
+        at.next_axis()
+        search[span["node"]] = at, half
     while search:
-        nothing = F.lit(None).cast("long")
-        key = low = high = width = nothing
-        for first, at in search.items():
-            here = F.col("node") == first
-            key = F.when(here, at.key()).otherwise(key)
-            low = F.when(here, F.lit(at.least)).otherwise(low)
-            high = F.when(here, F.lit(at.most)).otherwise(high)
-            width = F.when(here, F.lit((at.most - at.least) // BINS + 1)).otherwise(width)
+        searches = [
+            dict(
+                node=node, axis=at.axis, copies=at.cut if at.in_copies else None, low=at.least, high=at.most,
+                width=(at.most - at.least) // BINS + 1, goal=at.left,
+            )
+            for node, (at, _) in search.items()
+        ]
+        key = F.when(F.col("copies").isNull(), _key(axes)).when(_key(axes) == F.col("copies"), F.col("salt"))
         histogram = (
-            open_rows.select("node", "size", key.alias("key"), low.alias("low"), high.alias("high"), width.alias("width"))
+            open_rows.join(F.broadcast(_table(spark, searches, SEARCHES)), "node")
+            .withColumn("key", key)
             .filter("key between low and high")
-            .groupBy("node", F.expr("(key - low) div width").alias("bin"))
+            .groupBy("node", "goal", F.expr("(key - low) div width").alias("bin"))
             .agg(F.sum("size").alias("size"), F.min("key").alias("least"), F.max("key").alias("most"), F.count("key").alias("rows"))
         )
         upto = F.sum("size").over(Window.partitionBy("node").orderBy("bin"))
-        goals = F.create_map(*(F.lit(x) for first, at in search.items() for x in (first, float(at.left))))
         found = (
             histogram.withColumn("upto", upto)
-            .filter(F.col("upto") >= goals[F.col("node")])
+            .filter("upto >= goal")
             .groupBy("node")
             .agg(F.min(F.struct("bin", "upto", "size", "least", "most", "rows")).alias("at"))
             .collect()
         )
         for row in found:
-            at = search[row["node"]]
+            at, half = search[row["node"]]
             _, upto, inside, least, most, rows_inside = row["at"]
             left = at.left - (upto - inside)
             if least < most and inside > slack:
                 at.least, at.most, at.left = least, most, left
                 continue
             cut = most + 1 if left > inside / 2 else least
-            if at.in_copies:
-                at.node.salt = cut
-            elif rows_inside > 1 and min(left, inside - left) > slack:
-                at.copies = at.copies or (at.node.axis, least, left)
+            if not at.in_copies and rows_inside > 1 and min(left, inside - left) > slack:
+                at.copies = at.copies or (at.axis, least, left)
                 at.next_axis()
                 continue
-            else:
-                at.node.cut = cut
+            place = dict(cut=at.cut, node_salt=cut) if at.in_copies else dict(cut=cut, node_salt=0)
+            cuts.append(dict(node=row["node"], axis=at.axis, half=half, **place))
             del search[row["node"]]
+    return _table(spark, cuts, CUTS)
+
+
+def _halved(rows: DataFrame, cuts: DataFrame, axes: int) -> DataFrame:
+    """Move each row of a cut node to the half that it falls into; nodes are numbered by their first shard."""
+    key = _key(axes)
+    below = (key < F.col("cut")) | ((key == F.col("cut")) & (F.col("salt") < F.col("node_salt")))
+    node = F.when(below | F.col("half").isNull(), F.col("node")).otherwise(F.col("node") + F.col("half"))
+    shards = F.when(F.col("half").isNull(), F.col("shards")).when(below, F.col("half")).otherwise(F.col("shards") - F.col("half"))
+    return rows.join(F.broadcast(cuts), "node", "left").select(
+        *(c for c in rows.columns if c not in ("node", "shards")), node.alias("node"), shards.alias("shards")
+    )
 
 
 def shard(documents: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
@@ -157,7 +150,7 @@ def shard(documents: DataFrame, dimensions: list[str], shards: int) -> DataFrame
     equal bytes.  Rows that agree in all dimensions and ``tie`` stay together,
     unless no cut beside them gives shards of equal bytes; then they are parted.
     NULL in a dimension counts as its smallest value.  Columns named k0, k1,
-    ... , part, salt, shard and slot must not be present.
+    ... , node, part, salt, shard, shards and slot must not be present.
 
     For a target size instead of a number, pass total bytes / target bytes.
     """
@@ -166,23 +159,19 @@ def shard(documents: DataFrame, dimensions: list[str], shards: int) -> DataFrame
     ends = (f(F.col(d).cast("double")).alias(f"{f.__name__}_{d}") for d in dimensions for f in (F.min, F.max))
     bounds = read.agg(F.sum("size").alias("size"), *ends).first().asDict()
     total = bounds["size"] or 0
-    rows = stage(_coordinates(read, dimensions, bounds), "shard-rows")
-    root = Node(0, shards)
-    open_nodes = [root] if shards > 1 and total else []
-    while open_nodes:
-        _cut(rows, root, open_nodes, len(dimensions), total / shards)
-        for node in open_nodes:
-            half = node.shards // 2
-            node.halves = [Node(node.first, half), Node(node.first + half, node.shards - half)]
-        open_nodes = [half for node in open_nodes for half in node.halves if half.shards > 1]
-    placed = rows.withColumn("shard", root.leaf_of(lambda node: F.lit(node.first)))
+    start = {"node": F.lit(0).cast("long"), "shards": F.lit(shards).cast("long")}
+    rows = stage(_coordinates(read, dimensions, bounds).withColumns(start), "shard-rows")
+    axes = len(dimensions)
+    for _ in range((shards - 1).bit_length() if total else 0):
+        rows = stage(_halved(rows, _cuts(rows, axes, total / shards), axes), "shard-rows")
+    placed = rows.withColumnRenamed("node", "shard")
     counts = placed.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("rows"))
     before = F.sum("rows").over(Window.partitionBy("shard").orderBy("part")) - F.col("rows")
     within = F.row_number().over(Window.partitionBy("shard", "part").orderBy("tie", "size")) - 1
-    keys = [f"k{n}" for n in range(len(dimensions))]
+    keys = [f"k{n}" for n in range(axes)]
     return (
         placed.withColumn("within", within)
         .join(counts.withColumn("before", before), ["shard", "part"])
         .withColumn("slot", F.col("before") + F.col("within"))
-        .drop("part", "rows", "before", "within", "salt", *keys)
+        .drop("part", "rows", "before", "within", "salt", "shards", *keys)
     )

@@ -263,6 +263,15 @@ def test_shards_are_even_and_keep_ties_together(spark):
     assert max(size.values()) < 1.25 * sum(size.values()) / 7
 
 
+def test_thousands_of_shards(spark):
+    rows = spark.range(40_000).selectExpr("id", "10 + id % 7 AS size", "crc32(cast(id AS string)) AS tie", "cast(id % 100 AS double) AS a", "cast(id AS double) AS b")
+    sizes = sharding.shard(rows, ["a", "b"], 1_500).groupBy("shard").agg({"size": "sum", "slot": "max", "*": "count"}).collect()
+    assert sorted(r["shard"] for r in sizes) == list(range(1_500))
+    assert all(r["max(slot)"] == r["count(1)"] - 1 for r in sizes)
+    mean = sum(r["sum(size)"] for r in sizes) / 1_500
+    assert all(abs(r["sum(size)"] - mean) <= 16 * 11 / 2 for r in sizes)
+
+
 def test_shards_split_copies_that_fill_more_than_one(spark):
     rows = [(k, 100, 5 if k % 3 else k, 1.0 if k % 3 else float(k % 11)) for k in range(3000)]
     placed = sharding.shard(spark.createDataFrame(rows, "doc_id long, size long, tie long, a double").repartition(4), ["a"], 6).collect()

@@ -31,15 +31,9 @@ def people_of_titles(raw: DataFrame) -> DataFrame:
 
 def _compared(held: DataFrame, lists: DataFrame) -> DataFrame:
     """Each set of credits beside the sets that its lists name, with the people they share."""
-    shared = F.size(F.array_intersect("people", "other.people"))
-    return (
-        held.join(lists, "common")
-        .select("people", F.explode("near").alias("other"))
-        .select("people", F.col("other.ids").alias("ids"), shared.alias("shared"), F.size("other.people").alias("others"))
-        .withColumn("similarity", F.col("shared") / (F.size("people") + F.col("others") - F.col("shared")))
-        .drop("others")
-        .distinct()
-    )
+    shared, either = F.size(F.array_intersect("people", "other.people")), F.size(F.array_union("people", "other.people"))
+    pairs = held.join(lists, "common").select(F.col("ids")[0].alias("id"), "people", F.explode("near").alias("other"))
+    return pairs.select("id", F.col("other.id").alias("other"), shared.alias("shared"), (shared / either).alias("similarity")).distinct()
 
 
 def related_titles(raw: DataFrame, n: int = 10, busy: int = BUSY) -> DataFrame:
@@ -58,7 +52,7 @@ def related_titles(raw: DataFrame, n: int = 10, busy: int = BUSY) -> DataFrame:
 
     Titles that share nobody with another have no rows.
     """
-    titles = stage(people_of_titles(raw), "title-people")
+    spark, titles = raw.sparkSession, stage(people_of_titles(raw), "title-people")
     copy = F.row_number().over(Window.partitionBy("people").orderBy("show_id"))
     sets = titles.withColumn("copy", copy).filter(F.col("copy") <= n + 1)
     sets = stage(sets.groupBy("people").agg(F.array_sort(F.collect_list("show_id")).alias("ids")), "credit-sets")
@@ -71,7 +65,7 @@ def related_titles(raw: DataFrame, n: int = 10, busy: int = BUSY) -> DataFrame:
             held.withColumn("place", F.row_number().over(smallest))
             .filter(F.col("place") <= busy + 1)
             .groupBy("common")
-            .agg(F.collect_list(F.struct("place", "ids", "people")).alias("near"))
+            .agg(F.collect_list(F.struct("place", F.col("ids")[0].alias("id"), "people")).alias("near"))
             .withColumn("cut", F.size("near") > busy)
         )
         kept = F.when(F.col("cut"), F.filter("near", lambda s: s["place"] <= n + 1)).otherwise(F.col("near"))
@@ -83,15 +77,21 @@ def related_titles(raw: DataFrame, n: int = 10, busy: int = BUSY) -> DataFrame:
         )
         held = stage(held.select("people", "ids", F.concat("common", F.array("next")).alias("common")), "wider-credits")
 
-    best = Window.partitionBy("people").orderBy(F.desc("similarity"), "related_id")
+    best_sets = Window.partitionBy("id").orderBy(F.desc("similarity"), "other")
+    best = Window.partitionBy("id").orderBy(F.desc("similarity"), "related_id")
+    nothing = spark.createDataFrame([], "id string, other string, shared int, similarity double")
     answers = (
-        reduce(DataFrame.union, found, sets.select("people", "ids", F.lit(0).alias("shared"), F.lit(0.0).alias("similarity")).limit(0))
+        reduce(DataFrame.union, found, nothing)
         .distinct()
-        .select("people", F.explode("ids").alias("related_id"), "shared", "similarity")
+        .withColumn("place", F.row_number().over(best_sets))
+        .filter(F.col("place") <= n + 1)
+        .join(sets.select(F.col("ids")[0].alias("other"), "ids"), "other")
+        .select("id", F.explode("ids").alias("related_id"), "shared", "similarity")
         .withColumn("place", F.row_number().over(best))
         .filter(F.col("place") <= n + 1)
-        .groupBy("people")
+        .groupBy("id")
         .agg(F.array_sort(F.collect_list(F.struct("place", "related_id", "shared", "similarity"))).alias("related"))
+        .join(sets.select(F.col("ids")[0].alias("id"), "people"), "id")
     )
     others = F.slice(F.filter("related", lambda r: r["related_id"] != F.col("show_id")), 1, n)
     return (

@@ -232,7 +232,7 @@ def latest_titles(classified: DataFrame, expected=RAW_COLUMNS) -> DataFrame:
     values = [F.col("latest.r")[i].alias(name) for i, name in enumerate(expected)]
     return titles.select(
         *(v.cast("bigint").alias(name) if name == "release_year" else v for v, name in zip(values, expected, strict=True)),
-        F.col("latest.path").alias("source_path"), F.col("latest.modified_at").alias("delivered_at"), "deliveries",
+        F.col("latest.path").alias("source_path"), F.col("latest.modified_at").cast("timestamp").alias("delivered_at"), "deliveries",
     )
 
 

@@ -3,14 +3,14 @@
 Best fit under constraints: documents go in from the longest to the shortest,
 each into the fullest sequence that has room for it and does not hold a copy of
 it or too much of its source.  Open sequences are kept in order of their room
-and carry one bitmap of sources and one of duplicate clusters; the search moves
-on from the tightest sequence until both bitmaps allow the document.
+and carry a bitmap of sources and duplicate clusters; the search moves on from
+the tightest sequence until the bitmap allows the document.  What all sequences
+of a range hold is known too, so ranges that cannot take a document are skipped.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
@@ -52,31 +52,66 @@ def _cluster_bits(clusters: list) -> list[int]:
     return [bit.get(c, 0) for c in clusters]
 
 
+class OpenSequences:
+    """Sequences with room left, in a binary tree ordered by room and then by number.
+
+    Each node has the bits that all sequences below it hold.  A document with
+    one of those bits fits none of them, so the search passes over them at once.
+    """
+
+    def __init__(self, capacity: int, most: int):
+        self._number_bits = most.bit_length()
+        self._first_leaf = 1 << capacity.bit_length() + self._number_bits
+        self._held: dict[int, int] = {}
+
+    def _set(self, leaf: int, bits: int | None) -> None:
+        node, held = leaf, self._held
+        while node:
+            if bits is None:
+                held.pop(node, None)
+            else:
+                held[node] = bits
+            beside = held.get(node ^ 1)
+            if beside is not None:
+                bits = beside if bits is None else bits & beside
+            node >>= 1
+
+    def add(self, room: int, sequence: int, bits: int) -> None:
+        self._set(self._first_leaf | room << self._number_bits | sequence, bits)
+
+    def take(self, size: int, bits: int) -> tuple[int, int, int] | None:
+        """Remove the tightest sequence with room for ``size`` and none of ``bits``: its room, number and bits."""
+        node, held = self._first_leaf | size << self._number_bits, self._held
+        while node:
+            if node in held and not held[node] & bits:
+                if node >= self._first_leaf:
+                    found, place = held[node], node - self._first_leaf
+                    self._set(node, None)
+                    return place >> self._number_bits, place & (1 << self._number_bits) - 1, found
+                node *= 2
+            else:
+                while node & 1:
+                    node >>= 1
+                node += node > 0
+        return None
+
+
 def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) -> list[tuple[int, int]]:
     """The sequence of each document and its position there; no size is above ``capacity``."""
     order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
-    source_bits = dict(zip(order, _source_bits([sources[i] for i in order], sizes, capacity)))
+    source_bits = _source_bits([sources[i] for i in order], sizes, capacity)
     cluster_bits = _cluster_bits(clusters)
-    room: list[tuple[int, int]] = []  # (words left, sequence), tightest first
-    held_sources: list[int] = []
-    held_clusters: list[int] = []
+    width = max(source_bits, default=0).bit_length()
+    room = OpenSequences(capacity, len(sizes))
     placed = [(0, 0)] * len(sizes)
-    for i in order:
-        size, source, cluster = sizes[i], source_bits[i], cluster_bits[i]
-        at = bisect_left(room, (size, -1))
-        while at < len(room) and (held_sources[room[at][1]] & source or held_clusters[room[at][1]] & cluster):
-            at += 1
-        if at < len(room):
-            left, sequence = room.pop(at)
-        else:
-            left, sequence = capacity, len(held_sources)
-            held_sources.append(0)
-            held_clusters.append(0)
-        held_sources[sequence] |= source
-        held_clusters[sequence] |= cluster
+    n_sequences = 0
+    for i, source in zip(order, source_bits):
+        bits = source | cluster_bits[i] << width
+        left, sequence, held = room.take(sizes[i], bits) or (capacity, n_sequences, 0)
+        n_sequences += sequence == n_sequences
         placed[i] = (sequence, capacity - left)
-        if left > size:
-            insort(room, (left - size, sequence))
+        if left > sizes[i]:
+            room.add(left - sizes[i], sequence, held | bits)
     return placed
 
 

@@ -2,7 +2,8 @@
 
 Tasks that hash every word of a corpus work on whole Arrow batches here, with
 no Python object for each word.  Texts are taken in slices of about a megabyte,
-so memory does not depend on the size of a batch.
+so memory does not depend on the size of a batch.  Of a longer text, only the
+hashes of its words are held at once, not the working arrays over its bytes.
 """
 
 from __future__ import annotations
@@ -104,20 +105,41 @@ def byte_sums(texts: Texts) -> np.ndarray:
     return running_sums(_BYTE_CODES[texts.data])
 
 
-def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of spans; equal spans have equal hashes wherever they stand."""
+def _span_sums(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     _, down = _powers(max(SLICE_BYTES, 1 << int(len(sums) - 1).bit_length()))
-    return mixed((sums[ends] - sums[starts]) * down[starts])
-
+    return (sums[ends] - sums[starts]) * down[starts]
 
-def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``width``-word shingles of each text as sorted 64-bit hashes, and their number by text.
 
-    A text with fewer words has one shingle, its whole sequence; a text without
-    words has none.
-    """
-    starts, ends, first = word_bounds(texts)
-    words = span_hashes(byte_sums(texts), starts, ends)
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of spans; equal spans have equal hashes wherever they stand."""
+    return mixed(_span_sums(sums, starts, ends))
+
+
+def word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word, and the number of the first word of each text and of the end."""
+    if len(texts) > 1 or len(texts.data) <= SLICE_BYTES:
+        starts, ends, first = word_bounds(texts)
+        return span_hashes(byte_sums(texts), starts, ends), first
+    parts = [np.zeros(0, np.uint64)]
+    open_bytes = 0  # of a word that the last piece ended in
+    for at in range(0, len(texts.data), SLICE_BYTES):
+        data = texts.data[at : at + SLICE_BYTES]
+        piece = Texts(0, data, np.array([0, len(data)]))
+        starts, ends, _ = word_bounds(piece)
+        sums = _span_sums(byte_sums(piece), starts, ends)
+        if open_bytes and len(sums) and starts[0] == 0:
+            parts[-1][-1:] += sums[:1] * np.uint64(pow(_ODD, open_bytes, 1 << 64))
+            sums = sums[1:]
+            starts[0] = -open_bytes
+        open_bytes = int(ends[-1] - starts[-1]) if len(ends) and ends[-1] == len(data) else 0
+        if len(sums):
+            parts.append(sums)
+    words = mixed(np.concatenate(parts))
+    return words, np.array([0, len(words)])
+
+
+def _shingles(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, and the number of the first one of each text and of the end."""
     counts = np.diff(first)
     last = np.repeat(first[1:], counts)
     at = np.arange(len(words))
@@ -126,6 +148,29 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     for k in range(width):
         total = mixed(total * np.uint64(_ODD) + np.where(at + k < last, padded[k : k + len(words)], np.uint64(k)))
     whole = (at + width <= last) | (at == np.repeat(first[:-1], counts))
-    shingles, bounds = total[whole], np.concatenate(([0], np.cumsum(whole)))[first]
+    return total[whole], np.concatenate(([0], np.cumsum(whole)))[first]
+
+
+def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``width``-word shingles of each text as sorted 64-bit hashes, and their number by text.
+
+    A text with fewer words has one shingle, its whole sequence; a text without
+    words has none.
+    """
+    words, first = word_hashes(texts)
+    n = len(words) - width + 1
+    if len(texts) == 1 and n > SLICE_BYTES:
+        shingles = np.empty(n, np.uint64)
+        for at in range(0, n, SLICE_BYTES):
+            part = words[at : min(at + SLICE_BYTES, n) + width - 1]
+            # The last words of a part begin no whole shingle of it, and the next part starts with them.
+            shingles[at : at + SLICE_BYTES] = _shingles(part, np.array([0, len(part)]), width)[0]
+        del words
+        shingles.sort()
+        new = np.ones(n, dtype=bool)
+        np.not_equal(shingles[1:], shingles[:-1], out=new[1:])
+        shingles = shingles[new]
+        return shingles, np.array([len(shingles)])
+    shingles, bounds = _shingles(words, first, width)
     sets = [np.unique(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
     return np.concatenate(sets), np.array([len(s) for s in sets], np.int64)

@@ -9,6 +9,7 @@ which sentences are to blame.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.text_arrays import SPACES, Texts, byte_sums, slices, span_hashes, word_bounds
+from marquee.llm.text_arrays import SLICE_BYTES, SPACES, Texts, byte_sums, slices, span_hashes, word_bounds
 
 #: Labelled documents that a model is fitted on, at most.  Scoring has no bound.
 TRAINING_DOCUMENTS = 8000
@@ -53,7 +54,35 @@ class Sentences:
     end: np.ndarray
 
 
+def _whole_sentences(data: np.ndarray) -> Iterator[tuple[int, Texts]]:
+    """A text in pieces of a slice or more that end with a sentence, and where each begins."""
+    start = 0
+    while start < len(data):
+        end = start + SLICE_BYTES
+        while end < len(data):
+            marks = _SENTENCE_ENDS[data[end : end + SLICE_BYTES]]
+            if marks.any():
+                end += int(marks.argmax())
+                break
+            end += SLICE_BYTES
+        piece = data[start:end]
+        yield start, Texts(0, piece, np.array([0, len(piece)]))
+        start += len(piece)
+
+
 def sentences(texts: Texts) -> Sentences:
+    """All sentences of some texts.  A long text is read in pieces, each of whole sentences."""
+    if len(texts) > 1 or len(texts.data) <= 2 * SLICE_BYTES:
+        return _sentences(texts)
+    parts, words = [], 0
+    for at, piece in _whole_sentences(texts.data):
+        found = _sentences(piece)
+        parts.append((found.features, found.first_word + words, found.text, found.start + at, found.end + at))
+        words += len(found.features)
+    return Sentences(*map(np.concatenate, zip(*parts)))
+
+
+def _sentences(texts: Texts) -> Sentences:
     starts, ends, first = word_bounds(texts, _WORD_ENDS)
     sums = byte_sums(texts)
     spans = [ends, *(np.minimum(ends, starts + n) for n in _PREFIX_BYTES)]
@@ -72,7 +101,7 @@ def _sentence_logits(weights: np.ndarray, bias: float, features: np.ndarray, fir
     """The logit of each sentence; minus infinity where no feature has a weight."""
     if not len(first_word):
         return np.zeros(0, np.float32)
-    evidence = np.add.reduceat(weights[features].sum(axis=1), first_word)
+    evidence = np.add.reduceat(sum(weights[column] for column in features.T), first_word)
     return np.where(evidence > 0, evidence + bias, -np.inf)
 
 

@@ -14,7 +14,7 @@ from marquee.operators import changes, clean, duplicates, people, quality, ratin
 from marquee.operators.star import bridge_cast, build_star
 from marquee.plans import refresh, star_updates, warehouse
 from marquee.sources import landing as landing_src
-from marquee.sources.tables import read_input, read_table, shared_work_root, write_table
+from marquee.sources.tables import input_path, read_input, read_table, shared_work_root, write_table
 from marquee.streaming import facets, feed
 from marquee.streaming import landing as landing_stream
 
@@ -162,7 +162,7 @@ def run_snapshot_from_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the snapshot stream over the change feed and return the current catalogue."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     root = shared_work_root(spark, "snapshot")
-    stream = feed.read_change_stream(spark, base_dir, file_glob="title_updates.parquet")
+    stream = feed.read_change_stream(spark, input_path(base_dir, "title_updates"))
     feed.run_until_done(feed.start_snapshot_stream(stream, root, f"{root}/_checkpoint"))
     return feed.read_snapshot(spark, root)
 
@@ -171,7 +171,7 @@ def run_hourly_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the hourly counting stream over the change feed and return its counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     root = shared_work_root(spark, "hourly")
-    stream = feed.read_change_stream(spark, base_dir, file_glob="title_updates.parquet")
+    stream = feed.read_change_stream(spark, input_path(base_dir, "title_updates"))
     feed.run_until_done(feed.start_hourly_counts_stream(stream, root, f"{root}/_checkpoint"))
     return feed.read_hourly_counts(spark, root)
 

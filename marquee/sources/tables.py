@@ -18,9 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 COMMIT_MARKER = "_SUCCESS"
 
 
+def input_path(base_dir: str, name: str) -> str:
+    """Where the Parquet table ``name`` lies under ``base_dir``: one file, or a folder of them."""
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``base_dir``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(input_path(base_dir, name))
 
 
 def _fs(spark: SparkSession, path: str):

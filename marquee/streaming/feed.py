@@ -30,7 +30,10 @@ from marquee.sources.tables import new_version_name, read_table, table_exists, w
 def read_change_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The change feed as a stream of Parquet files arriving in ``folder`` (or below it)."""
+    """The change feed as a stream of Parquet files arriving in ``folder`` (or below it).
+
+    ``folder`` may also be a single file.
+    """
     reader = spark.readStream.schema(UPDATES_SCHEMA).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from marquee.schema import LANDING_SCHEMA, RAW_COLUMNS, UPDATES_SCHEMA
 from marquee.operators import changes
 from marquee.operators.star import build_star
+from marquee.plans import jobs
 from marquee.streaming import facets, feed
 from marquee.streaming import landing as landing_stream
 from tests.helpers import normalised, raw_rows
@@ -85,3 +86,22 @@ def test_landing_ingest_exactly_once(spark, work_root):
     assert per_file == {"landing/a.csv": len(GOOD_ROWS), "landing/b.csv": len(GOOD_ROWS)}
     log = {r.path: (r.status, r.reason) for r in landing_stream.read_ingest_log(spark, root).collect()}
     assert log["landing/bad.csv"] == ("rejected", "bad_release_year")
+
+
+def _split(spark, base, name, rows, schema):
+    """A table that lies in a folder of several files."""
+    frame = spark.createDataFrame(rows, schema)
+    frame.repartition(3).write.parquet(f"{base}/{name}.parquet")
+    return frame
+
+
+def test_hourly_counts_of_a_feed_in_several_files(spark, work_root):
+    changed = _split(spark, work_root, "title_updates", FEED, UPDATES_SCHEMA)
+    expected = changes.hourly_change_counts(changed).collect()
+    assert normalised(jobs.run_hourly_change_counts(spark, work_root).collect()) == normalised(expected)
+
+
+def test_snapshot_of_a_feed_in_several_files(spark, work_root):
+    changed = _split(spark, work_root, "title_updates", FEED, UPDATES_SCHEMA)
+    expected = changes.snapshot_from_changes(changed).collect()
+    assert normalised(jobs.run_snapshot_from_updates(spark, work_root).collect()) == normalised(expected)

@@ -188,7 +188,7 @@ def run_live_facet_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_ingest_landing_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the landing ingest stream and return the appended raw rows."""
     root = shared_work_root(spark, "ingest")
-    stream = landing_stream.read_landing_table_stream(spark, base_dir, "landing_files.parquet")
+    stream = landing_stream.read_landing_table_stream(spark, input_path(base_dir, "landing_files"), "*")
     feed.run_until_done(landing_stream.start_landing_ingest(stream, root, f"{root}/_checkpoint"))
     return landing_stream.read_ingested(spark, root)
 

@@ -105,3 +105,11 @@ def test_snapshot_of_a_feed_in_several_files(spark, work_root):
     changed = _split(spark, work_root, "title_updates", FEED, UPDATES_SCHEMA)
     expected = changes.snapshot_from_changes(changed).collect()
     assert normalised(jobs.run_snapshot_from_updates(spark, work_root).collect()) == normalised(expected)
+
+
+def test_ingest_of_a_landing_table_in_several_files(spark, work_root):
+    good = (HEADER + "\n" + "".join(_record(r) for r in GOOD_ROWS)).encode()
+    files = [(f"landing/{k}.csv", datetime.datetime(2025, 1, 1 + k), len(good), bytearray(good)) for k in range(4)]
+    _split(spark, work_root, "landing_files", files, LANDING_SCHEMA)
+    loaded = jobs.run_ingest_landing_stream(spark, work_root).groupBy("source_path").count().collect()
+    assert normalised(loaded) == [(f"landing/{k}.csv", len(GOOD_ROWS)) for k in range(4)]

@@ -113,3 +113,12 @@ def test_ingest_of_a_landing_table_in_several_files(spark, work_root):
     _split(spark, work_root, "landing_files", files, LANDING_SCHEMA)
     loaded = jobs.run_ingest_landing_stream(spark, work_root).groupBy("source_path").count().collect()
     assert normalised(loaded) == [(f"landing/{k}.csv", len(GOOD_ROWS)) for k in range(4)]
+
+
+def test_facet_counts_of_a_feed_in_several_files(spark, work_root):
+    raw = raw_rows(spark, [dict(show_id=f"s{k}", type="TV Show", country="India") for k in range(12)])
+    raw.write.parquet(f"{work_root}/raw_titles.parquet")
+    changed = _split(spark, work_root, "title_updates", FEED, UPDATES_SCHEMA)
+    merged = changes.merge_updates_into_raw(raw, changed).drop("last_change_id")
+    expected = facets.facet_values(build_star(merged).tables()).groupBy("facet", "value").count().collect()
+    assert normalised(jobs.run_live_facet_counts(spark, work_root).collect()) == normalised(expected)

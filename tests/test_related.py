@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from marquee.operators import related
 from marquee.operators.related import related_titles
 from tests.helpers import collect, normalised, raw_rows
 
@@ -36,3 +37,12 @@ def test_equals_a_comparison_of_all_pairs(spark, n, busy):
 
 def test_without_titles(spark):
     assert collect(related_titles(raw_rows(spark, []))) == []
+
+
+def test_compares_few_titles_of_a_busy_person(spark, monkeypatch):
+    """Made-up credits: 60 titles share one actor, each with a partner of its own."""
+    compared, compare = [], related._compared
+    monkeypatch.setattr(related, "_compared", lambda *given: compared.append(compare(*given)) or compared[-1])
+    rows = [dict(show_id=f"s{k}", cast=f"Star, P{k}") for k in range(60)]
+    assert collect(related_titles(raw_rows(spark, rows))) == _all_pairs(rows, 10)
+    assert sum(found.count() for found in compared) <= 60 * 11

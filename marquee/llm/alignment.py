@@ -41,6 +41,9 @@ HEAVY_SHARE = 1e-5
 #: Words whose tokens a process remembers; it forgets all when they are more.
 REMEMBERED_WORDS = 300_000
 
+#: Characters of groups that a task gathers before it passes them on.
+HELD = 2 << 20
+
 #: No token reaches over these places, nor does anything beyond them change one.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _ODD_SPACE = re.compile(r"^\s|\s$|\s | \s")
@@ -259,7 +262,7 @@ def _fragments(batches: Iterator[pa.RecordBatch], files) -> Iterator[pa.RecordBa
             found = pair.part(text.as_py(), least.as_py(), most.as_py())
             rows.append((*ids, *found))
             held += len(found.closed)
-            if held > 16 << 20:
+            if held > HELD:
                 yield _batch(rows)
                 rows, held = [], 0
         yield _batch(rows)

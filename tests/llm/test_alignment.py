@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from marquee.llm import alignment
@@ -93,3 +94,19 @@ def test_links_are_counted_over_the_corpus(spark, files, pair, monkeypatch, heav
 def test_no_documents(spark, files):
     aligned = alignment.align(spark.createDataFrame([], "doc_id long, text string"), *files)
     assert aligned.join(alignment.count_links(aligned), "row").count() == 0
+
+
+def test_results_are_passed_on_before_many_gather(monkeypatch):
+    """Made-up groups of 400,000 characters a text."""
+    class Pair:
+        def part(self, *given):
+            return alignment.Fragment(closed="1|1;" * 100_000)
+
+    class Files:
+        value = ()
+
+    monkeypatch.setattr(alignment, "_pair", lambda: Pair())
+    columns = {c: pa.array([0] * 30) for c in ("row", "doc_id", "part", "least", "most")} | {"text": pa.array(["a"] * 30)}
+    found = list(alignment._fragments(iter([pa.record_batch(columns)]), Files))
+    assert sum(batch.num_rows for batch in found) == 30
+    assert max(batch.nbytes for batch in found) < 3 << 20
